@@ -1,9 +1,4 @@
 -- Without the task id, which is new for every run.
-SELECT cid,
-    count(*) FILTER (kind = 'click') AS click_count,
-    count(*) FILTER (kind = 'order') AS order_count,
-    count(*) FILTER (kind = 'pay') AS pay_count
-FROM (SELECT kind, unnest(cids) AS cid FROM selected_actions)
-GROUP BY cid
+SELECT * FROM {category_counts}
 ORDER BY click_count DESC, order_count DESC, pay_count DESC, cid
 LIMIT 10

@@ -28,3 +28,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     pushes no filter through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's shuffle width, for steps whose work adaptive execution can't tell by size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -132,7 +132,8 @@ class ExpiringBansJob(StreamJob):
                 return picks
             picks.append(bans)
             later = triggers.where(F.col("since") >= measured["first_end"])
-            eligible = later.join(bans, "uid").where(F.col("since") >= self._ban_end())
+            ends = bans.select("uid", self._ban_end().alias("free_from"))
+            eligible = later.join(ends, "uid").where(F.col("since") >= F.col("free_from"))
 
     def _with_dropped_clicks(self, bans: DataFrame, clicks: DataFrame) -> DataFrame:
         """A ban overlaps two periods of its own length, so a click meets at most two bans."""
