@@ -1,23 +1,25 @@
-WITH cells AS (
+WITH profiles AS (
     SELECT 'user_visit_action' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM user_visit_action)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM user_visit_action)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'user_info', * FROM (SELECT COLUMNS(*)::VARCHAR FROM user_info)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'user_info', *
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM user_info)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'product_info', * FROM (SELECT COLUMNS(*)::VARCHAR FROM product_info)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'product_info', *
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM product_info)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'city_info', * FROM (SELECT COLUMNS(*)::VARCHAR FROM city_info)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT 'city_info', *
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM city_info)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name,
     CASE WHEN column_name = 'age' THEN 'int'
          WHEN ends_with(column_name, '_id') AND column_name <> 'session_id' THEN 'bigint'
          ELSE 'string' END AS column_type,
-    count(*) AS row_count,
-    count(*) - count(cell) AS null_count,
-    count(DISTINCT cell) AS distinct_count
-FROM cells
-GROUP BY ALL
+    counts[1] AS row_count,
+    counts[1] - counts[2] AS null_count,
+    counts[3] AS distinct_count
+FROM profiles
