@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,13 +26,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly inside ``path``."""
+def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The whole-number values of the ``column=value`` folders directly inside ``path``."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    names = (status.getPath().getName().partition("=") for status in system.listStatus(location))
+    return [int(value) for name, _, value in names if name == column]
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -29,7 +29,8 @@ def embed_products(actions: DataFrame, dimensions: int = 32, seed: int = 0) -> D
     whole model sits in each task, that keeps the vectors distributed however large the catalogue.
     """
     counts = materialize(_contexts(actions))
-    if counts.isEmpty():
+    entries = counts.count()
+    if not entries:
         return counts.select("product_id", F.array().cast("array<float>").alias("embedding"))
     products = counts.where(F.col("product_id") == F.col("context")).select("product_id")
     index = materialize(
@@ -42,7 +43,8 @@ def embed_products(actions: DataFrame, dimensions: int = 32, seed: int = 0) -> D
         .select("user", "item", F.log1p("count").alias("rating"))
     )
     learner = ALS(rank=dimensions, maxIter=8, implicitPrefs=True, alpha=5.0, seed=seed)
-    factors = learner.setNumBlocks(shuffle_partitions(counts)).fit(ratings).userFactors
+    learner.setNumBlocks(shuffle_partitions(actions.sparkSession, entries))
+    factors = learner.fit(ratings).userFactors
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("features", lambda x: (x / F.col("length")).cast("float"))
     measured = factors.withColumn("length", F.when(length > 0, length).otherwise(1.0))

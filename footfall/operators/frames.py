@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_ROWS_WORTH_A_TASK = 200_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
@@ -16,6 +18,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows`` as a frame of another session of the application, to run under its settings."""
+    return empty_frame(spark, rows.schema).union(rows)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -30,6 +37,10 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width, for steps whose work adaptive execution can't tell by size."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession, rows: int | None = None) -> int:
+    """A fixed shuffle width, for steps that adaptive execution can't size.
+
+    It is the session's width, or less if the number of ``rows`` is known to be small.
+    """
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return width if rows is None else min(width, 2 + rows // _ROWS_WORTH_A_TASK)

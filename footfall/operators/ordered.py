@@ -31,22 +31,23 @@ def with_neighbours(
     """
     position = F.struct(*order)
     reach = max(abs(offset) for offset in offsets.values())
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    across_blocks = Window.partitionBy(*keys).orderBy(*order)
+    # Leading with a hash lets the sort tell blocks apart by its 8-byte prefixes, even in a hot key.
+    in_block = Window.partitionBy(F.xxhash64(*keys, "_block"), *keys, "_block").orderBy(*order)
+    across_blocks = Window.partitionBy(*keys).orderBy("_block", "_number")
 
     def shifted(offset: int) -> Column:
         return F.lead(position, offset) if offset > 0 else F.lag(position, -offset)
 
-    found = {name: shifted(offset).over(in_block) for name, offset in offsets.items()}
-    at_end = shifted(-reach).over(in_block).isNull() | shifted(reach).over(in_block).isNull()
-    local = rows.withColumn("_block", block).withColumns({**found, "_at_end": at_end})
-    stitched = local.where("_at_end").withColumns(
-        {
-            name: F.coalesce(name, shifted(offset).over(across_blocks))
-            for name, offset in offsets.items()
-        }
+    found = {name: shifted(offset) for name, offset in offsets.items()}
+    bearings = {"_number": F.row_number(), "_continues": F.lead(F.lit(True), reach, False)}
+    local = rows.withColumn("_block", block).withColumns(
+        {name: value.over(in_block) for name, value in (found | bearings).items()}
     )
-    return local.where("NOT _at_end").unionByName(stitched).drop("_block", "_at_end")
+    is_inside = (F.col("_number") > reach) & F.col("_continues")
+    stitched = local.where(~is_inside).withColumns(
+        {name: F.coalesce(name, value.over(across_blocks)) for name, value in found.items()}
+    )
+    return local.where(is_inside).union(stitched).drop("_block", *bearings)
 
 
 def with_trailing_sum(

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import ceil_div
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.operators.joins import lookup
-from footfall.operators.ranking import top_k
+from footfall.operators.ranking import numbered, top_k
 from footfall.workspace import materialize
 
+# A member may stay out of the pairing in groups above this size.
 LARGE_GROUP = 32
 
+# Sets above this size are sorted in parts.
+LARGE_SET = 10_000
+
 
 def with_group_size(rows: DataFrame) -> DataFrame:
     """Add ``group_size`` and drop the groups of one, which hold no pair."""
@@ -35,7 +39,7 @@ def tiled_pairs(rows: DataFrame, tile: int = 256) -> DataFrame:
     left = rows.select("group", own.alias("row"), every.alias("column"), payload.alias("a"))
     right = rows.select("group", every.alias("row"), own.alias("column"), payload.alias("b"))
     return (
-        left.repartition(shuffle_partitions(rows), *keys)
+        left.repartition(shuffle_partitions(rows.sparkSession), *keys)
         .join(right, keys)
         .where(F.col("a.member") < F.col("b.member"))
         .select("a", "b")
@@ -90,15 +94,15 @@ def _add_skipped_groups(met: DataFrame, skipped: DataFrame, memberships: DataFra
     return union_all([met, found]).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _rarest_first(items: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
-    """The items of sets that can have a partner, with the set's ``size`` and their ``position``."""
+def _rarest_first(items: DataFrame, min_size: int) -> DataFrame:
+    """The items of large enough sets, with the set's ``size`` and their ``position`` in it."""
     sizes = items.groupBy("member").agg(F.count("*").alias("size"))
-    runner_up = sizes.orderBy(F.desc("size")).limit(2).agg(F.min("size")).scalar()
-    in_reach = F.col("size") * threshold.numerator <= runner_up * threshold.denominator
-    frequencies = items.groupBy("group").agg(F.count("*").alias("frequency"))
-    sized = lookup(items, sizes.where((F.col("size") >= min_size) & in_reach), "member")
-    position = F.row_number().over(Window.partitionBy("member").orderBy("frequency", "group"))
-    return lookup(sized, frequencies, "group").withColumn("position", position).drop("frequency")
+    rarity = F.struct(F.count("*").alias("members"), F.pmod(F.xxhash64("group"), 64).alias("part"))
+    sized = lookup(items, sizes.where(F.col("size") >= min_size), "member")
+    rated = lookup(sized, items.groupBy("group").agg(rarity.alias("rarity")), "group")
+    block = F.struct(F.when(F.col("size") > LARGE_SET, F.col("rarity")))
+    placed = numbered(rated, ["member"], block, ["rarity", "group"])
+    return placed.select("member", "group", "size", F.col("number").alias("position"))
 
 
 def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
@@ -110,7 +114,7 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     out most pairs that meet, and the rest are counted in full. No similar pair is missed.
     """
     p, q = threshold.numerator, threshold.denominator
-    ranked = materialize(_rarest_first(items, min_size, threshold))
+    ranked = materialize(_rarest_first(items, min_size))
     prefixes = ranked.withColumn("suffix", ceil_div(F.col("size") * p, q) - 1).where(
         F.col("position") <= F.col("size") - F.col("suffix")
     )

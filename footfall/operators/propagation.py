@@ -3,82 +3,113 @@
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement, pairwise
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import shuffle_partitions, union_all
+from footfall.functions.numbers import ceil_div
+from footfall.operators.frames import in_session, shuffle_partitions, union_all
+from footfall.operators.joins import lookup
 from footfall.workspace import Scratch, materialize
 
-STEPS_PER_CYCLE = 10
+# Values are stored after every leap of a few steps, and extrapolated after every cycle of leaps.
+STEPS_PER_LEAP = 5
+LEAPS_PER_CYCLE = 5
 
-_ITERATES = [f"x{step}" for step in range(STEPS_PER_CYCLE + 1)]
+# A hub's links are split into parts of about this size, which go to different tasks.
+LINKS_PER_PART = 500_000
 
+_ITERATES = [f"x{leap}" for leap in range(LEAPS_PER_CYCLE + 1)]
 
-def _step(links: DataFrame, iterates: DataFrame) -> DataFrame:
-    """Add the next iterate as a column. The earlier ones travel on each node's row of ``base``."""
-    known = iterates.columns[1:]
-    is_own = F.col("base").isNotNull()
-    inflow = F.coalesce("base", F.col("weight") * F.col(known[-1]))
-    return (
-        links.join(iterates.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in known),
-            F.sum(inflow).alias(_ITERATES[len(known)]),
+
+class _Network:
+    """Links that are partitioned once and stay put, so that a step shuffles only values.
+
+    Each node also has a row to itself that holds its ``base``.
+    """
+
+    def __init__(self, nodes: DataFrame, links: DataFrame, scratch: Scratch):
+        own_rows = nodes.select("node", "node", "base").toDF("source", "target", "base")
+        rows = union_all([links.select("source", "target", "weight"), own_rows])
+        parts = rows.groupBy("source").agg(ceil_div(F.count("*"), LINKS_PER_PART).alias("parts"))
+        rows, size = scratch.measured_table(
+            lookup(rows, parts, "source").withColumn("part", F.pmod(F.xxhash64("target"), "parts")),
+            rows=F.count("*"),
+            split=F.count_if(F.col("parts") > 1),
         )
-    )
+        width = shuffle_partitions(nodes.sparkSession, size["rows"])
+        # Every step has the same shape and size, so replanning it at run time would only cost time.
+        steady = nodes.sparkSession.newSession()
+        steady.conf.set("spark.sql.adaptive.enabled", False)
+        steady.conf.set("spark.sql.shuffle.partitions", width)
+        self._keys = ["source", "part"] if size["split"] else ["source"]
+        self._rows = scratch.cached(in_session(steady, rows).repartition(width, *self._keys))
 
+    def nodes(self) -> DataFrame:
+        """Each ``node`` with its ``base`` and the number of parts that its links have."""
+        own_rows = self._rows.where(F.col("base").isNotNull())
+        return own_rows.select("source", "parts", "base").toDF("node", "node_parts", "base")
 
-def _cycle_measures() -> dict[str, Column]:
-    changes = [F.col(after) - F.col(before) for before, after in pairwise(_ITERATES)]
-    products = (F.sum(a * b) for a, b in combinations_with_replacement(changes, 2))
-    return {
-        "products": F.array(*products),
-        "change": F.sum(F.abs(changes[-1])),
-        "relative_change": F.max(F.abs(F.try_divide(changes[-1], _ITERATES[-1]))),
-    }
+    def leap(self, nodes: DataFrame, start: str, end: str) -> DataFrame:
+        """Add the column ``end``: the values some steps after those in the column ``start``."""
+        values = nodes.select("node", "node_parts", F.col(start).alias("value"))
+        for _ in range(STEPS_PER_LEAP):
+            values = self._step(values)
+        return nodes.join(values.select("node", F.col("value").alias(end)), "node")
+
+    def _step(self, values: DataFrame) -> DataFrame:
+        senders = values.withColumnRenamed("node", "source")
+        if "part" in self._keys:
+            senders = senders.withColumn("part", F.expr("explode(sequence(0, node_parts - 1))"))
+        return (
+            self._rows.join(senders.hint("shuffle_hash"), self._keys)
+            .groupBy(F.expr("target AS node"))
+            .agg(
+                F.expr("max(parts) FILTER (WHERE base IS NOT NULL) AS node_parts"),
+                F.expr("sum(coalesce(base, weight * value)) AS value"),
+            )
+        )
 
 
-def _extrapolated(products: list[float]) -> Column:
+def _extrapolated(iterates: DataFrame) -> Column:
     """The mix of a cycle's iterates whose changes cancel best (reduced rank extrapolation)."""
-    gram = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
-    gram[np.triu_indices(STEPS_PER_CYCLE)] = products
-    gram += np.triu(gram, 1).T + 1e-13 * np.diag(np.diag(gram))
-    shares = np.linalg.solve(gram, np.ones(STEPS_PER_CYCLE))
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(_ITERATES)]
+    products = (F.sum(a * b) for a, b in product(changes, repeat=2))
+    gram = np.reshape(iterates.agg(*products).first(), (LEAPS_PER_CYCLE, LEAPS_PER_CYCLE))
+    shares = np.linalg.solve(gram + 1e-13 * np.diag(np.diag(gram)), np.ones(LEAPS_PER_CYCLE))
     last = F.col(_ITERATES[-1])
     mix = zip((shares / shares.sum()).tolist(), _ITERATES[1:])
     return last + sum(share * (F.col(name) - last) for share, name in mix)
 
 
 def fixed_point(
-    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-10, max_cycles: int = 200
+    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200
 ) -> DataFrame:
     """The ``value`` of each ``node`` that equals its ``base`` plus what flows in.
 
-    Along each link, ``weight`` times the value of its ``source`` flows to its ``target``. The links
-    are partitioned once and stay put, so a step shuffles only values. After each cycle of steps the
-    lineage is cut and the limit is extrapolated, for as long as that helps. The search ends when no
-    value changes by more than ``tolerance`` of itself.
+    Along each link, ``weight`` times the value of its ``source`` flows to its ``target``. The search
+    ends when a leap changes no value by more than ``tolerance`` of itself. Extrapolation is given
+    up if a cycle fails to halve the change; plain steps always converge.
     """
-    own_rows = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), "base")
+    start, previous_change, extrapolate = F.col("base"), math.inf, True
     with Scratch() as scratch:
-        links = scratch.table(union_all([links.select("source", "target", "weight"), own_rows]))
-        iterates = links.where(F.col("base").isNotNull()).withColumnRenamed("source", "node")
-        links = scratch.cached(links.repartition(shuffle_partitions(links), "source"))
-        start, last_change, extrapolate = F.col("base"), math.inf, True
+        network = _Network(nodes, links, scratch)
+        iterates = network.nodes()
         for _ in range(max_cycles):
-            iterates = iterates.select("node", start.alias(_ITERATES[0]))
-            for _ in range(STEPS_PER_CYCLE):
-                iterates = _step(links, iterates)
-            iterates, measured = scratch.measured_table(iterates, **_cycle_measures())
-            start = F.col(_ITERATES[-1])
-            if (measured["relative_change"] or 0) <= tolerance:
-                return materialize(iterates.select("node", start.alias("value")))
-            extrapolate = extrapolate and measured["change"] < last_change / 2
-            last_change = measured["change"]
-            if extrapolate:
-                start = _extrapolated(measured["products"])
-    raise RuntimeError(f"no fixed point within {max_cycles * STEPS_PER_CYCLE} steps")
+            iterates = iterates.select("node", "node_parts", start.alias(_ITERATES[0]))
+            for before, after in pairwise(_ITERATES):
+                change = F.abs(F.col(after) - F.col(before))
+                iterates, measured = scratch.measured_table(
+                    network.leap(iterates, before, after),
+                    change=F.sum(change),
+                    unsettled=F.count_if(change > tolerance * F.abs(after)),
+                )
+                if not measured["unsettled"]:
+                    values = iterates.select("node", F.col(after).alias("value"))
+                    return materialize(in_session(nodes.sparkSession, values))
+            extrapolate = extrapolate and measured["change"] < previous_change / 2
+            previous_change = measured["change"]
+            start = _extrapolated(iterates) if extrapolate else F.col(_ITERATES[-1])
+    raise RuntimeError(f"no fixed point within {max_cycles} cycles")

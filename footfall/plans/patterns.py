@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actions import clicks_category, clicks_product
 from footfall.functions.text import id_set
+from footfall.functions.times import date_of
 from footfall.operators.joins import lookup
 from footfall.operators.pairs import pairs_sharing, similar_sets
 from footfall.sources.actions import in_sessions
@@ -102,24 +103,28 @@ def category_sequences(actions: DataFrame) -> DataFrame:
     category's last. These cut the session into stretches, within which only a category's first and
     last click can matter. So the length depends on the number of categories, not of clicks.
     """
-    clicks = materialize(
-        in_sessions(actions.where(clicks_category())).select(
-            "session_id", "second", F.col("click_category_id").alias("category")
-        )
+    days = materialize(
+        in_sessions(actions.where(clicks_category()))
+        .withColumns({"category": F.col("click_category_id"), "day": date_of("second")})
+        .groupBy("session_id", "category", "day")
+        .agg(F.collect_set("second").alias("seconds"))
+        .withColumns({"first": F.array_min("seconds"), "last": F.array_max("seconds")})
     )
-    outermost = F.explode(F.array(F.min("second"), F.max("second"))).alias("second")
     cuts = (
-        clicks.groupBy("session_id", "category")
-        .agg(outermost)
+        days.groupBy("session_id", "category")
+        .agg(F.explode(F.array(F.min("first"), F.max("last"))).alias("cut"))
         .groupBy("session_id")
-        .agg(F.collect_set("second").alias("cuts"))
+        .agg(F.collect_set("cut").alias("cuts"))
     )
+    day_is_cut = F.exists("cuts", lambda cut: cut.between(F.col("first"), F.col("last")))
+    candidates = F.when(day_is_cut, F.col("seconds")).otherwise(F.array("first", "last"))
     stretch = F.aggregate("cuts", F.lit(0.0), lambda n, cut: n + F.signum(F.col("second") - cut))
     moments = F.sort_array(F.collect_list(F.struct("second", "categories")))
     return (
-        lookup(clicks, cuts, "session_id")
+        lookup(days, cuts, "session_id")
+        .withColumn("second", F.explode(candidates))
         .groupBy("session_id", "category", stretch)
-        .agg(outermost)
+        .agg(F.explode(F.array(F.min("second"), F.max("second"))).alias("second"))
         .groupBy("session_id", "second")
         .agg(F.collect_set("category").alias("categories"))
         .groupBy("session_id")

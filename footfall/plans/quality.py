@@ -51,8 +51,9 @@ def check_actions(actions: DataFrame, users: DataFrame, cities: DataFrame) -> Da
     for dimension, key in ((users, "user_id"), (cities, "city_id")):
         known = dimension.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
         checked = lookup(checked, known, key, "left")
-    broken = F.array(*(F.when(breaks, name) for name, breaks in action_rules().items()))
-    return checked.select(*actions.columns, F.array_compact(broken).alias("broken_rules"))
+    names = (F.when(breaks, name).otherwise("") for name, breaks in action_rules().items())
+    broken = F.array_remove(F.array(*names), "")
+    return checked.select(*actions.columns, broken.alias("broken_rules"))
 
 
 def _audit(name: str, actions: DataFrame, used: str, dimension: DataFrame, key: str) -> DataFrame:

@@ -45,7 +45,7 @@ class AppendTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The stored batches in rising order, or only those before a given one."""
-        ids = sorted(map(int, files.partition_values(self.spark, self.path, "batch")))
+        ids = sorted(files.partition_values(self.spark, self.path, "batch"))
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def append(self, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from footfall import files
 from footfall.sinks.folders import AppendTable
 
+_DAY = "epoch_day"
+
 
 def newest(column: str) -> Column:
     """Merge rule: the value of the latest batch replaces the stored one."""
@@ -102,8 +104,8 @@ class KeyedTable:
         latest = {}
         for version in self._settled.batch_ids():
             if version not in self._days_by_version:
-                days = files.partition_values(self.spark, self._settled.folder(version), "epoch_day")
-                self._days_by_version[version] = [int(day) for day in days]
+                folder = self._settled.folder(version)
+                self._days_by_version[version] = files.partition_values(self.spark, folder, _DAY)
             latest.update(dict.fromkeys(self._days_by_version[version], version))
         return latest
 
@@ -112,7 +114,7 @@ class KeyedTable:
         if versions and touched_by is not None:
             touched = touched_by.agg(F.collect_set(self._day)).first()[0]
             versions = {day: versions[day] for day in touched if day in versions}
-        return [f"{self._settled.folder(v)}/epoch_day={day}" for day, v in versions.items()]
+        return [f"{self._settled.folder(v)}/{_DAY}={day}" for day, v in versions.items()]
 
     def _settle_if_due(self) -> None:
         recent = self._unsettled()
@@ -124,5 +126,5 @@ class KeyedTable:
         self._settled.discard([v for v in self._settled.batch_ids() if v not in in_use])
 
         touched = self._read(None, self._day_folders(self._changes.read_batches(recent)))
-        by_day = touched.withColumn("epoch_day", self._day).hint("rebalance", "epoch_day")
-        self._settled.append(recent[-1], by_day, partition_by=["epoch_day"])
+        by_day = touched.withColumn(_DAY, self._day).hint("rebalance", _DAY)
+        self._settled.append(recent[-1], by_day, partition_by=[_DAY])

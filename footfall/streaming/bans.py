@@ -16,7 +16,7 @@ from footfall.sources.schemas import AD_LOG, PRIOR_BANS
 from footfall.sources.tables import read_table, stream_table
 from footfall.streaming.ingest import click_table
 from footfall.streaming.job import StreamJob
-from footfall.workspace import side_by_side
+from footfall.workspace import Scratch, side_by_side
 
 # A ban takes effect when the slot of arrival time in which it was earned ends.
 SLOT_SECONDS = 5
@@ -86,14 +86,10 @@ class Blacklist:
             .withColumn("member", _member())
             .join(self.members.read(before=batch_id), "member", "left_anti")
         )
-        if clicks is None:
-            banned = self._banned_at_once(exceeded.select("member").distinct())
-        else:
-            banned = self._crossing_slots(exceeded, clicks)
         side_by_side(
             totals.sparkSession,
             lambda: self.counts.upsert(batch_id, totals),
-            lambda: self.members.upsert(batch_id, banned.withColumn("was_prior", F.lit(False))),
+            lambda: self._ban(batch_id, exceeded, clicks),
         )
 
     def gate(self, clicks: DataFrame) -> DataFrame:
@@ -102,6 +98,15 @@ class Blacklist:
         is_free = F.coalesce(_slot() <= F.col("last_free_slot"), F.col("was_prior").isNull())
         return judged.select(*clicks.columns, is_free.alias("passed"))
 
+    def _ban(self, batch_id: int, exceeded: DataFrame, clicks: DataFrame | None) -> None:
+        with Scratch() as scratch:
+            # Counting tells the planner how few they are, so the clicks need not be shuffled to them.
+            if clicks is not None and scratch.cached(exceeded).count():
+                banned = self._crossing_slots(exceeded, clicks)
+            else:
+                banned = self._banned_at_once(exceeded.select("member").distinct())
+            self.members.upsert(batch_id, banned.withColumn("was_prior", F.lit(False)))
+
     @staticmethod
     def _banned_at_once(members: DataFrame) -> DataFrame:
         return members.withColumn("last_free_slot", F.lit(None).cast("long"))
@@ -111,7 +116,7 @@ class Blacklist:
         latest_first = Window.partitionBy(*USER_AD_DAY).orderBy(F.desc("slot"))
         in_later_slots = F.sum("count").over(latest_first) - F.col("count")
         return (
-            lookup(clicks, exceeded, list(USER_AD_DAY))
+            clicks.join(exceeded, list(USER_AD_DAY))
             .groupBy(*exceeded.columns, _slot().alias("slot"))
             .count()
             .withColumn("reached", F.col("click_count") - in_later_slots)

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.operators.frames import empty_frame
+from footfall.operators.frames import in_session
 from footfall.workspace import Scratch, new_folder
 
 DEFAULT_INTERVAL = "5 seconds"
@@ -56,8 +56,7 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful query's own session has adaptive execution, and so skew handling, turned off.
-        # The union moves the batch into the job's session.
-        batch = empty_frame(self.spark, batch.schema).union(batch)
+        batch = in_session(self.spark, batch)
         with Scratch() as scratch:
             # Counting runs every partition. Spark's state needs that even when the batch is a repeat.
             if scratch.cached(batch).count():

@@ -67,7 +67,7 @@ class Scratch(ExitStack):
         self.callback(folder.remove)
         return stored
 
-    def measured_table(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def measured_table(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Like :meth:`table`, also returning aggregates that are taken during the write."""
         observation = Observation()
         named = (measure.alias(name) for name, measure in measures.items())
