@@ -36,25 +36,23 @@ def makes_payment() -> Column:
     return F.col("pay_category_ids").isNotNull()
 
 
+def counted_kind() -> Column:
+    """The kind under which an action counts for categories, by first match: click, order or pay."""
+    return F.when(clicks_category(), "click").when(places_order(), "order").when(makes_payment(), "pay")
+
+
 def kind() -> Column:
-    """The one kind of an action, by first match: click, order, pay, search or view."""
-    return (
-        F.when(clicks_category(), "click")
-        .when(places_order(), "order")
-        .when(makes_payment(), "pay")
-        .when(F.col("search_keyword").isNotNull(), "search")
-        .otherwise("view")
-    )
+    """The one kind of any action: its :func:`counted_kind`, else search, else view."""
+    return counted_kind().when(F.col("search_keyword").isNotNull(), "search").otherwise("view")
 
 
-def kind_counts(*kinds: str) -> list[Column]:
+def kind_counts(of_action: Column, *kinds: str) -> list[Column]:
     """Aggregates: ``<kind>_count``, the number of actions, for each of ``kinds``."""
-    of_action = kind()
     return [F.count_if(of_action == name).alias(f"{name}_count") for name in kinds]
 
 
 def counted_categories() -> Column:
-    """The category ids, as text, that an action counts for under its :func:`kind`."""
+    """The category ids, as text, that an action counts for under its :func:`counted_kind`."""
     clicked = F.array(F.col("click_category_id").cast("string"))
     listed = id_list(F.coalesce("order_category_ids", "pay_category_ids"))
     return F.when(clicks_category(), clicked).otherwise(listed)

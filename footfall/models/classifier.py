@@ -10,6 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.frames import in_session
+
 HASHED_FEATURES = 1 << 12
 
 
@@ -39,7 +41,10 @@ def with_score(
     if positives in (0, examples):
         return rows.withColumn("score", F.lit((positives + 1) / (examples + 2)))
     learner = LogisticRegression(regParam=penalty / examples, standardization=False, maxIter=60)
-    labelled = training.withColumn("label", F.col(label).cast("double"))
+    # The model is sent to the tasks along with its training session, and a session that has ever
+    # held an Observation can't be serialized. A new session never has.
+    labelled = in_session(rows.sparkSession.newSession(), training)
+    labelled = labelled.withColumn("label", F.col(label).cast("double"))
     model = learner.fit(_vectorize(labelled, numeric, categorical))
     scored = model.transform(_vectorize(rows, numeric, categorical))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.actions import clicks_category, clicks_product, kind_counts
+from footfall.functions.actions import clicks_category, clicks_product, counted_kind, kind_counts
 from footfall.functions.city_split import city_counts, city_split, register_city_count
 from footfall.operators.frames import union_all
 from footfall.operators.joins import lookup
@@ -82,7 +82,7 @@ def roll_up_regions(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Actions, visitors, clicks, orders and payments at the grains ``city``, ``area``, ``total``."""
     areas = cities.groupBy("city_id").agg(F.min("area").alias("area"))
     visitors = actions.groupBy("city_id", "user_id").agg(
-        F.count("*").alias("action_count"), *kind_counts(*COUNTED_KINDS)
+        F.count("*").alias("action_count"), *kind_counts(counted_kind(), *COUNTED_KINDS)
     )
     # One row of zeros makes the rollup give its total even when there are no actions.
     zeros = actions.sparkSession.range(1, numPartitions=1).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.actions import kind_counts, places_order
+from footfall.functions.actions import kind, kind_counts, places_order
 from footfall.functions.numbers import ceil_div, floor_div
 from footfall.functions.times import HOUR, MINUTE
 from footfall.operators.ordered import with_run_start
@@ -30,7 +30,7 @@ def summarise_sessions(actions: DataFrame) -> DataFrame:
             F.min(position)["page_id"].alias("entry_page"),
             F.max(position)["page_id"].alias("exit_page"),
             F.count("*").alias("action_count"),
-            *kind_counts("search", "click", "order", "pay"),
+            *kind_counts(kind(), "search", "click", "order", "pay"),
         )
     )
 

@@ -10,7 +10,7 @@ from contextlib import ExitStack
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.files import OwnFolder
 
@@ -68,10 +68,10 @@ class Scratch(ExitStack):
         return stored
 
     def measured_table(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-        """Like :meth:`table`, also returning aggregates that are taken during the write."""
-        observation = Observation()
+        """Like :meth:`table`, also returning some aggregates of the stored rows."""
+        stored = self.table(rows)
         named = (measure.alias(name) for name, measure in measures.items())
-        return self.table(rows.observe(observation, *named)), observation.get
+        return stored, stored.agg(*named).first().asDict()
 
     def cached(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` on the executors. They keep their lineage, so lost parts are recomputed."""

@@ -6,9 +6,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from footfall.definitions import with_shared_subqueries
 from footfall.sources.schemas import SCHEMAS
 
 
@@ -23,6 +25,11 @@ def run_sql(source: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_frame(source: str, sql: str) -> pd.DataFrame:
+    """Run ``sql``, which may read the definitions' shared subqueries."""
+    return run_sql(source, with_shared_subqueries(sql)).to_pandas()
+
+
 def _plain(column: pa.ChunkedArray) -> list:
     if pa.types.is_timestamp(column.type):
         column = column.cast(pa.timestamp("us"))
@@ -39,6 +46,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*map(_plain, table.columns)), key=_sort_key)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text. After an action, this is the plan that ran."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _close(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)

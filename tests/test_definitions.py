@@ -1,26 +1,36 @@
 """Every query returns what its SQL definition says, without Python workers or cross joins."""
 
 import re
+from functools import partial
 
 import pytest
 
 from footfall.definitions import sql_definition
-from tests.comparing import assert_matches_sql
+from footfall.workspace import side_by_side
+from tests.comparing import assert_matches_sql, plan_of
 from tests.queries import DEFINED_IN_SQL, QUERIES
 
 WITH_SQL = [name for name in QUERIES if name in DEFINED_IN_SQL]
 UNWANTED_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-@pytest.mark.parametrize("shop", ["messy_shop", "small_shop", "empty_shop"])
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_definition(spark, request, name, shop):
-    source = request.getfixturevalue(shop)
+@pytest.fixture(scope="module")
+def shops(spark, messy_shop, small_shop, empty_shop):
+    """Each shop with a session of its own, so that all three can be queried at once."""
+    return [(spark.newSession(), source) for source in (messy_shop, small_shop, empty_shop)]
+
+
+def check(name, spark, source):
     result = QUERIES[name](spark, source)
-    assert not UNWANTED_OPERATORS.search(result._jdf.queryExecution().executedPlan().toString())
+    assert not UNWANTED_OPERATORS.search(plan_of(result))
     assert_matches_sql(result, source, sql_definition(name))
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_definition(spark, shops, name):
+    side_by_side(spark, *(partial(check, name, *shop) for shop in shops))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED_IN_SQL])
 def test_query_without_definition_accepts_empty_tables(spark, empty_shop, name):
     assert QUERIES[name](spark, empty_shop).collect() == []

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import partial
+from inspect import signature
 from itertools import count, pairwise
+from pathlib import Path
+from tempfile import mkdtemp
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -31,68 +35,85 @@ from tests.rows import deliver
 CUTS = [0, 0.2, 0.2, 0.45, 0.72, 1]
 CRASHING_BATCH = 3
 
-JOBS = {
-    "ad_log_ingest": (IngestJob, [AD_LOG], {}),
-    "stream_ad_dedup": (DedupJob, [AD_LOG], {}),
-    "ad_blacklist": (BlacklistJob, [AD_LOG], {"prior_bans": PRIOR_BANS}),
-    "gated_ad_clicks": (GateJob, [AD_LOG], {"prior_bans": PRIOR_BANS}),
-    "top_ads_per_area": (TopAdsJob, [AD_LOG], {}),
-    "daily_ad_clicks_closed_days": (ClosingDaysJob, [AD_LOG], {}),
-    "stream_ad_audience": (AudienceJob, [AD_LOG], {"users": USERS}),
-    "last_hour_ad_clicks": (LastHourJob, [AD_LOG], {}),
-    "ad_busiest_hour": (BusiestHourJob, [AD_LOG], {}),
-    "stream_ad_click_runs": (ClickRunsJob, [AD_LOG], {}),
-    "stream_ad_landings": (LandingsJob, [AD_LOG, ACTIONS], {}),
-    "stream_top_categories": (TopCategoriesJob, [ACTIONS], {}),
-    "stream_page_conversion": (ConversionJob, [ACTIONS], {}),
-    "stream_abandoned_orders": (AbandonedOrdersJob, [ACTIONS], {}),
+# The jobs of one group run side by side. Each is listed under the query that defines its result.
+JOB_GROUPS = {
+    "ingest and bans": {
+        "ad_log_ingest": IngestJob,
+        "stream_ad_dedup": DedupJob,
+        "ad_blacklist": BlacklistJob,
+        "gated_ad_clicks": GateJob,
+        "stream_ad_click_runs": ClickRunsJob,
+    },
+    "totals and windows": {
+        "top_ads_per_area": TopAdsJob,
+        "daily_ad_clicks_closed_days": ClosingDaysJob,
+        "stream_ad_audience": AudienceJob,
+        "last_hour_ad_clicks": LastHourJob,
+        "ad_busiest_hour": BusiestHourJob,
+    },
+    "clickstream": {
+        "stream_ad_landings": LandingsJob,
+        "stream_top_categories": TopCategoriesJob,
+        "stream_page_conversion": ConversionJob,
+        "stream_abandoned_orders": AbandonedOrdersJob,
+    },
+    "realtime": {
+        "ad_realtime_job": RealtimeJob,
+        "ad_realtime_gated_job": partial(RealtimeJob, gate=True),
+    },
 }
+TABLE_OF_PARAMETER = {"records": AD_LOG, "actions": ACTIONS, "prior_bans": PRIOR_BANS, "users": USERS}
+
+
+def tables_taken_by(function) -> dict[str, str]:
+    names = signature(function).parameters
+    return {name: TABLE_OF_PARAMETER[name] for name in names if name in TABLE_OF_PARAMETER}
 
 
 @pytest.fixture
-def rough_run(spark, tmp_path, monkeypatch):
+def rough_run(spark, messy_shop, tmp_path, monkeypatch):
     """Run a job over the messy shop, restarting for every batch and crashing once after a write."""
-    monkeypatch.setattr(KeyedTable, "SETTLE_AFTER", 2)
-    publish, writes = folders.publish, count()
+    publish, writes_of_doomed_run = folders.publish, {}
 
-    def publish_once_then_crash(*arguments):
+    def publish_or_crash(rows, path, *arguments):
+        writes = writes_of_doomed_run.get(path.partition("/job/")[0])
+        if writes is None:
+            return publish(rows, path, *arguments)
         if next(writes) == 0:
-            publish(*arguments)
+            publish(rows, path, *arguments)
         raise OSError("simulated crash")
 
-    def run(job_class, streamed, **options):
-        def catch_up():
-            job = job_class(spark, folder=str(tmp_path / "job"), **options)
-            return job.catch_up(*(stream_table(spark, str(tmp_path), table) for table in streamed))
+    monkeypatch.setattr(folders, "publish", publish_or_crash)
+    monkeypatch.setattr(KeyedTable, "SETTLE_AFTER", 2)
 
+    def run(make_job):
+        inbox = mkdtemp(dir=tmp_path)
+        static = {name: read_table(spark, messy_shop, t) for name, t in tables_taken_by(make_job).items()}
         for batch, (start, end) in enumerate(pairwise(CUTS)):
-            for table in streamed:
+            job, streams = make_job(spark, folder=f"{inbox}/job", **static), []
+            for table in tables_taken_by(job.transform).values():
                 rows = messy_tables()[table]
-                deliver(tmp_path, table, rows[int(start * len(rows)) : int(end * len(rows))])
+                deliver(Path(inbox), table, rows[int(start * len(rows)) : int(end * len(rows))])
+                streams.append(stream_table(spark, inbox, table))
             if batch == CRASHING_BATCH:
-                with monkeypatch.context() as patch:
-                    patch.setattr(folders, "publish", publish_once_then_crash)
-                    with pytest.raises(StreamingQueryException, match="simulated crash"):
-                        catch_up()
+                writes_of_doomed_run[inbox] = count()
+                with pytest.raises(StreamingQueryException, match="simulated crash"):
+                    job.catch_up(*streams)
+                del writes_of_doomed_run[inbox]
             else:
-                result = catch_up()
-        return result
+                job.catch_up(*streams)
+        return job.result()
 
     return run
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_rough_run_matches_the_definition(spark, rough_run, messy_shop, name):
-    job_class, streamed, static = JOBS[name]
-    options = {option: read_table(spark, messy_shop, table) for option, table in static.items()}
-    assert_matches_sql(rough_run(job_class, streamed, **options), messy_shop, sql_definition(name))
-
-
-@pytest.mark.parametrize("gate, name", [(False, "ad_realtime_job"), (True, "ad_realtime_gated_job")])
-def test_rough_run_of_the_realtime_job(spark, rough_run, messy_shop, gate, name):
-    prior_bans = read_table(spark, messy_shop, PRIOR_BANS)
-    stored = rough_run(RealtimeJob, [AD_LOG], prior_bans=prior_bans, gate=gate)
-    assert_matches_sql(stored, messy_shop, sql_definition(name))
+@pytest.mark.parametrize("group", JOB_GROUPS)
+def test_rough_runs_match_the_definitions(spark, rough_run, messy_shop, subtests, group):
+    jobs = JOB_GROUPS[group]
+    results = side_by_side(spark, *(partial(rough_run, job) for job in jobs.values()))
+    for name, result in zip(jobs, results):
+        with subtests.test(name):
+            assert_matches_sql(result, messy_shop, sql_definition(name))
 
 
 def clicks_in_arrival_order(source: str) -> list[dict]:
@@ -124,7 +145,7 @@ def test_expiring_bans_match_a_loop_over_the_clicks(spark, request, shop):
 def test_rough_run_of_expiring_bans(rough_run, messy_shop):
     expected = bans_click_by_click(messy_shop, threshold=4, seconds=20_000)
     assert max(Counter(ban[0] for ban in expected).values()) >= 3
-    assert_rows(rough_run(ExpiringBansJob, [AD_LOG], threshold=4, ban_seconds=20_000), expected)
+    assert_rows(rough_run(partial(ExpiringBansJob, threshold=4, ban_seconds=20_000)), expected)
 
 
 def assert_heavy_clickers(result, source: str, one_in: int) -> None:
@@ -141,4 +162,4 @@ def test_heavy_clickers_stay_within_their_bounds(spark, large_shop):
 
 
 def test_rough_run_of_heavy_clickers_with_few_counters(rough_run, messy_shop):
-    assert_heavy_clickers(rough_run(HeavyClickersJob, [AD_LOG], one_in=4), messy_shop, 4)
+    assert_heavy_clickers(rough_run(partial(HeavyClickersJob, one_in=4)), messy_shop, 4)
