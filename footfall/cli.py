@@ -34,8 +34,8 @@ def _show(rows: DataFrame) -> None:
 def _report_store(spark: SparkSession, args: Namespace) -> ReportStore:
     if args.output:
         return ParquetReports(spark, args.output)
-    options = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return JdbcReports(spark, args.jdbc_url, {key: value for key, value in options.items() if value})
+    login = {"user": args.jdbc_user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return JdbcReports(spark, args.jdbc_url, {key: value for key, value in login.items() if value})
 
 
 def _redis_mirror(url: str) -> KeyValueMirror:

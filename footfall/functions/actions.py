@@ -38,7 +38,8 @@ def makes_payment() -> Column:
 
 def counted_kind() -> Column:
     """The kind under which an action counts for categories, by first match: click, order or pay."""
-    return F.when(clicks_category(), "click").when(places_order(), "order").when(makes_payment(), "pay")
+    clicks, orders, pays = clicks_category(), places_order(), makes_payment()
+    return F.when(clicks, "click").when(orders, "order").when(pays, "pay")
 
 
 def kind() -> Column:

@@ -33,7 +33,7 @@ def _summary(counts: str) -> str:
 
 
 def city_counts() -> Column:
-    """Aggregate: the group's ``city_name`` and ``clicks`` rows, as :func:`city_split` takes them."""
+    """Aggregate: the group's ``city_name`` and ``clicks`` rows, for :func:`city_split`."""
     return F.collect_list(F.struct("city_name", "clicks"))
 
 

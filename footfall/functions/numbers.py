@@ -12,13 +12,13 @@ def as_column(value: Column | str) -> Column:
 
 
 def floor_div(value: Column | str, divisor: Column | int) -> Column:
-    """Divide and round down without passing through floating point."""
+    """The floor of a quotient, without passing through floating point."""
     value, divisor = as_column(value), F.lit(divisor)
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
 def ceil_div(value: Column | str, divisor: int) -> Column:
-    """Divide and round up without passing through floating point."""
+    """The ceiling of a quotient, without passing through floating point."""
     return floor_div(as_column(value) + (divisor - 1), divisor)
 
 

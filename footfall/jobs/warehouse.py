@@ -36,7 +36,7 @@ def load_tables(spark: SparkSession, folder: str, database: str) -> None:
 def profile_table(rows: DataFrame, name: str) -> DataFrame:
     """One row per column: its type, the table's rows, its nulls and its exact distinct values."""
     values = F.array(*(F.col(column).cast("string") for column in rows.columns))
-    frequencies = rows.select(F.posexplode(values).alias("index", "value")).groupBy("index", "value")
+    cells = rows.select(F.posexplode(values).alias("index", "value"))
     is_null = F.col("value").isNull()
     profiles = []
     for index, (column, column_type) in enumerate(rows.dtypes):
@@ -51,13 +51,14 @@ def profile_table(rows: DataFrame, name: str) -> DataFrame:
                 F.count_if(in_column & ~is_null).alias("distinct_count"),
             )
         )
-    return frequencies.count().agg(F.array(*profiles).alias("all")).select(F.inline("all"))
+    frequencies = cells.groupBy("index", "value").count()
+    return frequencies.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def _scratch_database(spark: SparkSession) -> str:
     folder = new_folder(spark, "warehouse")
     name = folder.rpartition("/")[2].replace("-", "_")
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :folder", {"name": name, "folder": folder})
+    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", {"name": name, "path": folder})
     return name
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.actions import places_order
@@ -27,7 +27,7 @@ def score_churn(actions: DataFrame, cut: int = DEFAULT_CUT) -> DataFrame:
     """
     day = F.col("day")
 
-    def within(days: int):
+    def within(days: int) -> Column:
         return day.between(-days, -1)
 
     features = {
@@ -49,8 +49,8 @@ def score_churn(actions: DataFrame, cut: int = DEFAULT_CUT) -> DataFrame:
         )
         .where(F.col("actions") > 0)
     )
-    is_training = F.col("asked_earlier") > 0
-    scored = with_score(users.where(~is_training), users.where(is_training), "churned", [*features])
+    now, earlier = (users.where(F.col("asked_earlier") == days) for days in (0, ABSENT_DAYS))
+    scored = with_score(now, earlier, key="user_id", label="churned", numeric=[*features])
     return scored.select("user_id", "churned", "score")
 
 

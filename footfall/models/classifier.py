@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import in_session
+from footfall.operators.frames import in_session, shuffle_partitions
 
 HASHED_FEATURES = 1 << 12
 
@@ -27,6 +27,7 @@ def _vectorize(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[st
 def with_score(
     rows: DataFrame,
     training: DataFrame,
+    key: str,
     label: str,
     numeric: Sequence[str],
     categorical: Sequence[str] = (),
@@ -35,7 +36,8 @@ def with_score(
     """Add ``score``: the chance that the boolean ``label`` is true, as learned from ``training``.
 
     ``penalty`` shrinks the weights as a prior would, so it fades as the examples grow. If these
-    don't show both outcomes, every row gets their smoothed base rate.
+    don't show both outcomes, every row gets their smoothed base rate. Examples are summed in the
+    order of their unique ``key``, so that the input's layout doesn't sway the fit.
     """
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
@@ -43,8 +45,13 @@ def with_score(
     learner = LogisticRegression(regParam=penalty / examples, standardization=False, maxIter=60)
     # The model is sent to the tasks along with its training session, and a session that has ever
     # held an Observation can't be serialized. A new session never has.
-    labelled = in_session(rows.sparkSession.newSession(), training)
-    labelled = labelled.withColumn("label", F.col(label).cast("double"))
+    spark, columns = rows.sparkSession, [*numeric, *categorical, label]
+    labelled = (
+        in_session(spark.newSession(), training.select(key, *columns))
+        .repartition(shuffle_partitions(spark, examples), key)
+        .sortWithinPartitions(key)
+        .withColumn("label", F.col(label).cast("double"))
+    )
     model = learner.fit(_vectorize(labelled, numeric, categorical))
     scored = model.transform(_vectorize(rows, numeric, categorical))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

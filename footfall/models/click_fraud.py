@@ -55,7 +55,7 @@ def score_clickers(clicks: DataFrame, reviews: DataFrame) -> DataFrame:
         .join(reviews.withColumnRenamed("user_id", "uid"), "uid", "left")
     )
     training = users.where(~F.col("held_out") & F.col("is_fraud").isNotNull())
-    scored = with_score(users, training, "is_fraud", [*features])
+    scored = with_score(users, training, key="uid", label="is_fraud", numeric=[*features])
     return scored.select("uid", "click_count", "held_out", "is_fraud", "score")
 
 

@@ -15,7 +15,7 @@ from footfall.workspace import materialize
 
 
 def _contexts(actions: DataFrame) -> DataFrame:
-    """How often each ``context`` product stands next to a product in a session, or is that product."""
+    """How often each ``context`` stands next to a product in a session, or is that product."""
     pairs = (("target", "source"), ("source", "target"), ("target", "target"))
     entries = (F.struct(F.col(a).alias("product_id"), F.col(b).alias("context")) for a, b in pairs)
     contexts = product_steps(actions).select(F.inline(F.array(*entries))).dropna()

@@ -34,10 +34,11 @@ def count_cases(actions: DataFrame, cut: int) -> DataFrame:
 
     page, copies, itself = F.col("page_id"), F.col("copies"), F.struct("second", "page_id")
     came_from = F.coalesce("previous.page_id", F.lit(START_PAGE))
+    before_last_copy = F.when(copies > 1, page).otherwise(came_from)
     cases = F.array(
         case(came_from, itself, copies > 1),
         case(page, itself, copies - 2),
-        case(F.when(copies > 1, page).otherwise(came_from), F.col("next"), F.col("next").isNotNull()),
+        case(before_last_copy, F.col("next"), F.col("next").isNotNull()),
     )
     return (
         page_steps(actions, previous=-1, next=1)

@@ -63,11 +63,12 @@ def recommend_products(actions: DataFrame, cut: int = DEFAULT_CUT, k: int = 10)
     )
     own = seen.withColumnRenamed("product_id", "source")
     vouched = lookup(own, _neighbours(clicks), "source").withColumnRenamed("target", "product_id")
+    # Whole numbers add up to the same score in any order, so ties fall the same way every time.
+    score = F.sum((F.col("evidence") * 1e12).cast("long"))
     scores = (
         union_all([vouched, _popular_products(seen, k), seen.withColumn("seen", F.lit(True))])
         .groupBy("user_id", "product_id")
-        # Whole numbers add up to the same score in any order, so ties fall the same way every time.
-        .agg(F.sum((F.col("evidence") * 1e12).cast("long")).alias("score"), F.max("seen").alias("seen"))
+        .agg(score.alias("score"), F.max("seen").alias("seen"))
         .where(F.col("seen").isNull())
     )
     best = top_k(scores, ["user_id"], [F.desc("score"), "product_id"], k)

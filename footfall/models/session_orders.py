@@ -57,6 +57,7 @@ def score_sessions(actions: DataFrame, users: DataFrame, cut: int = DEFAULT_CUT)
     scored = with_score(
         sessions.where(~F.col("past")),
         training=sessions.where("past"),
+        key="session_id",
         label="ordered",
         numeric=["order_odds", "novelty"],
         categorical=[*_OPENING_TRAITS, *_USER_TRAITS],

@@ -49,6 +49,10 @@ def _sweep(edges: DataFrame, nodes: DataFrame, total: int, seed: int) -> DataFra
     )
 
 
+def _merged(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
 def _relabel(rows: DataFrame, column: str, nodes: DataFrame) -> DataFrame:
     labels = nodes.select(F.col("node").alias(column), F.col("community").alias("label"))
     return rows.join(labels, column).withColumn(column, F.col("label")).drop("label")
@@ -80,21 +84,19 @@ def find_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     )
     seeds = count()
     with Scratch() as scratch:
-
-        def merged(rows: DataFrame) -> DataFrame:
-            return scratch.table(rows.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-        edges = merged(links.select(F.inline(both_ways), "weight"))
+        edges = scratch.table(_merged(links.select(F.inline(both_ways), "weight")))
         nodes, total, modularity = _singletons(edges, scratch)
         members, before = nodes, -math.inf
         while total and modularity - before >= min_gain:
             for _ in range(SWEEPS_PER_LEVEL):
                 nodes = scratch.table(_sweep(edges, nodes, total, next(seeds)))
             regrouped, before = _relabel(members, "community", nodes), modularity
-            edges = merged(_relabel(_relabel(edges, "source", nodes), "target", nodes))
+            between_communities = _relabel(_relabel(edges, "source", nodes), "target", nodes)
+            edges = scratch.table(_merged(between_communities))
             nodes, _, modularity = _singletons(edges, scratch)
             if modularity > before:
                 members = regrouped
         members = materialize(members)
     names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return lookup(members, names, "community").select("node", "strength", F.col("name").alias("community"))
+    named = lookup(members, names, "community")
+    return named.select("node", "strength", F.col("name").alias("community"))

@@ -1,8 +1,8 @@
 """Connected components.
 
 The large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-2014) flatten chains in a logarithmic number of passes. Both are an aggregation and a join, so a node
-with very many neighbours is never gathered in one task.
+2014) flatten long chains in few passes. Both are an aggregation and a join, so a node with very
+many neighbours is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             stepped = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
             edges, measured = scratch.measured_table(stepped, moved=F.count_if("moved"))
             idle_steps = 0 if measured["moved"] else idle_steps + 1
-        leaves = materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("component")))
+        leaves = materialize(edges.select("high", "low").toDF("node", "component"))
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
     roots = sizes.select(F.col("component").alias("node"), "component", "size")
     return roots.unionByName(lookup(leaves, sizes, "component"))

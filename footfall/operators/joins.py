@@ -32,10 +32,10 @@ def as_of_join(
 ) -> DataFrame:
     """Add ``match``: the key's nearest mark at most ``horizon`` before each event, or after it.
 
-    ``match`` is a struct of the marks' columns other than ``keys``, or null. Among marks of the same
-    time the smallest wins. Time is cut into blocks of one horizon, and each block also gets the
-    best mark of the block before, so a task sees at most ``horizon`` marks of a key. ``events``
-    should hold one row per key and time.
+    ``match`` is a struct of the marks' columns other than ``keys``, or null. Among marks of the
+    same time the smallest wins. Time is cut into blocks of one horizon, and each block also gets
+    the best mark of the block before, so a block holds at most ``horizon`` + 1 marks of a key.
+    ``events`` should hold one row per key and time.
     """
     position = -F.col(time) if forward else F.col(time)
     block = floor_div(position, horizon)

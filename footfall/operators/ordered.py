@@ -75,7 +75,7 @@ def with_trailing_sum(
 def with_run_start(
     spans: DataFrame, keys: Sequence[str], first: str, last: str, max_gap: int
 ) -> DataFrame:
-    """Add ``run_start``: where the chain of spans at most ``max_gap`` apart that holds a span begins.
+    """Add the ``run_start`` of each span's run: a chain of spans at most ``max_gap`` apart.
 
     Events of one slot of width ``max_gap`` always share a run, so callers reduce them to one span
     per slot. A key's rows are then bounded by the length of its timeline.

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import ceil_div
-from footfall.operators.frames import shuffle_partitions, union_all
+from footfall.operators.frames import shuffle_partitions
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import numbered, top_k
 from footfall.workspace import materialize
 
-# A member may stay out of the pairing in groups above this size.
-LARGE_GROUP = 32
+# Up to this size, pairing within a group is always the cheaper way.
+SMALL_GROUP = 32
 
 # Sets above this size are sorted in parts.
 LARGE_SET = 10_000
@@ -26,72 +26,101 @@ def with_group_size(rows: DataFrame) -> DataFrame:
     return lookup(rows, sizes.where(F.col("group_size") > 1), "group")
 
 
-def tiled_pairs(rows: DataFrame, tile: int = 256) -> DataFrame:
+def tiled_pairs(rows: DataFrame, may_lead: Column | None = None, tile: int = 256) -> DataFrame:
     """Rows of the same ``group`` side by side, as structs ``a`` and ``b`` with rising ``member``.
 
-    A group is cut into tiles of about ``tile`` by ``tile`` members, which spread over the tasks.
+    With ``may_lead``, only such rows stand as ``a``. A group is cut into tiles of about ``tile`` by
+    ``tile`` members, which spread over the tasks.
     """
-    tiles = ceil_div("group_size", tile)
-    own = F.pmod(F.xxhash64("member"), tiles)
-    every = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
-    payload = F.struct(*(name for name in rows.columns if name not in ("group", "group_size")))
-    keys = ["group", "row", "column"]
-    left = rows.select("group", own.alias("row"), every.alias("column"), payload.alias("a"))
-    right = rows.select("group", every.alias("row"), own.alias("column"), payload.alias("b"))
+    whole_row, keys = F.struct(*rows.columns), ["group", "row", "column"]
+    if may_lead is None:
+        leaders = rows = rows.withColumn("leaders", F.col("group_size"))
+    else:
+        counts = rows.where(may_lead).groupBy("group").agg(F.count("*").alias("leaders"))
+        rows = lookup(rows, counts, "group")
+        leaders = rows.where(may_lead)
+
+    def own(size: str) -> Column:
+        return F.pmod(F.xxhash64("member"), ceil_div(size, tile))
+
+    def every(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), ceil_div(size, tile) - 1))
+
+    left = leaders.select("group", own("leaders"), every("group_size"), whole_row).toDF(*keys, "a")
+    right = rows.select("group", every("leaders"), own("group_size"), whole_row).toDF(*keys, "b")
     return (
         left.repartition(shuffle_partitions(rows.sparkSession), *keys)
-        .join(right, keys)
+        # Size estimates don't see the copies made for the tiles, so a broadcast is ruled out.
+        .join(right.hint("merge"), keys)
         .where(F.col("a.member") < F.col("b.member"))
         .select("a", "b")
     )
 
 
-def _largest_groups(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """Each member's largest groups, as many as together weigh less than ``min_shared``."""
-    large = memberships.where(F.col("group_size") > LARGE_GROUP)
-    largest = top_k(large, ["member"], [F.desc("group_size"), "group"], min_shared - 1)
-    so_far = F.sum("weight").over(Window.partitionBy("member").orderBy("place"))
-    within_weight = largest.withColumn("so_far", so_far).where(F.col("so_far") < min_shared)
-    return within_weight.select("member", "group", "weight")
-
-
 def pairs_sharing(memberships: DataFrame, min_shared: int) -> DataFrame:
     """The members ``a`` < ``b`` whose common groups weigh ``shared`` >= ``min_shared``.
 
     ``memberships`` has one row per ``group`` and ``member``, with the group's ``weight``, and is
-    read more than once. Members with too little weight are dropped first. Each remaining member
-    then stays out of the pairing in its largest groups: these alone can't reach ``min_shared``, so
-    a true pair also meets in a smaller group. For the pairs found, those groups are looked up.
+    read more than once. Each membership is followed to its smaller side, as in Chiba and Nishizeki,
+    "Arboricity and Subgraph Listing Algorithms" (1985): to the group's other members, or, if the
+    group is a *crowd* with more members than this member has groups, to its other groups. So
+    neither a giant group nor a member of very many groups is ever squared.
     """
     paired = with_group_size(memberships)
-    weights = paired.groupBy("member").agg(F.sum("weight").alias("total"))
-    heavy = weights.where(F.col("total") >= min_shared)
-    kept = materialize(lookup(paired, heavy, "member", "left_semi"))
-    skipped = materialize(_largest_groups(kept, min_shared))
-    met = (
-        tiled_pairs(kept.join(skipped, ["member", "group"], "left_anti"))
-        .groupBy(F.col("a.member").alias("a"), F.col("b.member").alias("b"))
-        .agg(F.sum("a.weight").alias("shared"))
+    degrees = paired.groupBy("member").agg(
+        F.count("*").alias("degree"), F.sum("weight").alias("total")
+    )
+    kept = materialize(
+        lookup(paired, degrees.where(F.col("total") >= min_shared), "member").select(
+            F.struct((-F.col("degree")).alias("rank"), F.col("member").alias("id")).alias("member"),
+            "group",
+            "group_size",
+            "weight",
+            (F.col("group_size") > F.greatest("degree", F.lit(SMALL_GROUP))).alias("is_crowd"),
+        )
+    )
+    has_crowds = not kept.where("is_crowd").isEmpty()
+    meetings = tiled_pairs(kept, may_lead=~F.col("is_crowd") if has_crowds else None)
+    meetings = meetings.select("a.member.id", "b.member.id", "a.weight").toDF("a", "b", "weight")
+    if has_crowds:
+        meetings = meetings.unionByName(_meetings_in_crowds(kept, min_shared))
+    return (
+        meetings.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.sum("weight").alias("shared"))
+        .where(F.col("shared") >= min_shared)
     )
-    if not skipped.isEmpty():
-        met = _add_skipped_groups(materialize(met), skipped, kept)
-    return met.where(F.col("shared") >= min_shared)
 
 
-def _add_skipped_groups(met: DataFrame, skipped: DataFrame, memberships: DataFrame) -> DataFrame:
-    sides = F.array(
-        F.struct(F.col("a").alias("member"), F.col("b").alias("partner")),
-        F.struct(F.col("b").alias("member"), F.col("a").alias("partner")),
+def _meetings_in_crowds(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """One row per crowd that two members share, at least for the pairs that reach ``min_shared``.
+
+    A crowd is split by the smaller groups of its members, and pairs form only within those parts.
+    The part of a pair's smallest common group holds that pair. That group can't be among a
+    member's largest ones that together weigh too little, so these split nothing.
+    """
+    crowds = memberships.where("is_crowd")
+    largest = top_k(crowds, ["member"], [F.desc("group_size"), F.desc("group")], min_shared - 1)
+    so_far = F.sum("weight").over(Window.partitionBy("member").orderBy("place"))
+    too_large = largest.withColumn("so_far", so_far).where(F.col("so_far") < min_shared)
+    splitters = memberships.join(too_large, ["member", "group"], "left_anti")
+
+    described = F.struct("group_size", "group", "weight", "is_crowd")
+    crowd, splitter = F.col("crowd"), F.col("splitter")
+    suffices_alone = (splitter == crowd) & (crowd["weight"] >= min_shared)
+    parts = (
+        crowds.select("member", described.alias("crowd"))
+        .join(splitters.select("member", described.alias("splitter")), "member")
+        .where((splitter < crowd) | suffices_alone)
+        .withColumn("group", F.array(crowd["group"], splitter["group"]))
     )
-    partners = memberships.where(F.col("group_size") > LARGE_GROUP)
-    found = (
-        met.select("a", "b", F.inline(sides))
-        .join(skipped, "member")
-        .join(partners.withColumnRenamed("member", "partner"), ["partner", "group"], "left_semi")
-        .groupBy("a", "b", "group")
-        .agg(F.max("weight").alias("shared"))
+    return (
+        tiled_pairs(materialize(with_group_size(parts)))
+        .select("a.member.id", "b.member.id", F.explode(F.array("a.crowd", "a.splitter")))
+        .toDF("a", "b", "common")
+        .where("common.is_crowd")
+        .distinct()
+        .select("a", "b", "common.weight")
     )
-    return union_all([met, found]).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
 def _rarest_first(items: DataFrame, min_size: int) -> DataFrame:
@@ -109,9 +138,9 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     """The members ``a`` < ``b`` whose sets of groups have a ``jaccard`` of at least ``threshold``.
 
     ``items`` has one row per ``member`` and ``group``, and is read more than once. This is prefix
-    filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008): similar
-    sets must meet among their rarest items, so popular items pair nobody. Sizes and positions rule
-    out most pairs that meet, and the rest are counted in full. No similar pair is missed.
+    filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
+    similar sets must meet among their rarest items, so only those pair anybody. Sizes and positions
+    rule out most pairs that meet, and the rest are counted in full. No similar pair is missed.
     """
     p, q = threshold.numerator, threshold.denominator
     ranked = materialize(_rarest_first(items, min_size))
@@ -125,7 +154,8 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
     candidates = (
         tiled_pairs(with_group_size(prefixes))
         .where(F.greatest(a["size"], b["size"]) * p <= F.least(a["size"], b["size"]) * q)
-        .groupBy(a["member"].alias("a"), b["member"].alias("b"), (a["size"] + b["size"]).alias("sizes"))
+        .withColumn("sizes", a["size"] + b["size"])
+        .groupBy(a["member"].alias("a"), b["member"].alias("b"), "sizes")
         .agg((F.count("*") + F.min(unseen)).alias("at_most"))
         .where(F.col("at_most") * (p + q) >= F.col("sizes") * p)
     )

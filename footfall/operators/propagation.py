@@ -89,9 +89,9 @@ def fixed_point(
 ) -> DataFrame:
     """The ``value`` of each ``node`` that equals its ``base`` plus what flows in.
 
-    Along each link, ``weight`` times the value of its ``source`` flows to its ``target``. The search
-    ends when a leap changes no value by more than ``tolerance`` of itself. Extrapolation is given
-    up if a cycle fails to halve the change; plain steps always converge.
+    Along each link, ``weight`` times the value of its ``source`` flows to its ``target``. The
+    search ends when a leap changes no value by more than ``tolerance`` of itself. Extrapolation is
+    given up if a cycle fails to halve the change; plain steps always converge.
     """
     start, previous_change, extrapolate = F.col("base"), math.inf, True
     with Scratch() as scratch:

@@ -17,7 +17,7 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``place`` from 1.
 
-    Spark cuts each group to ``k`` rows before the shuffle, so a hot group costs no more than others.
+    Spark cuts each group to ``k`` rows before the shuffle, so a hot group costs no extra.
     """
     number = F.rank() if keep_ties else F.row_number()
     place = number.over(Window.partitionBy(*keys).orderBy(*order))

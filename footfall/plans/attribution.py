@@ -27,7 +27,7 @@ def _orders_per_second(actions: DataFrame) -> DataFrame:
 
 def credit_last_click(clicks: DataFrame, actions: DataFrame, horizon: int = DAY) -> DataFrame:
     """Per ad: the orders for which it had the user's latest click, ``horizon`` seconds at most."""
-    # Orders have whole seconds, so a click first counts in the second that it rounds up to.
+    # Orders have whole seconds, so a click counts from the next whole second on.
     marks = clicks.select(
         "uid", ceil_div("ms", MS_PER_SECOND).alias("second"), (-F.col("ms")).alias("age"), "ads_id"
     )
@@ -53,7 +53,7 @@ def ad_last_click_attribution(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _reach_borders(clicks: DataFrame, horizon: int) -> DataFrame:
-    """Per user, day and ad: the seconds at which clicks begin (+1) or cease (-1) to reach orders."""
+    """Per user, day and ad: the seconds when clicks begin (+1) or cease (-1) to reach orders."""
     first, end = ceil_div("ms", MS_PER_SECOND), second_of("ms") + horizon + 1
     midnight = F.col("day") * DAY
     borders = F.array(

@@ -32,7 +32,7 @@ def rank_products(actions: DataFrame, damping: float = 0.85) -> DataFrame:
     What dead ends spread evenly only scales the solution, so the scores are normalised at the end.
     """
     counts = materialize(product_steps(actions).groupBy("source", "target").count())
-    nodes = counts.select(F.col("target").alias("node"), F.lit(1 - damping).alias("base")).distinct()
+    nodes = counts.select("target", F.lit(1 - damping)).toDF("node", "base").distinct()
     outgoing = counts.groupBy("source").agg(F.sum("count").alias("outgoing"))
     weight = damping * F.col("count") / F.col("outgoing")
     values = fixed_point(nodes, lookup(counts, outgoing, "source").withColumn("weight", weight))
@@ -152,7 +152,7 @@ def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def users_in_step(clicks: DataFrame, min_beats: int) -> DataFrame:
-    """The users ``a`` < ``b`` who click the same ad in the same second at least ``min_beats`` times."""
+    """The users ``a`` < ``b`` who click the same ad in the same second ``min_beats`` times."""
     beats = clicks.select("ads_id", second_of("ms").alias("second"), "uid").distinct()
     memberships = beats.select(
         F.struct("ads_id", "second").alias("group"),

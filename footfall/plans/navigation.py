@@ -88,7 +88,7 @@ def approx_dwell_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rank_paths(actions: DataFrame, lengths: Sequence[int] = (3, 4, 5), k: int = 20) -> DataFrame:
-    """Per length, the ``k`` page paths that most sessions travel. Reloads of a page are one step."""
+    """Per length, the ``k`` page paths that most sessions travel. A page's reloads are one step."""
     changes = (
         page_steps(actions, previous=-1)
         .where(~F.col("page_id").eqNullSafe(F.col("previous.page_id")))

@@ -79,7 +79,7 @@ def city_remark_sql(spark: SparkSession, source: str) -> DataFrame:
 
 
 def roll_up_regions(actions: DataFrame, cities: DataFrame) -> DataFrame:
-    """Actions, visitors, clicks, orders and payments at the grains ``city``, ``area``, ``total``."""
+    """Actions, visitors, clicks, orders and payments per ``city``, ``area`` and in ``total``."""
     areas = cities.groupBy("city_id").agg(F.min("area").alias("area"))
     visitors = actions.groupBy("city_id", "user_id").agg(
         F.count("*").alias("action_count"), *kind_counts(counted_kind(), *COUNTED_KINDS)

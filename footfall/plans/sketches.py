@@ -66,7 +66,9 @@ def roll_up_reach(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_ad_reach_rollup(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+def approx_ad_reach_rollup(
+    spark: SparkSession, source: str, folder: str | None = None
+) -> DataFrame:
     """Store a summary of each ad's daily users in a new folder, and answer reach from those."""
     folder = folder or new_folder(spark, "reach")
     summaries = summarise_daily_users(read_clicks(spark, source))
@@ -84,7 +86,8 @@ def estimate_overlaps(clicks: DataFrame) -> DataFrame:
             F.theta_sketch_agg("uid", SKETCH_BITS).alias("users")
         )
     )
-    as_one_group = audiences.withColumns({"group": F.lit(0), "group_size": F.lit(audiences.count())})
+    ads = audiences.count()
+    as_one_group = audiences.withColumns({"group": F.lit(0), "group_size": F.lit(ads)})
     union = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
     return (

@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT *, make_timestamp(arrived_us)::DATE AS arrival_date, arrived_us // 1000 - ms AS lag_ms,
-        log_offset - lag(log_offset) OVER (PARTITION BY log_partition ORDER BY log_offset) - 1 AS gap
+        log_offset - 1 - lag(log_offset) OVER (PARTITION BY log_partition ORDER BY log_offset)
+            AS gap
     FROM ad_records
 )
 SELECT log_partition, arrival_date, count(*) AS record_count,

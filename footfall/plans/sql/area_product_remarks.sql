@@ -18,7 +18,8 @@ WITH named AS (
 )
 SELECT area, product_id, clickcount,
     string_agg(
-        printf('%s点击数：%d,占比：%.1f%%', city_name, n::BIGINT, floor(n * 1000 / clickcount + 0.5) / 10),
+        printf('%s点击数：%d,占比：%.1f%%',
+               city_name, n::BIGINT, floor(n * 1000 / clickcount + 0.5) / 10),
         ',' ORDER BY place
     ) AS city_remark
 FROM entries

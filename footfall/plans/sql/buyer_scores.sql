@@ -6,8 +6,8 @@ WITH buyers AS (
     WHERE regexp_matches(pay_product_ids, '[^,]')
     GROUP BY user_id
 )
-SELECT *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
-    (1 + 5 * (rank() OVER (ORDER BY payment_count) - 1) // count(*) OVER ())::INT AS frequency_score,
-    (1 + 5 * (rank() OVER (ORDER BY item_count) - 1) // count(*) OVER ())::INT AS volume_score
-FROM buyers
+SELECT * EXCLUDE (n),
+    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n)::INT AS recency_score,
+    (1 + 5 * (rank() OVER (ORDER BY payment_count) - 1) // n)::INT AS frequency_score,
+    (1 + 5 * (rank() OVER (ORDER BY item_count) - 1) // n)::INT AS volume_score
+FROM (SELECT *, count(*) OVER () AS n FROM buyers)

@@ -9,7 +9,8 @@ WITH RECURSIVE baskets AS (
     SELECT basket, []::VARCHAR[] AS members, count(*) OVER () AS n, count(*) OVER () AS total
     FROM baskets
     UNION ALL
-    SELECT basket, list_append(members, id), count(*) OVER (PARTITION BY members, id) AS grown, total
+    SELECT basket, list_append(members, id),
+        count(*) OVER (PARTITION BY members, id) AS grown, total
     FROM held JOIN items USING (basket)
     WHERE id > coalesce(members[-1], '')
     QUALIFY grown >= 5 AND grown * 500 >= total

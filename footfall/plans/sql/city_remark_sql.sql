@@ -18,7 +18,8 @@ WITH named AS (
 )
 SELECT category_id, click_count,
     string_agg(
-        printf('%s点击数：%d,占比：%.1f%%', city_name, n::BIGINT, floor(n * 1000 / click_count + 0.5) / 10),
+        printf('%s点击数：%d,占比：%.1f%%',
+               city_name, n::BIGINT, floor(n * 1000 / click_count + 0.5) / 10),
         ',' ORDER BY place
     ) AS city_remark
 FROM entries

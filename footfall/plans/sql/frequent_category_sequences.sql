@@ -1,5 +1,7 @@
 WITH RECURSIVE clicks AS (
-    SELECT DISTINCT session_id, sec, click_category_id AS id FROM session_actions WHERE kind = 'click'
+    SELECT DISTINCT session_id, sec, click_category_id AS id
+    FROM session_actions
+    WHERE kind = 'click'
 ), matched AS (
     SELECT session_id, []::BIGINT[] AS path, min(sec) - 1 AS sec, count(*) OVER () AS total
     FROM clicks

@@ -5,7 +5,8 @@ WITH mentions AS (
     UNION ALL SELECT 'pay', unnest(string_split(pay_product_ids, ',')) FROM user_visit_action
 )
 SELECT product,
-    (SELECT min(product_name) FROM product_info WHERE product_id::VARCHAR = product) AS product_name,
+    (SELECT min(product_name) FROM product_info WHERE product_id::VARCHAR = product)
+        AS product_name,
     count(*) FILTER (stage = 'click') AS click_count,
     count(*) FILTER (stage = 'order') AS order_count,
     count(*) FILTER (stage = 'pay') AS pay_count,

@@ -1,5 +1,6 @@
 WITH sessions AS (
-    SELECT max(sec) - min(sec) AS seconds, count(*) AS steps, count(order_category_ids) > 0 AS ordered
+    SELECT max(sec) - min(sec) AS seconds, count(*) AS steps,
+        count(order_category_ids) > 0 AS ordered
     FROM session_actions
     GROUP BY session_id
 )

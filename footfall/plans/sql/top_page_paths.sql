@@ -1,7 +1,8 @@
 WITH changes AS (
     SELECT session_id, sec, page_id
     FROM session_actions
-    QUALIFY page_id IS DISTINCT FROM lag(page_id) OVER (PARTITION BY session_id ORDER BY sec, page_id)
+    WINDOW visit AS (PARTITION BY session_id ORDER BY sec, page_id)
+    QUALIFY page_id IS DISTINCT FROM lag(page_id) OVER visit
 ), stretches AS (
     SELECT session_id, list(page_id) OVER (
         PARTITION BY session_id ORDER BY sec, page_id ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING

@@ -39,7 +39,7 @@ def page_steps(actions: DataFrame, **offsets: int) -> DataFrame:
 
 
 def jumps_of(steps: DataFrame) -> DataFrame:
-    """The ``jumps`` that end in each step: one from the ``previous`` step, the rest among copies."""
+    """The ``jumps`` that end in each step: one from the ``previous``, the rest among its copies."""
     arrival = F.struct(
         F.coalesce("previous.page_id", F.lit(START_PAGE)).alias("from_page"),
         F.lit(1).cast("long").alias("jumps"),

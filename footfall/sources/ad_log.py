@@ -97,4 +97,5 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = AD_LOG, **optio
     Needs Spark's Kafka connector on the class path. ``options`` go to that connector.
     """
     defaults = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    return from_kafka_messages(spark.readStream.format("kafka").options(**defaults | options).load())
+    reader = spark.readStream.format("kafka").options(**(defaults | options))
+    return from_kafka_messages(reader.load())

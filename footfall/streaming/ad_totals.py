@@ -126,7 +126,7 @@ def daily_ad_clicks_closed_days(
 class AudienceJob(StreamJob):
     """Keeps the clicks per ad, age band and gender.
 
-    A batch is counted per user and ad before it meets the profiles, so a robot doesn't skew the join.
+    A batch is counted per user and ad before it meets the profiles, so no robot skews the join.
     """
 
     def __init__(self, spark: SparkSession, users: DataFrame, folder: str | None = None):

@@ -110,8 +110,9 @@ class BusiestHourJob(StreamJob):
         fresh = self.panes.changes(batch_id).withColumn("fresh_clicks", F.col("click_count"))
         nearby_hours = F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour")
         stored = self.panes.matching(fresh.select("ads_id", nearby_hours), before=batch_id)
+        panes = union_all([fresh, stored])
         windows = with_trailing_sum(
-            union_all([fresh, stored]), ["ads_id"], "pane", "click_count", PANES_PER_WINDOW, "clicks"
+            panes, ["ads_id"], "pane", "click_count", PANES_PER_WINDOW, "clicks"
         )
         peaks = windows.groupBy("ads_id").agg(
             F.max(F.struct("clicks", (-F.col("pane")).alias("earliness"))).alias("best"),

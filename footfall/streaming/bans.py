@@ -94,13 +94,14 @@ class Blacklist:
 
     def gate(self, clicks: DataFrame) -> DataFrame:
         """Add ``passed``: whether the click's user was still free when the click's slot began."""
-        judged = lookup(clicks.withColumn("member", _member()), self.members.read(), "member", "left")
+        named = clicks.withColumn("member", _member())
+        judged = lookup(named, self.members.read(), "member", "left")
         is_free = F.coalesce(_slot() <= F.col("last_free_slot"), F.col("was_prior").isNull())
         return judged.select(*clicks.columns, is_free.alias("passed"))
 
     def _ban(self, batch_id: int, exceeded: DataFrame, clicks: DataFrame | None) -> None:
         with Scratch() as scratch:
-            # Counting tells the planner how few they are, so the clicks need not be shuffled to them.
+            # Once the planner knows how few they are, it need not shuffle the clicks to them.
             if clicks is not None and scratch.cached(exceeded).count():
                 banned = self._crossing_slots(exceeded, clicks)
             else:
@@ -112,7 +113,7 @@ class Blacklist:
         return members.withColumn("last_free_slot", F.lit(None).cast("long"))
 
     def _crossing_slots(self, exceeded: DataFrame, clicks: DataFrame) -> DataFrame:
-        """Count back from each total through the batch's slots, to the first above the threshold."""
+        """Count back from each total through the batch's slots to the first above the threshold."""
         latest_first = Window.partitionBy(*USER_AD_DAY).orderBy(F.desc("slot"))
         in_later_slots = F.sum("count").over(latest_first) - F.col("count")
         return (

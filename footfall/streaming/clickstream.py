@@ -126,7 +126,8 @@ class ConversionJob(StreamJob):
         return in_sessions(actions).select(*_STEP)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.steps.upsert(batch_id, collapse_steps(batch).withColumn("hour", floor_div("second", HOUR)))
+        steps = collapse_steps(batch).withColumn("hour", floor_div("second", HOUR))
+        self.steps.upsert(batch_id, steps)
         fresh = self.steps.changes(batch_id)
         position = F.struct("second", "page_id")
         borders = fresh.groupBy(*self.borders.keys).agg(
@@ -134,7 +135,8 @@ class ConversionJob(StreamJob):
         )
         before = self._surroundings(fresh, batch_id)
         after = union_all([before, fresh]).groupBy(*_STEP).agg(F.sum("copies").alias("copies"))
-        change = count_jumps(_dated_jumps(after, 1).union(_dated_jumps(before, -1)), ["action_date"])
+        signed = _dated_jumps(after, 1).union(_dated_jumps(before, -1))
+        change = count_jumps(signed, ["action_date"])
         side_by_side(
             self.spark,
             lambda: self.borders.upsert(batch_id, borders),
@@ -158,6 +160,8 @@ class ConversionJob(StreamJob):
         return steps.agg(F.max("copies").alias("copies"))
 
 
-def stream_page_conversion(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
+def stream_page_conversion(
+    spark: SparkSession, source: str, folder: str | None = None
+) -> DataFrame:
     """Each day's conversion between neighbouring pages of the main flow."""
     return ConversionJob(spark, folder).catch_up(stream_table(spark, source, ACTIONS))

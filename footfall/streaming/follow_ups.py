@@ -28,7 +28,9 @@ LANDING_MS = 5 * MINUTE * MS_PER_SECOND
 PAYMENT_SECONDS = 30 * MINUTE
 
 
-def _cover_table(spark: SparkSession, path: str, key: str, key_type: str, day: Column) -> KeyedTable:
+def _cover_table(
+    spark: SparkSession, path: str, key: str, key_type: str, day: Column
+) -> KeyedTable:
     columns = f"{key} {key_type}, slot long, until long, since long"
     return KeyedTable(spark, path, columns, [key, "slot"], day, {"until": F.max, "since": F.min})
 
@@ -71,7 +73,8 @@ class LandingsJob(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_ad = F.col("ads_id").isNotNull()
-        self.visits.upsert(batch_id, follow_up_cover(batch.where(~is_ad), ["uid"], "ms", LANDING_MS))
+        cover = follow_up_cover(batch.where(~is_ad), ["uid"], "ms", LANDING_MS)
+        self.visits.upsert(batch_id, cover)
         visited = self.visits.changes(batch_id).select(*self.visits.keys)
         fresh = batch.where(is_ad).withColumn("slot", floor_div("ms", LANDING_MS))
         clicks = (
@@ -141,7 +144,8 @@ class AbandonedOrdersJob(StreamJob):
         is_due = F.col("second") + PAYMENT_SECONDS < self.clock.read().first().second
         is_unpaid = ~F.col("followed")
         with Scratch() as scratch:
-            judged = scratch.table(_judge(self._open_orders(batch, batch_id), self.payments, "second"))
+            orders = self._open_orders(batch, batch_id)
+            judged = scratch.table(_judge(orders, self.payments, "second"))
             alerts = judged.where((is_due & is_unpaid) | F.col("alerted")).withColumn(
                 "order_count", F.when(is_unpaid, F.col("order_count")).otherwise(0)
             )

@@ -33,7 +33,9 @@ def click_table(spark: SparkSession, path: str) -> AppendTable:
 
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     """A job's table of unreadable records, with their raw value and what is wrong with it."""
-    columns = "log_partition long, log_offset long, arrived_at timestamp, value string, status string"
+    columns = (
+        "log_partition long, log_offset long, arrived_at timestamp, value string, status string"
+    )
     return AppendTable(spark, f"{folder}/quarantine", columns)
 
 

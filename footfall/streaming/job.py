@@ -58,6 +58,6 @@ class StreamJob(ABC):
         # A stateful query's own session has adaptive execution, and so skew handling, turned off.
         batch = in_session(self.spark, batch)
         with Scratch() as scratch:
-            # Counting runs every partition. Spark's state needs that even when the batch is a repeat.
+            # Counting runs every partition, which Spark's state needs even for a repeated batch.
             if scratch.cached(batch).count():
                 self.store_batch(batch, batch_id)

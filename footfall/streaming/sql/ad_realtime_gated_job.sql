@@ -10,7 +10,7 @@ FROM passed
 GROUP BY 2
 UNION ALL
 SELECT 'top3_ads_per_day:' || click_date, area,
-    '{' || array_to_string(list('"' || ads_id || '":' || n ORDER BY n DESC, ads_id)[1:3], ',') || '}'
+    '{' || array_to_string(list('"' || ads_id || '":' || n ORDER BY n DESC, ads_id)[:3], ',') || '}'
 FROM (SELECT click_date, area, ads_id, count(*) AS n FROM passed GROUP BY ALL)
 GROUP BY click_date, area
 UNION ALL

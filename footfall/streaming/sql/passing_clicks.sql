@@ -1,7 +1,7 @@
 -- The clicks whose user was not banned before their five-second slot of arrival began.
 WITH counted AS (
     SELECT *, arrived_us // 5000000 AS slot,
-        count(*) OVER (PARTITION BY uid, click_date, ads_id ORDER BY arrived_us // 5000000) AS so_far
+        count(*) OVER (PARTITION BY uid, click_date, ads_id ORDER BY slot) AS so_far
     FROM ad_clicks
     WHERE uid::VARCHAR NOT IN (SELECT uid FROM prior_bans)
 )

@@ -15,11 +15,11 @@ from tests.rows import write_source
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     # The many short queries end before the optimising compiler could pay off.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Results are in UTC whatever the session's zone, which this odd one puts to the test.

@@ -1,4 +1,4 @@
-"""A small shop that is dense in edge cases. All of it, the corrupted text too, is made up for the tests.
+"""A small shop, dense in edge cases. All of it, the corrupted text too, is made up for the tests.
 
 Times cluster around full hours, midnights and the exact limits of the jobs, ids collide often, one
 session and one ad clicker are hot, and every kind of flaw occurs.
@@ -67,7 +67,8 @@ ODD_LINES = [
 CONDITIONS = [
     '{startDate:"2018-12-01", endDate:"2018-12-24", startAge:"20", targetPageFlow:"1,2,3"}',
     '{"endAge":"030", "endDate":null, "targetPageFlow":"0,1,2,1,2,2"}',
-    '{startAge:"", gender:"f,F", professionals:"nurse", city:"1,02,3", targetPageFlow:"01,2, 3,4,5"}',
+    '{startAge:"", gender:"f,F", professionals:"nurse", city:"1,02,3",'
+    ' targetPageFlow:"01,2, 3,4,5"}',
     '{keywords:"tea, Tea ,", endAge:"99999999999999999999", note:"no flow"}',
     '{categoryIds:"1,-1", startAge:25, targetPageFlow:"4"}',
     '{startDate:"2019-01-01", endDate:"2018-01-01", targetPageFlow:"1,2"}',

@@ -31,8 +31,9 @@ def test_realtime_catches_up_once(spark, messy_shop, tmp_path):
 
 
 def test_any_query_runs_by_name(spark, messy_shop, tmp_path):
-    main(["query", messy_shop, "plans.conversion.ordered_page_funnel", "--output", f"{tmp_path}/out"])
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 7
+    output = f"{tmp_path}/funnel"
+    main(["query", messy_shop, "plans.conversion.ordered_page_funnel", "--output", output])
+    assert spark.read.parquet(output).count() == 7
 
 
 def test_an_unknown_query_is_a_usage_error(capsys):

@@ -43,7 +43,8 @@ class TestSketches:
                      count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
                  FROM timed_actions WHERE kind = 'click' GROUP BY ALL"""
         keys = ["action_date", "category_id", "click_count"]
-        both = beside(sketches.approx_category_visitors(spark, source), sql_frame(source, sql), keys)
+        exact = sql_frame(source, sql)
+        both = beside(sketches.approx_category_visitors(spark, source), exact, keys)
         assert_near(both.user_estimate, both.users)
         assert_near(both.session_estimate, both.sessions)
 
@@ -60,8 +61,9 @@ class TestSketches:
             assert_near(both[f"{span}_reach"], both[span])
 
     def test_audience_overlap(self, spark, source):
-        sql = """WITH ads AS (SELECT ads_id, list(DISTINCT uid) AS users FROM ad_clicks GROUP BY ALL)
-                 SELECT a.ads_id AS ads_a, b.ads_id AS ads_b, list_unique(a.users || b.users) AS either,
+        sql = """WITH ads AS (SELECT ads_id, list(DISTINCT uid) AS users FROM ad_clicks GROUP BY 1)
+                 SELECT a.ads_id AS ads_a, b.ads_id AS ads_b,
+                     list_unique(a.users || b.users) AS either,
                      len(a.users) + len(b.users) - either::BIGINT AS shared
                  FROM ads a JOIN ads b ON a.ads_id < b.ads_id"""
         exact = sql_frame(source, sql).astype("int64")
@@ -106,7 +108,8 @@ def moves_in(source: str) -> pd.DataFrame:
 def test_importance_is_the_stationary_distribution(spark, large_shop):
     sql = "SELECT DISTINCT click_product_id AS id FROM session_actions WHERE id > 0"
     products, moves = pd.Index(sql_frame(large_shop, sql).id), moves_in(large_shop)
-    sources, targets, size = products.get_indexer(moves.source), products.get_indexer(moves.target), len(products)
+    sources, targets = products.get_indexer(moves.source), products.get_indexer(moves.target)
+    size = len(products)
     outgoing, scores = np.bincount(sources, minlength=size), np.full(size, 1 / size)
     for _ in range(200):
         inflow = np.bincount(targets, scores[sources] / outgoing[sources], size)
@@ -118,8 +121,10 @@ def test_importance_is_the_stationary_distribution(spark, large_shop):
 @pytest.mark.parametrize("max_direct", [graphs.MAX_DIRECT_PAGES, 0])
 def test_order_probability_is_the_limit_of_the_chain(spark, messy_shop, max_direct):
     sql = """SELECT page_id, order_category_ids IS NOT NULL AS is_order,
-                 lead(is_order, 1, false) OVER visit AS succeeds, lead(page_id) OVER visit AS next_page
-             FROM session_actions WINDOW visit AS (PARTITION BY session_id ORDER BY sec, page_id, is_order)
+                 lead(is_order, 1, false) OVER visit AS succeeds,
+                 lead(page_id) OVER visit AS next_page
+             FROM session_actions
+             WINDOW visit AS (PARTITION BY session_id ORDER BY sec, page_id, is_order)
              QUALIFY NOT is_order"""
     steps, chances = sql_frame(messy_shop, sql), pd.Series(dtype=float)
     for _ in range(500):
@@ -138,8 +143,9 @@ def test_communities_have_high_modularity_and_ignore_partitioning(spark, small_s
         lambda: rows_of(graphs.group_products(actions.repartition(5))),
     )
     assert found == again
-    products = pd.DataFrame(found, columns=["id", "strength", "community"]).set_index("id", drop=False)
-    assert products.strength.to_dict() == pd.concat([moves.source, moves.target]).value_counts().to_dict()
+    products = pd.DataFrame(found, [row[0] for row in found], ["id", "strength", "community"])
+    ends = pd.concat([moves.source, moves.target])
+    assert products.strength.to_dict() == ends.value_counts().to_dict()
     communities = products.groupby("community")
     assert (communities.id.transform("min") == products.community).all()
     inside = (moves.source.map(products.community) == moves.target.map(products.community)).mean()

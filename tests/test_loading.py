@@ -50,9 +50,9 @@ def test_quarantine_names_every_broken_rule(spark, tmp_path):
 
 def test_a_rerun_replaces_only_the_days_it_writes(spark, tmp_path):
     untimed = action(0, action_time="soon")
-    store_typed_actions(table_frame(spark, ACTIONS, [action(-1), action(0), untimed]), str(tmp_path))
-    rerun = table_frame(spark, ACTIONS, [action(5), action(5), untimed, untimed])
-    assert_rows(store_typed_actions(rerun, str(tmp_path)).select("action_time"), [(at(-1),), (at(5),)])
+    for rows in ([action(-1), action(0), untimed], [action(5), action(5), untimed, untimed]):
+        stored = store_typed_actions(table_frame(spark, ACTIONS, rows), str(tmp_path))
+    assert_rows(stored.select("action_time"), [(at(-1),), (at(5),)])
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("action_time"), [("soon",)])
 
 

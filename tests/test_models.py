@@ -37,8 +37,13 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
 
+def assert_same_facts(scored: pd.DataFrame, source: str, sql: str) -> None:
+    """The first two columns are facts, which ``sql`` states."""
+    assert sorted(scored.values[:, :2].tolist()) == sorted(sql_frame(source, sql).values.tolist())
+
+
 def assert_same_scores(first, second) -> None:
-    scores = [dict(rows_of(result.select(result.columns[0], "score"))) for result in (first, second)]
+    scores = [dict(rows_of(rows.select(rows.columns[0], "score"))) for rows in (first, second)]
     assert len(set(scores[0].values())) > 1
     assert scores[0] == pytest.approx(scores[1], abs=1e-8)
 
@@ -47,7 +52,7 @@ def test_session_model_tells_ordering_sessions_apart(spark, large_shop):
     sql = f"""SELECT session_id, count(order_category_ids) > 0 FROM session_actions
               GROUP BY session_id HAVING min(sec) >= {DEFAULT_CUT}"""
     scored = to_pandas(session_order_model(spark, large_shop))
-    assert sorted(scored.values[:, :2].tolist()) == sorted(sql_frame(large_shop, sql).values.tolist())
+    assert_same_facts(scored, large_shop, sql)
     assert area_under_curve(scored.ordered, scored.score) >= 0.66
 
 
@@ -63,13 +68,14 @@ def test_churn_model_tells_leavers_apart(spark, large_shop):
               WHERE action_date BETWEEN '2018-11-26' AND '2019-01-06'
               GROUP BY user_id HAVING min(sec) < {DEFAULT_CUT}"""
     scored = to_pandas(user_churn_model(spark, large_shop))
-    assert sorted(scored.values[:, :2].tolist()) == sorted(sql_frame(large_shop, sql).values.tolist())
+    assert_same_facts(scored, large_shop, sql)
     assert area_under_curve(scored.churned, scored.score) >= 0.7
 
 
 def test_churn_scores_ignore_actions_from_the_cut_on(spark, small_shop):
     actions = read_table(spark, small_shop, ACTIONS)
-    assert_same_scores(score_churn(actions), score_churn(actions.where(F.col("action_time") < CUT_TEXT)))
+    past = actions.where(F.col("action_time") < CUT_TEXT)
+    assert_same_scores(score_churn(actions), score_churn(past))
 
 
 def test_scoring_works_in_a_session_that_has_observed_metrics(spark, messy_shop):
@@ -80,8 +86,7 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(spark, messy_shop)
 
 def test_fraud_model_tells_held_out_fraudsters_apart(spark, large_shop):
     scored = to_pandas(click_fraud_model(spark, large_shop))
-    clicks = sql_frame(large_shop, "SELECT uid, count(*) FROM ad_clicks GROUP BY uid")
-    assert sorted(scored.values[:, :2].tolist()) == sorted(clicks.values.tolist())
+    assert_same_facts(scored, large_shop, "SELECT uid, count(*) FROM ad_clicks GROUP BY uid")
     tested = scored[scored.held_out & scored.is_fraud.notna()]
     assert area_under_curve(tested.is_fraud, tested.score) >= 0.9
 
@@ -131,7 +136,8 @@ def test_recommendations_beat_popularity(spark, large_shop):
 @pytest.mark.parametrize("shop", ["small_shop", "large_shop"])
 def test_segments_are_tight_and_distances_exact(spark, request, shop):
     source = request.getfixturevalue(shop)
-    clicks = sql_frame(source, "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'")
+    sql = "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"
+    clicks = sql_frame(source, sql)
     shares = pd.crosstab(clicks.user_id, clicks.click_category_id, normalize="index")
     users = to_pandas(user_segments(spark, source)).set_index("user_id").sort_index()
     means = shares.groupby(users.segment).mean()
@@ -152,7 +158,8 @@ def test_fewer_users_than_segments(spark):
 def test_next_page_hits_are_counted_right_and_match_the_one_page_model(spark, request, shop):
     source, context = request.getfixturevalue(shop), ["previous_page", "page_id"]
     sql = f"""SELECT lag(page_id, 1, 0) OVER visit AS previous_page, page_id,
-                  lead(page_id) OVER visit AS outcome, lead(sec) OVER visit < {DEFAULT_CUT} AS trains
+                  lead(page_id) OVER visit AS outcome,
+                  lead(sec) OVER visit < {DEFAULT_CUT} AS trains
               FROM session_actions WINDOW visit AS (PARTITION BY session_id ORDER BY sec, page_id)
               QUALIFY outcome IS NOT NULL"""
     cases = sql_frame(source, sql)
@@ -185,15 +192,17 @@ def test_forecast_beats_repeating_the_day_before(spark, large_shop):
                  ) AS day_before
              FROM ad_clicks GROUP BY ALL"""
     hours = to_pandas(ad_click_forecast(spark, large_shop))
-    hours = hours.assign(hour=hours.hour_start.dt.hour).merge(sql_frame(large_shop, sql), how="left")
+    hours["hour"] = hours.hour_start.dt.hour
+    hours = hours.merge(sql_frame(large_shop, sql), how="left")
     assert (hours.groupby("ads_id").hour.nunique() == 24).all()
     assert (hours.actual == hours.clicks.fillna(0)).all()
-    errors = [(guess - hours.actual).abs().sum() for guess in (hours.forecast, hours.day_before.fillna(0))]
-    assert errors[0] <= 0.8 * errors[1]
+    naive_error = (hours.day_before.fillna(0) - hours.actual).abs().sum()
+    assert (hours.forecast - hours.actual).abs().sum() <= 0.8 * naive_error
 
 
 def test_forecast_ignores_clicks_that_arrive_on_the_day(spark):
-    records = log((-10, line(-10_000)), *[(0, line(-10_000))] * 9, (0, line(-1, ad=2)), (-5, line(0)))
+    too_late = [*[(0, line(-10_000))] * 9, (0, line(-1, ad=2))]
+    records = log((-10, line(-10_000)), (-5, line(0)), *too_late)
     forecast = forecast_clicks(parse_clicks(table_frame(spark, AD_LOG, records)), CUT_TEXT)
     busy_hours = forecast.where(F.col("actual") + F.col("forecast") > 0).drop("hour_start")
     assert_rows(busy_hours, [(1, 1, 0.0), (1, 0, 1.0)])

@@ -39,9 +39,10 @@ def test_neighbours_reach_across_blocks(spark, block_width):
     expected = []
     for key in ("a", "b", "c", None):
         times = dict(enumerate(times_of(rows, key)))
-        expected += [(key, t, *(times.get(i + n) for n in offsets.values())) for i, t in times.items()]
-    block = floor_div("time", block_width)
-    found = with_neighbours(frame(spark, "key string, time long", rows), ["key"], ["time"], block, offsets)
+        for index, time in times.items():
+            expected.append((key, time, *(times.get(index + n) for n in offsets.values())))
+    given, block = frame(spark, "key string, time long", rows), floor_div("time", block_width)
+    found = with_neighbours(given, ["key"], ["time"], block, offsets)
     assert_rows(found.select("key", "time", *(f"{name}.time" for name in offsets)), expected)
 
 
@@ -113,23 +114,33 @@ def test_tiles_give_each_pair_once(spark):
 
 
 @pytest.mark.parametrize("min_shared", [1, 3, 5])
-def test_shared_weight_is_exact_although_large_groups_are_skipped(spark, min_shared):
+def test_shared_weight_is_exact_in_small_groups_and_crowds(spark, monkeypatch, min_shared):
+    monkeypatch.setattr(pairs, "SMALL_GROUP", 2)
     random, rows, shared = Random(min_shared), [], Counter()
     for group, size in enumerate([70, 60, 50, 50, 40, 35, *[1, 2, 5, 9] * 25]):
         members, weight = sorted(random.sample(range(80), size)), random.choice([1, 1, 1, 2])
         rows += [(group, member, weight) for member in members]
         shared.update(dict.fromkeys(combinations(members, 2), weight))
-    found = pairs.pairs_sharing(frame(spark, "group long, member long, weight long", rows), min_shared)
+    memberships = frame(spark, "group long, member long, weight long", rows)
+    found = pairs.pairs_sharing(memberships, min_shared)
     assert_rows(found, [(*pair, n) for pair, n in shared.items() if n >= min_shared])
 
 
 def test_giant_groups_are_not_paired(spark):
     size = 200_000
     groups = F.explode(F.array(F.lit(-1), F.lit(-2), floor_div("id", 2))).alias("group")
-    memberships = spark.range(size).select(groups, F.col("id").alias("member"), F.lit(1).alias("weight"))
+    memberships = spark.range(size).toDF("member").select("*", groups, F.lit(1).alias("weight"))
     assert_rows(pairs.pairs_sharing(memberships, 3).groupBy("shared").count(), [(3, size // 2)])
 
 
+def test_many_crowds_with_different_members_are_not_paired(spark):
+    twin = F.when(F.col("id") == 1, 0).otherwise(F.col("id"))
+    crowds = (F.pmod(F.xxhash64(twin, F.lit(n)), 40) + 40 * n for n in range(8))
+    members = spark.range(25_000).withColumn("group", F.explode(F.array(*crowds)))
+    memberships = members.select("group", F.col("id").alias("member"), F.lit(1).alias("weight"))
+    assert_rows(pairs.pairs_sharing(memberships, 8), [(0, 1, 8)])
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10), Fraction(1)])
 def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold):
     monkeypatch.setattr(pairs, "LARGE_SET", 8)

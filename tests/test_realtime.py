@@ -136,4 +136,5 @@ def test_kafka_messages_become_log_records(spark):
     columns = "value binary, partition int, offset long, timestamp timestamp"
     messages = frame(spark, columns, [(line(area="南").encode(), 2, 7, at(1))])
     clicks = parse_clicks(conform(from_kafka_messages(messages), AD_LOG))
-    assert_rows(clicks.select("log_partition", "log_offset", "arrived_at", "area"), [(2, 7, at(1), "南")])
+    parsed = clicks.select("log_partition", "log_offset", "arrived_at", "area")
+    assert_rows(parsed, [(2, 7, at(1), "南")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,8 +59,8 @@ def test_categories_rank_by_clicks_then_orders_then_payments(spark):
 
 
 def test_busiest_sessions_of_the_listed_categories(spark):
-    clicks = {(1, "s1"): 3, (1, "s2"): 2, (1, "s3"): 2, (2, "s1"): 1, (9, "s1"): 5}
-    rows = [action(click_category_id=c, session_id=s) for (c, s), n in clicks.items() for _ in range(n)]
+    clicks = Counter({(1, "s1"): 3, (1, "s2"): 2, (1, "s3"): 2, (2, "s1"): 1, (9, "s1"): 5})
+    rows = [action(click_category_id=cid, session_id=name) for cid, name in clicks.elements()]
     listed = frame(spark, "cid string", [("1",), ("2",), ("4",), ("09",)])
     expected = [(1, "s1", 3), (1, "s2", 2), (2, "s1", 1)]
     assert_rows(busiest_sessions(weighted(spark, rows), listed, k=2), expected)
@@ -73,8 +75,13 @@ def test_leading_products_keep_ties_and_promote_nobody(spark, known):
         3: "a点击数：2,占比：66.7%,c点击数：1,占比：33.3%,其他点击数：0,占比：0.0%",
         4: "b点击数：3,占比：100.0%,其他点击数：0,占比：0.0%",
     }
-    rows = [action(click_product_id=p, city_id=ord(c)) for p, cs in enumerate(clicked_from) for c in cs]
-    cities = frame(spark, "city_id long, city_name string, area string", [(ord(c), c, "N") for c in "abc"])
+    rows = [
+        action(click_product_id=product, city_id=ord(city))
+        for product, names in enumerate(clicked_from)
+        for city in names
+    ]
+    city_rows = [(ord(name), name, "N") for name in "abc"]
+    cities = frame(spark, "city_id long, city_name string, area string", city_rows)
     products = frame(spark, "product_id long, product_name string", [(p, "p") for p in known])
     report = describe_leading_products(table_frame(spark, ACTIONS, rows), cities, products)
     expected = [(product, remark) for product, remark in remarks.items() if product in known]
@@ -124,7 +131,8 @@ def test_funnel_takes_a_repeated_page_but_not_two_steps_in_one_second(spark):
 
 def test_conditions_are_read_from_lenient_json(spark):
     text = '{startDate:"2018-11-01", "endDate":null, endAge:"", startAge:20, targetPageFlow:"1,2"}'
-    assert Conditions.from_json(spark, text) == Conditions("2018-11-01", None, "20", None, ("1", "2"))
+    expected = Conditions(start_date="2018-11-01", start_age="20", page_flow=("1", "2"))
+    assert Conditions.from_json(spark, text) == expected
 
 
 @pytest.mark.parametrize("text", ['{startAge:"adult"}', '{startDate:"2018', "[]", "{} and more"])

@@ -15,7 +15,7 @@ from tests.comparing import plan_of
 
 @pytest.fixture
 def as_if_large(spark):
-    """A session that broadcasts and coalesces nothing, and takes a few kilobytes for a skewed task."""
+    """A session that broadcasts and coalesces nothing, and to which a few kilobytes are skew."""
     session = spark.newSession()
     settings = {
         "shuffle.partitions": "16",
@@ -59,7 +59,8 @@ def test_a_lookup_lets_spark_split_a_hot_key(as_if_large):
 
 def test_one_endless_session_spreads_over_all_tasks(as_if_large):
     size = 400_000
-    steps = as_if_large.range(size).selectExpr("'hot' AS session_id", "id * 9 AS second", "id % 7 AS page_id")
+    columns = ("'hot' AS session_id", "id * 9 AS second", "id % 7 AS page_id")
+    steps = as_if_large.range(size).selectExpr(*columns)
     linked = link_steps(steps, previous=-1).where(F.col("second") - F.col("previous.second") == 9)
     per_task = [row["count"] for row in linked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == size - 1

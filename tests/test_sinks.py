@@ -47,18 +47,20 @@ def test_upsert_replaces_adds_and_ignores_repeats(spark, tmp_path):
     second = [(MONDAY, "a", "new", 2), (MONDAY, None, None, 2), (MONDAY, "b", "new", 2)]
     for batch_id, rows in [(0, first), (1, second), (1, second), (0, first)]:
         table.upsert(batch_id, frame(spark, KEYED_COLUMNS, rows))
-    assert_rows(table.read(), [(MONDAY, "a", "new", 3), (MONDAY, None, None, 3), second[2], first[2]])
+    merged = [(MONDAY, "a", "new", 3), (MONDAY, None, None, 3)]
+    assert_rows(table.read(), [*merged, second[2], first[2]])
     assert_rows(table.read(before=1), first)
 
 
-def test_settling_rewrites_touched_days_and_removes_only_this_runs_folders(spark, tmp_path, monkeypatch):
+def test_settling_rewrites_touched_days_and_spares_earlier_runs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "SETTLE_AFTER", 2)
     earlier_run, table = keyed_table(spark, tmp_path), keyed_table(spark, tmp_path)
     earlier_run.upsert(0, frame(spark, KEYED_COLUMNS, [(MONDAY, "a", "0", 1)]))
     for batch_id in range(1, 9):
         table.upsert(batch_id, frame(spark, KEYED_COLUMNS, [(TUESDAY, "a", str(batch_id), 1)]))
 
-    assert_rows(keyed_table(spark, tmp_path).read(), [(MONDAY, "a", "0", 1), (TUESDAY, "a", "8", 8)])
+    reader = keyed_table(spark, tmp_path)
+    assert_rows(reader.read(), [(MONDAY, "a", "0", 1), (TUESDAY, "a", "8", 8)])
     assert batches_in(tmp_path / "changes") == [0, 6, 7, 8]
     assert batches_in(tmp_path / "settled") == [1, 5, 7]
     tuesday = table.matching(frame(spark, "day date", [(TUESDAY,)]), before=8)

@@ -1,4 +1,4 @@
-"""Batch sizes, stops, crashes and the settling of tables don't change what a streaming job stores."""
+"""Batch sizes, stops, crashes and the settling of tables don't change what a job stores."""
 
 from __future__ import annotations
 
@@ -62,7 +62,12 @@ JOB_GROUPS = {
         "ad_realtime_gated_job": partial(RealtimeJob, gate=True),
     },
 }
-TABLE_OF_PARAMETER = {"records": AD_LOG, "actions": ACTIONS, "prior_bans": PRIOR_BANS, "users": USERS}
+TABLE_OF_PARAMETER = {
+    "records": AD_LOG,
+    "actions": ACTIONS,
+    "prior_bans": PRIOR_BANS,
+    "users": USERS,
+}
 
 
 def tables_taken_by(function) -> dict[str, str]:
@@ -88,7 +93,10 @@ def rough_run(spark, messy_shop, tmp_path, monkeypatch):
 
     def run(make_job):
         inbox = mkdtemp(dir=tmp_path)
-        static = {name: read_table(spark, messy_shop, t) for name, t in tables_taken_by(make_job).items()}
+        static = {
+            name: read_table(spark, messy_shop, table)
+            for name, table in tables_taken_by(make_job).items()
+        }
         for batch, (start, end) in enumerate(pairwise(CUTS)):
             job, streams = make_job(spark, folder=f"{inbox}/job", **static), []
             for table in tables_taken_by(job.transform).values():
