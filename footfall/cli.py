@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.functions.times import UTC
 from footfall.jobs.reports import offline_reports_job, top_products_per_area
 from footfall.jobs.warehouse import load_tables
 from footfall.plans.fraud import BAN_THRESHOLD
@@ -51,7 +52,7 @@ def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
     try:
         return getattr(importlib.import_module(f"footfall.{module}"), function)
     except (ImportError, AttributeError) as error:
-        raise ArgumentTypeError(f"no query {name!r}; the README lists them") from error
+        raise ArgumentTypeError(f"no query {name!r}; QUERIES.md lists them") from error
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -72,11 +73,13 @@ def top_products(spark: SparkSession, args: Namespace) -> None:
 def realtime(spark: SparkSession, args: Namespace) -> None:
     """Keep the five ad views current."""
     prior_bans = read_table(spark, args.source, PRIOR_BANS)
-    job = RealtimeJob(spark, args.folder, prior_bans, args.gate, args.threshold, args.redis)
+    job = RealtimeJob(
+        spark, args.folder, prior_bans, args.gate, args.threshold, args.redis, args.time_zone
+    )
     if args.kafka:
         records = stream_kafka(spark, args.kafka, args.topic)
     else:
-        records = stream_table(spark, args.source, AD_LOG)
+        records = stream_table(spark, args.source, AD_LOG, args.files_per_batch)
     if args.once:
         _show(job.catch_up(records).groupBy("store_key").count().orderBy("store_key"))
     else:
@@ -121,6 +124,8 @@ def build_parser() -> ArgumentParser:
     arguments.add_argument("--gate", action="store_true", help="leave out banned users' clicks")
     arguments.add_argument("--threshold", type=int, default=BAN_THRESHOLD)
     arguments.add_argument("--interval", default=DEFAULT_INTERVAL)
+    arguments.add_argument("--time-zone", default=UTC, help="zone of the days and minutes")
+    arguments.add_argument("--files-per-batch", type=int, help="for files in arrival order")
     arguments.add_argument("--once", action="store_true", help="catch up, then stop")
     arguments.add_argument("--kafka", metavar="SERVERS", help="read the log from Kafka")
     arguments.add_argument("--topic", default=AD_LOG)

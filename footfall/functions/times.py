@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import as_column, floor_div
 
+UTC = "UTC"
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -41,6 +43,13 @@ def second_of(ms: Column | str) -> Column:
     return floor_div(ms, MS_PER_SECOND)
 
 
+def on_clock_of(zone: str, second: Column) -> Column:
+    """Shift an epoch second so that the functions below give its day and time in ``zone``."""
+    if zone == UTC:
+        return second
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(second), zone))
+
+
 def date_of(second: Column | str) -> Column:
     """The date that holds an epoch second."""
     return F.date_from_unix_date(floor_div(second, DAY).cast("int"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actions import clicks_category, clicks_product, kind
 from footfall.functions.city_split import city_split
-from footfall.functions.times import minute_label, second_of
+from footfall.functions.times import minute_label
 from footfall.plans import ads, categories, conversion, regions
 from footfall.plans.fraud import BAN_THRESHOLD
 from footfall.plans.selection import filtered_actions, read_weighted_actions
@@ -198,7 +198,7 @@ def area_leading_ads(spark: SparkSession, source: str) -> DataFrame:
 
 def ad_minute_clicks(spark: SparkSession, source: str) -> DataFrame:
     """Each ad's clicks per minute of the day, over the whole log."""
-    labelled = read_clicks(spark, source).withColumn("minute", minute_label(second_of("ms")))
+    labelled = read_clicks(spark, source).withColumn("minute", minute_label("local_second"))
     return ads.count_clicks(labelled, "ads_id", "minute")
 
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from footfall.workspace import is_local
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # No result depends on these, and a value given to spark-submit wins over them.
@@ -32,7 +34,11 @@ def build_session(
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        # Streaming state is never coalesced, and each of its partitions costs a commit per batch.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

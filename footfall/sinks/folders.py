@@ -64,7 +64,9 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches stored so far."""
-        return self.read_batches(self.batch_ids()).drop("batch")
+        if not files.exists(self.spark, self.path):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).drop("batch")
 
     def discard(self, batch_ids: Sequence[int]) -> None:
         """Remove those of the batches that this object wrote. Earlier runs' folders stay."""

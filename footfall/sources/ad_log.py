@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import parse_long
-from footfall.functions.times import MS_PER_SECOND, date_of, epoch_second, second_of
+from footfall.functions.times import (
+    MS_PER_SECOND,
+    UTC,
+    date_of,
+    epoch_second,
+    on_clock_of,
+    second_of,
+)
 from footfall.operators.frames import with_computed_once
 from footfall.sources.schemas import AD_LOG
 from footfall.sources.tables import read_table
@@ -21,12 +28,13 @@ ARRIVAL_ORDER = ("arrived_at", "log_partition", "log_offset")
 CLICK_FIELDS = ("event_time", "area", "city", "uid", "ads_id")
 
 
-def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
+def parse_records(records: DataFrame, strict: bool = False, zone: str = UTC) -> DataFrame:
     """Add a ``status`` to each record and, where it is ``ok``, the fields of its click.
 
     Other statuses are ``short`` (fewer than five fields), ``number`` (an id or the time is no
     64-bit number) and ``time`` (outside 1970 to 2099). Extra fields are ignored. The click's time
-    comes as ``ms``, ``event_time`` and ``click_date``. With ``strict``, a bad line fails the job.
+    comes as ``ms`` and ``event_time`` and, on the clock of ``zone``, as ``local_second`` and
+    ``click_date``. With ``strict``, a bad line fails the job.
     """
     fields, line = F.col("_fields"), F.col("_line")
     typed = F.struct(
@@ -47,7 +55,8 @@ def parse_records(records: DataFrame, strict: bool = False) -> DataFrame:
     parsed = parsed.withColumn("status", _ok_or_failure(status) if strict else status)
     click = {name: line[name] for name in ("ms", "area", "city", "uid", "ads_id")}
     click["event_time"] = F.timestamp_millis(line["ms"])
-    click["click_date"] = date_of(second_of(line["ms"]))
+    click["local_second"] = on_clock_of(zone, second_of(line["ms"]))
+    click["click_date"] = date_of(click["local_second"])
     readable = is_click()
     return parsed.select(
         *records.columns,
@@ -71,9 +80,9 @@ def is_click() -> Column:
     return F.col("status") == OK
 
 
-def parse_clicks(records: DataFrame) -> DataFrame:
+def parse_clicks(records: DataFrame, zone: str = UTC) -> DataFrame:
     """The clicks among the records."""
-    return parse_records(records).where(is_click()).drop("value", "status")
+    return parse_records(records, zone=zone).where(is_click()).drop("value", "status")
 
 
 def read_clicks(spark: SparkSession, source: str) -> DataFrame:

@@ -39,7 +39,7 @@ class LastHour:
         arrivals = clicks.select(
             floor_div(F.unix_seconds("arrived_at"), PANE_SECONDS).alias("pane"),
             "ads_id",
-            minute_label(second_of("ms")).alias("minute"),
+            minute_label("local_second").alias("minute"),
             F.col("passed").cast("long").alias("click_count"),
         )
         panes = arrivals.unionByName(self.panes.read(before=batch_id))
@@ -58,7 +58,7 @@ class LastHourJob(StreamJob):
         self.last_hour = LastHour(spark, self.folder)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return parse_clicks(records).select("arrived_at", "ms", "ads_id")
+        return parse_clicks(records).select("arrived_at", "local_second", "ads_id")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.last_hour.slide(batch_id, batch.withColumn("passed", F.lit(True)))

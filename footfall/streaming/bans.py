@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
+from footfall.functions.times import UTC
 from footfall.operators.frames import union_all
 from footfall.operators.joins import lookup
 from footfall.plans.ads import USER_AD_DAY, count_clicks
@@ -38,18 +39,19 @@ def _user_ad_count_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/user_ad_counts", columns, USER_AD_DAY, F.col("click_date"))
 
 
-def running_user_ad_counts(records: DataFrame) -> DataFrame:
+def running_user_ad_counts(records: DataFrame, zone: str = UTC) -> DataFrame:
     """The stream of changed totals per user, day and ad. No click is too late to count."""
-    return count_clicks(parse_clicks(records), *USER_AD_DAY)
+    return count_clicks(parse_clicks(records, zone), *USER_AD_DAY)
 
 
-def records_with_totals(records: DataFrame) -> DataFrame:
+def records_with_totals(records: DataFrame, zone: str = UTC) -> DataFrame:
     """One stream of the parsed records and of the user totals that they change.
 
     The gate needs both for the very same batch, and separate queries would not advance together.
     """
-    parsed = parse_records(records).withColumn("value", F.when(~is_click(), F.col("value")))
-    return union_all([parsed, running_user_ad_counts(records)])
+    parsed = parse_records(records, zone=zone).drop("ms")
+    parsed = parsed.withColumn("value", F.when(~is_click(), F.col("value")))
+    return union_all([parsed, running_user_ad_counts(records, zone)])
 
 
 def totals_in(batch: DataFrame) -> DataFrame:

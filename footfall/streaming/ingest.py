@@ -49,7 +49,7 @@ class IngestJob(StreamJob):
         self.quarantine = quarantine_table(spark, self.folder)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        parsed = parse_records(records, self.strict).drop("ms", "click_date")
+        parsed = parse_records(records, self.strict).drop("ms", "local_second", "click_date")
         return parsed.withColumn("value", F.when(~is_click(), F.col("value")))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.text import composite_key
+from footfall.functions.times import UTC
 from footfall.operators.frames import union_all
 from footfall.plans.ads import PLACE_AD_DAY, USER_AD_DAY, sum_clicks
 from footfall.plans.fraud import BAN_THRESHOLD
@@ -67,7 +68,8 @@ class RealtimeJob(StreamJob):
     """Keeps user counts, the blacklist, daily totals, top ads and last-hour counts.
 
     With ``gate``, the last three see only clicks of users who were not yet banned. With a
-    ``mirror``, each batch's changes are also sent to a key-value server.
+    ``mirror``, each batch's changes are also sent to a key-value server. Days and minutes follow
+    the time ``zone``, which must stay the same for the life of the folder.
     """
 
     def __init__(
@@ -78,17 +80,19 @@ class RealtimeJob(StreamJob):
         gate: bool = False,
         threshold: int = BAN_THRESHOLD,
         mirror: KeyValueMirror | None = None,
+        zone: str = UTC,
     ):
         super().__init__(spark, folder)
         self.gate = gate
         self.mirror = mirror
+        self.zone = zone
         self.quarantine = quarantine_table(spark, self.folder)
         self.blacklist = Blacklist(spark, self.folder, prior_bans, threshold)
         self.places = PlaceTotals(spark, self.folder)
         self.last_hour = LastHour(spark, self.folder)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return records_with_totals(records)
+        return records_with_totals(records, self.zone)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         clicks, totals = clicks_in(batch), totals_in(batch)

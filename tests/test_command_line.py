@@ -1,6 +1,8 @@
 """Each command runs its job and stores the result."""
 
+import re
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +10,7 @@ from footfall.cli import main
 from footfall.jobs.reports import AREA_TABLE
 from footfall.sinks.reports import ParquetReports
 from footfall.streaming.realtime import RealtimeJob
+from tests.queries import QUERIES
 
 
 def test_load_then_report_from_the_catalog(spark, messy_shop, tmp_path):
@@ -40,3 +43,9 @@ def test_an_unknown_query_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["query", "anywhere", "plans.users.nothing"])
     assert "no query 'plans.users.nothing'" in capsys.readouterr().err
+
+
+def test_the_list_of_queries_names_each_one():
+    text = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    listed = {f"footfall.{name}" for name in re.findall(r"^\| `(\S+)`", text, re.MULTILINE)}
+    assert listed == {f"{query.__module__}.{name}" for name, query in QUERIES.items()}

@@ -7,7 +7,7 @@ import pytest
 
 from footfall.definitions import sql_definition
 from footfall.workspace import side_by_side
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, run_sql
 from tests.queries import DEFINED_IN_SQL, QUERIES
 
 WITH_SQL = [name for name in QUERIES if name in DEFINED_IN_SQL]
@@ -31,6 +31,10 @@ def test_query_matches_its_definition(spark, shops, name):
     side_by_side(spark, *(partial(check, name, *shop) for shop in shops))
 
 
+def test_the_messy_shop_gives_every_definition_some_rows(messy_shop):
+    assert [name for name in WITH_SQL if not run_sql(messy_shop, sql_definition(name))] == []
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED_IN_SQL])
 def test_query_without_definition_accepts_empty_tables(spark, empty_shop, name):
     assert QUERIES[name](spark, empty_shop).collect() == []

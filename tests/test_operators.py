@@ -128,7 +128,7 @@ def test_shared_weight_is_exact_in_small_groups_and_crowds(spark, monkeypatch, m
 
 def test_giant_groups_are_not_paired(spark):
     size = 200_000
-    groups = F.explode(F.array(F.lit(-1), F.lit(-2), floor_div("id", 2))).alias("group")
+    groups = F.explode(F.array(F.lit(-1), F.lit(-2), floor_div("member", 2))).alias("group")
     memberships = spark.range(size).toDF("member").select("*", groups, F.lit(1).alias("weight"))
     assert_rows(pairs.pairs_sharing(memberships, 3).groupBy("shared").count(), [(3, size // 2)])
 

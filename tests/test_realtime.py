@@ -72,6 +72,16 @@ def test_running_job_bans_and_gates_as_records_come(spark, tmp_path):
     assert_rows(job.quarantine.read().select("value", "status"), [("oops", "short")])
 
 
+def test_days_and_minutes_follow_the_jobs_time_zone(spark, tmp_path):
+    deliver(tmp_path, AD_LOG, sum(BATCHES, []))
+    job = RealtimeJob(spark, str(tmp_path / "job"), threshold=2, zone="Asia/Shanghai")
+    job.catch_up(stream_table(spark, str(tmp_path), AD_LOG))
+    store = store_of(job)
+    assert store["blacklist"] == {"1": None, "2": None}
+    assert store["top3_ads_per_day:2018-12-24"] == {"N": '{"1":6,"2":2}'}
+    assert store["last_hour_ads_click"]["1"] == '{"07:59":5,"08:00":1}'
+
+
 def test_mirror_ends_up_equal_to_the_store(spark, tmp_path):
     journal = tmp_path / "commands.jsonl"
 
