@@ -31,12 +31,8 @@ CONVERSION_TABLE = "page_convert_ratio"
 AREA_TABLE = "area_count_info"
 
 
-def _append(store: ReportStore | None, table: str, report: DataFrame, *columns: str) -> DataFrame:
-    """Compute a report once, append it (or some of its columns) and return it."""
-    report = materialize(report)
-    store = store or ParquetReports(report.sparkSession)
-    store.append(table, report.select(*(columns or report.columns)))
-    return report
+def _append(store: ReportStore | None, table: str, report: DataFrame) -> DataFrame:
+    return (store or ParquetReports(report.sparkSession)).append(table, report)
 
 
 def _hottest(actions: DataFrame) -> DataFrame:
@@ -78,8 +74,9 @@ def page_conversion(
 ) -> DataFrame:
     """Store and return the single-step conversion between neighbouring pages of the target flow."""
     rates = flow_conversion(read_weighted_actions(spark, source, conditions), conditions)
-    report = with_task_id(rates.drop("source_ratio"), task_id)
-    return _append(store, CONVERSION_TABLE, report, "task_id", "page_jump", "ratio")
+    report = materialize(with_task_id(rates.drop("source_ratio"), task_id))
+    _append(store, CONVERSION_TABLE, report.select("task_id", "page_jump", "ratio"))
+    return report
 
 
 def top_products_per_area(

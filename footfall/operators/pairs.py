@@ -70,9 +70,11 @@ def pairs_sharing(memberships: DataFrame, min_shared: int) -> DataFrame:
     degrees = paired.groupBy("member").agg(
         F.count("*").alias("degree"), F.sum("weight").alias("total")
     )
+    # The member with more groups leads a pair. A crowd for it is also one for its partner.
+    busiest_first = F.struct((-F.col("degree")).alias("rank"), F.col("member").alias("id"))
     kept = materialize(
         lookup(paired, degrees.where(F.col("total") >= min_shared), "member").select(
-            F.struct((-F.col("degree")).alias("rank"), F.col("member").alias("id")).alias("member"),
+            busiest_first.alias("member"),
             "group",
             "group_size",
             "weight",

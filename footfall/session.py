@@ -30,6 +30,8 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One batch of the real-time job generates more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
-from footfall.functions.times import DAY, MICROS_PER_SECOND, MINUTE
+from footfall.functions.times import DAY, MICROS_PER_SECOND
 from footfall.operators.frames import union_all
 from footfall.operators.joins import lookup
 from footfall.operators.ranking import numbered
@@ -107,8 +107,8 @@ class ExpiringBansJob(StreamJob):
             .where(F.col("carried") + F.col("click_count") > self.threshold)
         )
         suspects = scratch.table(lookup(clicks, at_risk.drop("click_count"), keys))
-        minute = floor_div("arrived_at", MINUTE * MICROS_PER_SECOND)
-        ranked = scratch.table(numbered(suspects, USER_AD_DAY, minute, ARRIVAL_ORDER))
+        second = floor_div("arrived_at", MICROS_PER_SECOND)
+        ranked = scratch.table(numbered(suspects, USER_AD_DAY, second, ARRIVAL_ORDER))
         openers = ranked.select(
             *USER_AD_DAY,
             (F.col("number") + self.threshold).alias("number"),

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Results are in UTC whatever the session's zone, which this odd one puts to the test.
         "spark.sql.session.timeZone": "America/St_Johns",
