@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, MS_PER_SECOND
 from footfall.models.classifier import with_score
+from footfall.operators.joins import lookup
 from footfall.plans.ads import USER_AD_DAY, count_clicks
-from footfall.plans.fraud import click_moments
-from footfall.plans.graphs import count_links, users_in_step
+from footfall.plans.fraud import click_beats, click_moments
 from footfall.sources.ad_log import read_clicks
 from footfall.sources.schemas import FRAUD_REVIEWS
 from footfall.sources.tables import read_table
@@ -18,8 +18,26 @@ from footfall.workspace import materialize
 HELD_OUT_ONE_IN = 5
 
 
+def _times_in_step(clicks: DataFrame) -> DataFrame:
+    """How often each user shares a beat with one and the same other user.
+
+    Only a beat's lowest and highest id count as companions, so a crowded beat costs no extra.
+    """
+    beats = click_beats(clicks)
+    outermost = beats.groupBy("beat").agg(F.min("uid").alias("low"), F.max("uid").alias("high"))
+    return (
+        lookup(beats, outermost.where(F.col("low") < F.col("high")), "beat")
+        .select("uid", F.explode(F.array("low", "high")).alias("companion"))
+        .where(F.col("companion") != F.col("uid"))
+        .groupBy("uid", "companion")
+        .count()
+        .groupBy("uid")
+        .agg(F.max("count").alias("times_in_step"))
+    )
+
+
 def describe_clickers(clicks: DataFrame) -> DataFrame:
-    """Counts per user that betray robots (volume, pace), proxies (hops) and rings (links)."""
+    """Counts per user that betray robots (volume, pace), proxies (hops) and rings (steps)."""
     clicks = materialize(clicks.select(*USER_AD_DAY, "ms", "area"))
     volume = (
         count_clicks(clicks, *USER_AD_DAY)
@@ -42,8 +60,7 @@ def describe_clickers(clicks: DataFrame) -> DataFrame:
             F.count_if(moved & (pause <= 5 * MINUTE)).alias("hops"),
         )
     )
-    links = count_links(users_in_step(clicks, min_beats=3))
-    return volume.join(pace, "uid", "left").join(links, "uid", "left").fillna(0)
+    return volume.join(pace, "uid", "left").join(_times_in_step(clicks), "uid", "left").fillna(0)
 
 
 def score_clickers(clicks: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div, sum_if
-from footfall.functions.times import MINUTE, MS_PER_SECOND
+from footfall.functions.times import MINUTE, MS_PER_SECOND, second_of
 from footfall.operators.ordered import with_neighbours, with_trailing_sum
 from footfall.plans.ads import USER_AD_DAY, count_clicks
 from footfall.sources.ad_log import read_clicks
@@ -118,6 +118,12 @@ def click_moments(clicks: DataFrame) -> DataFrame:
     return with_neighbours(moments, ["uid"], ["ms", "area"], block, {"previous": -1})
 
 
+def click_beats(clicks: DataFrame) -> DataFrame:
+    """Each user's distinct beats. A ``beat`` is one ad in one whole second."""
+    beats = clicks.select("uid", "ads_id", second_of("ms").alias("second")).distinct()
+    return beats.select("uid", F.struct("ads_id", "second").alias("beat"))
+
+
 def find_area_hoppers(
     clicks: DataFrame, within_ms: int = 5 * _MINUTE_MS, min_hops: int = 3
 ) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actions import places_order
 from footfall.functions.numbers import sum_if
-from footfall.functions.times import second_of
 from footfall.operators.communities import find_communities
 from footfall.operators.components import connected_components
 from footfall.operators.joins import lookup
-from footfall.operators.pairs import pairs_sharing
+from footfall.operators.pairs import pairs_sharing, with_group_size
+from footfall.plans.fraud import click_beats
 from footfall.operators.propagation import fixed_point
 from footfall.plans.steps import collapse_steps, link_steps, product_moves, product_steps
 from footfall.sources.actions import in_sessions
@@ -151,28 +151,51 @@ def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     return resolve_identities(read_table(spark, source, ACTIONS))
 
 
-def users_in_step(clicks: DataFrame, min_beats: int) -> DataFrame:
-    """The users ``a`` < ``b`` who click the same ad in the same second ``min_beats`` times."""
-    beats = clicks.select("ads_id", second_of("ms").alias("second"), "uid").distinct()
-    memberships = beats.select(
-        F.struct("ads_id", "second").alias("group"),
-        F.col("uid").alias("member"),
-        F.lit(1).alias("weight"),
-    )
-    return pairs_sharing(materialize(memberships), min_beats)
-
+def _twins(memberships: DataFrame, min_beats: int) -> DataFrame:
+    """Each ``member`` of enough beats, with the ``twins`` that have the very same beats.
 
-def count_links(links: DataFrame) -> DataFrame:
-    """Each user's ``link_count`` among the pairs of :func:`users_in_step`."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("uid"))
-    return ends.groupBy("uid").agg(F.count("*").alias("link_count"))
+    Twins are told by a 128-bit fingerprint. The smallest of them is their ``stand_in``.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2))
+    members = (
+        memberships.groupBy("member")
+        .agg(F.array(*halves).alias("fingerprint"), F.count("*").alias("beats"))
+        .where(F.col("beats") >= min_beats)
+    )
+    sets = members.groupBy("fingerprint").agg(
+        F.min("member").alias("stand_in"), F.count("*").alias("twins")
+    )
+    return lookup(members, sets, "fingerprint").select("member", "stand_in", "twins")
 
 
 def find_rings(clicks: DataFrame, min_beats: int = 5, min_size: int = 3) -> DataFrame:
-    """The members of each connected group of :func:`users_in_step` with ``min_size`` or more."""
-    links = materialize(users_in_step(clicks, min_beats))
-    rings = connected_components(links).toDF("uid", "ring_id", "ring_size")
-    return rings.where(F.col("ring_size") >= min_size).join(count_links(links), "uid")
+    """The members of each ring: users connected through links of ``min_beats`` common beats.
+
+    A farm of accounts that all click alike is paired through one stand-in, not account by account.
+    """
+    beats = materialize(click_beats(clicks).toDF("member", "group"))
+    shared_beats = materialize(with_group_size(beats).select("member", "group"))
+    users = materialize(_twins(shared_beats, min_beats))
+    stand_ins = users.where(F.col("member") == F.col("stand_in"))
+    memberships = shared_beats.join(stand_ins, "member").select(
+        "group", F.struct("stand_in", "twins").alias("member"), F.lit(1).alias("weight")
+    )
+    links = materialize(pairs_sharing(memberships, min_beats))
+    partners = (
+        links.select("a.stand_in", "b.twins")
+        .union(links.select("b.stand_in", "a.twins"))
+        .groupBy("stand_in")
+        .agg(F.sum("twins").alias("partners"))
+    )
+    edges = links.select("a.stand_in", "b.stand_in").union(users.select("member", "stand_in"))
+    rings = connected_components(edges.toDF("a", "b")).where(F.col("size") >= min_size)
+    link_count = F.col("twins") - 1 + F.coalesce("partners", F.lit(0))
+    return (
+        lookup(users, partners, "stand_in", "left")
+        .join(rings, F.col("member") == F.col("node"))
+        .select("member", "component", "size", link_count)
+        .toDF("uid", "ring_id", "ring_size", "link_count")
+    )
 
 
 def click_fraud_rings(spark: SparkSession, source: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup
 from footfall.plans import drilldown
+from footfall.plans.graphs import find_rings
 from footfall.plans.steps import link_steps
-from tests.comparing import plan_of
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -65,3 +66,13 @@ def test_one_endless_session_spreads_over_all_tasks(as_if_large):
     per_task = [row["count"] for row in linked.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == size - 1
     assert max(per_task) < size / 10
+
+
+def test_a_farm_of_accounts_that_click_alike_is_not_paired(spark):
+    # Three equal farms: the first shares five beats with each of the others, which share none.
+    farm = 30_000
+    seconds = "array(sequence(0, 9), sequence(0, 4), sequence(5, 9))[int(id % 3)]"
+    beats = spark.range(3 * farm).selectExpr("id AS uid", f"explode({seconds}) AS second")
+    rings = find_rings(beats.selectExpr("uid", "1 AS ads_id", "second * 1000 AS ms"))
+    expected = [(0, 3 * farm, 3 * farm - 1, farm), (0, 3 * farm, 2 * farm - 1, 2 * farm)]
+    assert_rows(rings.groupBy("ring_id", "ring_size", "link_count").count(), expected)
