@@ -72,7 +72,7 @@ def top_products(spark: SparkSession, args: Namespace) -> None:
 
 def realtime(spark: SparkSession, args: Namespace) -> None:
     """Keep the five ad views current."""
-    prior_bans = read_table(spark, args.source, PRIOR_BANS)
+    prior_bans = None if args.no_prior_bans else read_table(spark, args.source, PRIOR_BANS)
     job = RealtimeJob(
         spark, args.folder, prior_bans, args.gate, args.threshold, args.redis, args.time_zone
     )
@@ -123,6 +123,7 @@ def build_parser() -> ArgumentParser:
     arguments.add_argument("folder", help="where the views and the job's progress are kept")
     arguments.add_argument("--gate", action="store_true", help="leave out banned users' clicks")
     arguments.add_argument("--threshold", type=int, default=BAN_THRESHOLD)
+    arguments.add_argument("--no-prior-bans", action="store_true", help="start with nobody banned")
     arguments.add_argument("--interval", default=DEFAULT_INTERVAL)
     arguments.add_argument("--time-zone", default=UTC, help="zone of the days and minutes")
     arguments.add_argument("--files-per-batch", type=int, help="for files in arrival order")

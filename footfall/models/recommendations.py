@@ -25,6 +25,8 @@ POPULARITY_WEIGHT = 4.0
 # Added to each product's moves, so that a rarely seen product vouches only weakly.
 SHRINKAGE = 20
 
+_STRETCH = 1000
+
 
 def _neighbours(clicks: DataFrame) -> DataFrame:
     """For each ``source`` product, the chance of a move to or from its closest ``target``s."""
@@ -47,8 +49,15 @@ def _popular_products(seen: DataFrame, k: int) -> DataFrame:
     chart = numbered(products, [], block, ["product_id"]).select(
         "number", "product_id", (POPULARITY_WEIGHT * share).alias("evidence")
     )
-    depth = F.explode(F.sequence(F.lit(1), F.count("*") + k)).alias("number")
-    return lookup(seen.groupBy("user_id").agg(depth), chart, "number").drop("number")
+    # Counted out in stretches, so that not even a crawler needs an array as long as the catalogue.
+    stretch_end = F.least(F.col("start") + (_STRETCH - 1), F.col("depth"))
+    places = (
+        seen.groupBy("user_id")
+        .agg((F.count("*") + k).alias("depth"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_STRETCH))))
+        .select("user_id", F.explode(F.sequence("start", stretch_end)).alias("number"))
+    )
+    return lookup(places, chart, "number").drop("number")
 
 
 def recommend_products(actions: DataFrame, cut: int = DEFAULT_CUT, k: int = 10) -> DataFrame:

@@ -1,12 +1,11 @@
 """Every query returns what its SQL definition says, without Python workers or cross joins."""
 
 import re
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from footfall.definitions import sql_definition
-from footfall.workspace import side_by_side
 from tests.comparing import assert_matches_sql, plan_of, run_sql
 from tests.queries import DEFINED_IN_SQL, QUERIES
 
@@ -14,21 +13,27 @@ WITH_SQL = [name for name in QUERIES if name in DEFINED_IN_SQL]
 UNWANTED_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-@pytest.fixture(scope="module")
-def shops(spark, messy_shop, small_shop, empty_shop):
-    """Each shop with a session of its own, so that all three can be queried at once."""
-    return [(spark.newSession(), source) for source in (messy_shop, small_shop, empty_shop)]
-
-
 def check(name, spark, source):
     result = QUERIES[name](spark, source)
     assert not UNWANTED_OPERATORS.search(plan_of(result))
     assert_matches_sql(result, source, sql_definition(name))
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, messy_shop, small_shop, empty_shop):
+    """Start the checks of all selected queries. Small queries leave most cores idle one by one."""
+    shops = [(spark.newSession(), source) for source in (messy_shop, small_shop, empty_shop)]
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {name: [pool.submit(check, name, *shop) for shop in shops] for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_definition(spark, shops, name):
-    side_by_side(spark, *(partial(check, name, *shop) for shop in shops))
+def test_query_matches_its_definition(checks, name):
+    for on_one_shop in checks[name]:
+        on_one_shop.result()
 
 
 def test_the_messy_shop_gives_every_definition_some_rows(messy_shop):
