@@ -107,11 +107,11 @@ def offline_reports_job(
         lambda: top_sessions_per_category(*run, categories=top_categories(*run)),
         lambda: page_conversion(*run),
     )
+
+    def stored(table: str, item: str) -> DataFrame:
+        labels = {"report": F.lit(table), "item": F.col(item).cast("string")}
+        return store.read(table, task_id).withColumns(labels).drop(item)
+
     items = {CATEGORY_TABLE: "cid", SESSION_TABLE: "cid", CONVERSION_TABLE: "page_jump"}
-    stored = union_all(
-        store.read(table, task_id).withColumns(
-            {"report": F.lit(table), "item": F.col(item).cast("string")}
-        ).drop(item)
-        for table, item in items.items()
-    )
-    return stored.select("report", "task_id", "item", "session_id", *COUNT_COLUMNS, "ratio")
+    rows = union_all(stored(table, item) for table, item in items.items())
+    return rows.select("report", "task_id", "item", "session_id", *COUNT_COLUMNS, "ratio")

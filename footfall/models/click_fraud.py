@@ -67,10 +67,9 @@ def score_clickers(clicks: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each clicker's chance of fraud. Every fifth id is held out of the training, for testing."""
     counts = describe_clickers(clicks)
     features = {f"log_{name}": F.log1p(name) for name in counts.columns if name != "uid"}
-    users = materialize(
-        counts.withColumns({**features, "held_out": F.col("uid") % HELD_OUT_ONE_IN == 0})
-        .join(reviews.withColumnRenamed("user_id", "uid"), "uid", "left")
-    )
+    verdicts = reviews.withColumnRenamed("user_id", "uid")
+    users = counts.withColumns({**features, "held_out": F.col("uid") % HELD_OUT_ONE_IN == 0})
+    users = materialize(users.join(verdicts, "uid", "left"))
     training = users.where(~F.col("held_out") & F.col("is_fraud").isNotNull())
     scored = with_score(users, training, key="uid", label="is_fraud", numeric=[*features])
     return scored.select("uid", "click_count", "held_out", "is_fraud", "score")

@@ -33,10 +33,8 @@ def embed_products(actions: DataFrame, dimensions: int = 32, seed: int = 0) -> D
     if not entries:
         return counts.select("product_id", F.array().cast("array<float>").alias("embedding"))
     products = counts.where(F.col("product_id") == F.col("context")).select("product_id")
-    index = materialize(
-        numbered(products, [], F.pmod(F.xxhash64("product_id"), 1024), ["product_id"])
-        .select("product_id", F.col("number").cast("int").alias("id"))
-    )
+    index = numbered(products, [], F.pmod(F.xxhash64("product_id"), 1024), ["product_id"])
+    index = materialize(index.select("product_id", F.col("number").cast("int").alias("id")))
     ratings = (
         counts.join(index.toDF("product_id", "user"), "product_id")
         .join(index.toDF("context", "item"), "context")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import files
+from footfall.operators.joins import lookup
 from footfall.sinks.folders import AppendTable
 
 _DAY = "epoch_day"
@@ -67,7 +68,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The whole table: now, or as it was before the latest batch, ``before``."""
-        return self._read(before, self._day_folders())
+        return self._read(before)
 
     def matching(
         self, probe: DataFrame, before: int | None = None, any_day: bool = False
@@ -76,55 +77,56 @@ class KeyedTable:
 
         Only the probe's days are read; pass ``any_day`` if its columns don't tell the day.
         """
-        return self._read(before, self._day_folders(None if any_day else probe), probe)
+        return self._read(before, days_of=None if any_day else probe, probe=probe)
 
     def _read(
-        self, before: int | None, day_folders: list[str], probe: DataFrame | None = None
+        self, before: int | None, days_of: DataFrame | None = None, probe: DataFrame | None = None
     ) -> DataFrame:
-        recent = self._unsettled(before)
+        # Listed once, so that a reader isn't misled by a settling that ends meanwhile.
+        versions = self._settled.batch_ids()
+        recent = self._unsettled(versions, before)
+        day_folders = self._day_folders(versions, days_of)
         rows = self._changes.read_batches(recent)
         if day_folders:
             settled = self.spark.read.schema(self._settled.schema).parquet(*day_folders)
-            version = F.lit(self._settled.batch_ids()[-1])
-            rows = rows.unionByName(settled.withColumn("batch", version))
+            rows = rows.unionByName(settled.withColumn("batch", F.lit(versions[-1])))
         if probe is not None:
-            rows = rows.join(probe.distinct().hint("rebalance"), probe.columns, "left_semi")
+            rows = lookup(rows, probe.distinct(), probe.columns, "left_semi")
         if len(recent) + bool(day_folders) > 1:
             values = [name for name in self.columns if name not in self.keys]
             merged = (self._merge.get(name, newest)(name).alias(name) for name in values)
             rows = rows.groupBy(*self.keys).agg(*merged)
         return rows.select(*self.columns)
 
-    def _unsettled(self, before: int | None = None) -> list[int]:
-        settled = self._settled.batch_ids()
-        return [i for i in self._changes.batch_ids(before) if not settled or i > settled[-1]]
+    def _unsettled(self, versions: list[int], before: int | None = None) -> list[int]:
+        return [i for i in self._changes.batch_ids(before) if not versions or i > versions[-1]]
 
-    def _day_versions(self) -> dict[int, int]:
+    def _latest_per_day(self, versions: list[int]) -> dict[int, int]:
         """For each settled day, the latest version that holds it."""
-        latest = {}
-        for version in self._settled.batch_ids():
-            if version not in self._days_by_version:
-                folder = self._settled.folder(version)
-                self._days_by_version[version] = files.partition_values(self.spark, folder, _DAY)
-            latest.update(dict.fromkeys(self._days_by_version[version], version))
-        return latest
-
-    def _day_folders(self, touched_by: DataFrame | None = None) -> list[str]:
-        versions = self._day_versions()
-        if versions and touched_by is not None:
-            touched = touched_by.agg(F.collect_set(self._day)).first()[0]
-            versions = {day: versions[day] for day in touched if day in versions}
-        return [f"{self._settled.folder(v)}/{_DAY}={day}" for day, v in versions.items()]
+        known = self._days_by_version
+        days = self._days_by_version = {
+            v: known.get(v) or files.partition_values(self.spark, self._settled.folder(v), _DAY)
+            for v in versions
+        }
+        return {day: version for version in versions for day in days[version]}
+
+    def _day_folders(self, versions: list[int], days_of: DataFrame | None) -> list[str]:
+        latest = self._latest_per_day(versions)
+        if latest and days_of is not None:
+            wanted = days_of.agg(F.collect_set(self._day)).first()[0]
+            latest = {day: latest[day] for day in wanted if day in latest}
+        return [f"{self._settled.folder(version)}/{_DAY}={day}" for day, version in latest.items()]
 
     def _settle_if_due(self) -> None:
-        recent = self._unsettled()
+        versions = self._settled.batch_ids()
+        recent = self._unsettled(versions)
         if len(recent) < self.SETTLE_AFTER:
             return
         # What the previous settling superseded goes only now, so that its readers could finish.
         self._changes.discard(self._changes.batch_ids(before=recent[0]))
-        in_use = set(self._day_versions().values())
-        self._settled.discard([v for v in self._settled.batch_ids() if v not in in_use])
+        in_use = self._latest_per_day(versions).values()
+        self._settled.discard([version for version in versions if version not in in_use])
 
-        touched = self._read(None, self._day_folders(self._changes.read_batches(recent)))
+        touched = self._read(None, days_of=self._changes.read_batches(recent))
         by_day = touched.withColumn(_DAY, self._day).hint("rebalance", _DAY)
         self._settled.append(recent[-1], by_day, partition_by=[_DAY])

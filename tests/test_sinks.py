@@ -68,6 +68,23 @@ def test_settling_rewrites_touched_days_and_spares_earlier_runs(spark, tmp_path,
     assert all("settled/batch=7" in file for file in tuesday.inputFiles())
 
 
+def test_a_reader_sees_whole_batches_while_the_writer_settles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "SETTLE_AFTER", 2)
+    writer, reader = keyed_table(spark, tmp_path), keyed_table(spark, tmp_path)
+    one_more = frame(spark, KEYED_COLUMNS, [(MONDAY, "a", "same", 1)])
+    writer.upsert(0, one_more)
+    writer.upsert(1, one_more)
+    list_settled = reader._settled.batch_ids
+
+    def list_and_fall_behind():
+        versions = list_settled()
+        writer.upsert(2, one_more)
+        return versions
+
+    monkeypatch.setattr(reader._settled, "batch_ids", list_and_fall_behind)
+    assert_rows(reader.read(), [(MONDAY, "a", "same", 3)])
+
+
 def test_snapshot_shows_the_latest_version_and_keeps_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SnapshotTable, "KEPT_VERSIONS", 2)
     table = SnapshotTable(spark, str(tmp_path), "id long")
