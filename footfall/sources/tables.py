@@ -41,11 +41,16 @@ def _catalog_name(source: str, table: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{table}"
 
 
-def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """A table under its declared schema."""
+def read_undeclared_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A table with whichever columns it has."""
     if source.startswith(CATALOG_PREFIX):
-        return conform(spark.table(_catalog_name(source, table)), table)
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
+        return spark.table(_catalog_name(source, table))
+    return spark.read.parquet(table_path(source, table))
+
+
+def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """A table under its declared schema. Raises :class:`SchemaMismatch` if it doesn't fit."""
+    return conform(read_undeclared_table(spark, source, table), table)
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
