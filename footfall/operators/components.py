@@ -7,7 +7,7 @@ many neighbours is never gathered in one task.
 
 from __future__ import annotations
 
-from itertools import cycle
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,36 +23,50 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     return lookup(edges, _lowest_neighbours(edges, "low"), "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+        "high", F.coalesce("lowest", "low").alias("low")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours on to its lowest neighbour."""
-    moved = F.col("low") != F.col("lowest")
+    handed_on = F.when(F.col("low") != F.col("lowest"), F.col("low"))
     return lookup(edges, _lowest_neighbours(edges, "high"), "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        moved.alias("moved"),
+        F.coalesce(handed_on, "high").alias("high"), F.col("lowest").alias("low")
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that is linked to another, with its ``component`` and the component's ``size``.
+def _steps_with_work(edges: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """The steps that would move an edge. With none left, every component is a star."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.sum("is_high").alias("lower"), F.count("*").alias("all"))
+    in_between, forked = degrees.agg(
+        F.count_if(F.col("lower").between(1, F.col("all") - 1)), F.count_if(F.col("lower") > 1)
+    ).first()
+    return [_large_star] * bool(in_between) + [_small_star] * bool(forked)
 
-    ``links`` has columns ``a`` and ``b``. A component is named by its smallest node.
+
+def lowest_reachable(links: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` that links lead to a smaller one, the smallest as ``component``.
+
+    ``links`` has columns ``a`` and ``b``.
     """
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    steps, idle_steps = cycle([_large_star, _small_star]), 0
     with Scratch() as scratch:
         edges = scratch.table(edges.distinct())
-        while idle_steps < 2:
-            stepped = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-            edges, measured = scratch.measured_table(stepped, moved=F.count_if("moved"))
-            idle_steps = 0 if measured["moved"] else idle_steps + 1
-        leaves = materialize(edges.select("high", "low").toDF("node", "component"))
+        while steps := _steps_with_work(edges):
+            for step in steps:
+                edges = scratch.table(step(edges).distinct())
+        return materialize(edges.toDF("node", "component"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with its ``component`` and the component's ``size``.
+
+    ``links`` has columns ``a`` and ``b``. A component is named by its smallest node.
+    """
+    leaves = lowest_reachable(links)
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
     roots = sizes.select(F.col("component").alias("node"), "component", "size")
     return roots.unionByName(lookup(leaves, sizes, "component"))
