@@ -11,17 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.definitions import with_shared_subqueries
-from footfall.sources.schemas import SCHEMAS
 
 
 def run_sql(source: str, sql: str) -> pa.Table:
     """Run ``sql`` over the tables that a source folder holds."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(source) / f"{table}.parquet"
-            if path.exists():
+        for path in Path(source).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+                database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
