@@ -6,10 +6,23 @@ import json
 import string
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 250_000
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def text_udf(return_type: str) -> Callable:
+    """Like ``arrow_udf``, for functions of whole texts.
+
+    Spark's default batch of 10,000 documents takes tens of megabytes, several times over, outside the
+    executor's heap. Unless the session has chosen a batch size in bytes, this sets a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SIZE_SETTING, None) is None:
+        settings.set(BATCH_SIZE_SETTING, BATCH_SIZE)
+    return F.arrow_udf(returnType=return_type)
 
 
 def or_empty(name: str = "text") -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import or_empty
+from footfall.llm.frames import or_empty, text_udf
 from footfall.llm.html_lines import ELSEWHERE, Line, strip_markup
 
 _LINKS_OF_A_MENU = 3
@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame, **options) -> DataFrame:
     null, other columns are ignored, and an empty table gives no rows.
     """
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), **options) for html in htmls], pa.string())
 

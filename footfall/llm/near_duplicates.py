@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from footfall.llm import crowded_buckets
 from footfall.llm.crowded_buckets import BLOCK_SHINGLES, reaches
-from footfall.llm.frames import broadcast_if_few, join_by_row_key, or_empty, row_key
+from footfall.llm.frames import broadcast_if_few, join_by_row_key, or_empty, row_key, text_udf
 from footfall.llm.set_sketch import REGISTERS, JointLikelihood, band_width, sketch
 from footfall.llm.shingles import shingle_sets
 from footfall.operators.components import lowest_reachable
@@ -35,7 +35,7 @@ _SKETCH = pa.struct({"digest": pa.binary(), "size": pa.int64(), "registers": pa.
 def sketch_documents(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
     """Per input row: its ``key``, and the ``digest``, ``size`` and ``registers`` of its shingle set."""
 
-    @F.arrow_udf("digest binary, size long, registers binary")
+    @text_udf("digest binary, size long, registers binary")
     def sketched(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, shingle_words)
         rows = [(xxh3_128_digest(one.tobytes()), len(one), sketch(one).tobytes()) for one in sets]
@@ -116,7 +116,7 @@ class _Search:
         """The pairs ``a``, ``b`` whose full shingle sets reach the threshold."""
         threshold, width = self.threshold, self.shingle_words
 
-        @F.arrow_udf("boolean")
+        @text_udf("boolean")
         def linked(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
             verdicts = [
                 reaches(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), threshold)
@@ -145,7 +145,7 @@ class _Search:
         """Links between the components that the anchors left apart, or None if there can be none."""
         width = self.shingle_words
 
-        @F.arrow_udf("array<long>")
+        @text_udf("array<long>")
         def shingled(texts: pa.Array) -> pa.Array:
             return pa.array(list(shingle_sets(texts, width)), pa.list_(pa.int64()))
 

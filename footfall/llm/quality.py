@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.byte_network import CHUNK_BYTES, Network, chunks_of, probability, train
-from footfall.llm.frames import or_empty
+from footfall.llm.frames import or_empty, text_udf
 
 ACCEPT_FROM = 0.3
 
 
 def _spread_chunks(max_chunks: int) -> Column:
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def spread(texts: pa.Array) -> pa.Array:
         picked = []
         for text in texts:
@@ -69,7 +69,7 @@ def quality_score(network: Network) -> Column:
     scored whole, a few chunks at a time.
     """
 
-    @F.arrow_udf("double")
+    @text_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         scores = [probability(network, chunks_of(text.as_buffer())) for text in texts]
         return pa.array(scores, pa.float64())

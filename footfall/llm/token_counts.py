@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from footfall.llm.encoders import Boundaries, Encoder, share_encoder
-from footfall.llm.frames import join_by_row_key, or_empty, row_key
+from footfall.llm.frames import join_by_row_key, or_empty, row_key, text_udf
 from footfall.operators.frames import shuffle_partitions, union_all
 from footfall.workspace import materialize
 
@@ -41,7 +41,7 @@ def _anchors(ids: list[int], boundaries: Boundaries, start: int, width: int, rea
 def _count_whole(texts: DataFrame, open_encoder: Callable[[], Encoder]) -> DataFrame:
     """Texts that are a single chunk have no seam, and so need no offsets."""
 
-    @F.arrow_udf("long")
+    @text_udf("long")
     def count(chunks: pa.Array) -> pa.Array:
         encoder = open_encoder()
         return pa.array([encoder.count(chunk.as_py()) for chunk in chunks], pa.int64())
@@ -60,7 +60,7 @@ def _count_spliced(
     """Per distinct row, its counts, its ``repeats``, and whether all its seams are ``aligned``."""
     encoded_type = to_arrow_type(DataType.fromDDL(_ENCODED))
 
-    @F.arrow_udf("array<string>")
+    @text_udf("array<string>")
     def cut(wholes: pa.Array) -> pa.Array:
         chunks = [
             [text[at : at + stride + overlap] for at in range(0, max(len(text) - overlap, 1), stride)]
@@ -68,7 +68,7 @@ def _count_spliced(
         ]
         return pa.array(chunks, pa.list_(pa.string()))
 
-    @F.arrow_udf(_ENCODED)
+    @text_udf(_ENCODED)
     def encode(chunks: pa.Array) -> pa.Array:
         encoder, rows = open_encoder(), []
         for chunk in chunks:
