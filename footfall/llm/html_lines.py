@@ -10,14 +10,15 @@ from typing import NamedTuple
 
 # Elements that hold a line of text, and elements that lay the page out.
 _TEXT_BLOCKS = frozenset(
-    "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre"
-    " summary tbody td tfoot th thead tr ul".split()
+    "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p"
+    " pre summary tbody td tfoot th thead tr ul".split()
 )
 _LAYOUT = frozenset(
     "article aside body center details dialog div fieldset footer form header main menu nav section"
     " table".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 # Elements whose content is never running text.
 _INVISIBLE = frozenset(
@@ -27,7 +28,8 @@ _INVISIBLE = frozenset(
 # What marks the furniture around an article: element names, ARIA roles, and words in class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
@@ -85,7 +87,8 @@ class _Stripper(HTMLParser):
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
         if tag in ("html", "body", "main"):
             return False
-        words = _name_words(attributes) if attributes else set()
+        # A heading's id repeats its own words, and says nothing about its role.
+        words = _name_words(attributes) if attributes and tag not in _HEADINGS else set()
         in_code = self._open["pre"] or self._open["code"]
         return (
             tag in _FURNITURE_TAGS

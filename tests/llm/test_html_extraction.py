@@ -14,8 +14,9 @@ from tests.llm.corpus import prose, stored_rows, with_clashes
 from tests.rows import frame
 
 FIRST, SECOND, OTHER = (prose(seed, 39) for seed in range(3))
-BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}<p>End."
+BODY = f"<h1 id=social-life>Title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}<p>End."
 ARTICLE = f"Title {FIRST} Yes. {SECOND} End."
+FRAGMENTS = "<|>|</|<![|<!--|&#|<p>|</p>|<nav>|<a>|<li>|<main>|<i hidden>|x".split("|")
 LINKS = "<ul>" + "<li><a href='/'>A section of the site</a>" * 6 + "</ul>"
 
 
@@ -38,12 +39,12 @@ def test_the_article_is_kept_whole_and_nothing_else(page):
 
 
 def test_references_and_white_space():
-    page = "<p> a&amp;b&nbsp;&lt;p&gt;\n\t<b>bo</b>ld<span class=ad>x</span><br>&#x1F600; 1 < 2 </p>"
+    page = "<p> a&amp;b&nbsp;&lt;p&gt;\n\t<b>bo</b>ld<i class=ad>x</i><br>&#x1F600; 1 < 2 </p>"
     assert main_text(page) == "a&b <p> bold 😀 1 < 2"
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<|>|</|<![|<!--|&#|<p>|</p>|<nav>|<a>|<li>|<main>|<i hidden>|x".split("|"))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -60,7 +61,8 @@ def test_stored_pages_give_their_articles(spark, small_shop):
 
 def test_odd_rows_and_empty_table(spark):
     cases = [(1, None, None, ""), (None, "u", "", ""), (2, "u", f"<nav>{LINKS}</nav>", "")]
-    cases += [(3, "u", "é😀", "é😀")] * 2 + [(4, "u", "<p><b>word" * 30_000, " ".join(["word"] * 30_000))]
+    cases += [(3, "u", "é😀", "é😀")] * 2
+    cases += [(4, "u", "<p><b>word" * 30_000, " ".join(["word"] * 30_000))]
     cases += [(5, "u", "&#" + "9" * 5000 + ";", "�")]
     pages = with_clashes(frame(spark, "page_id long, url string, html string", cases))
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
