@@ -2,7 +2,8 @@
 
 Bytes are embedded and run through learned filters. Each filter is max-pooled over a chunk, a hidden
 layer rates the chunk, and the mean rating of all chunks gives the text's probability. The chunks
-overlap by more than a filter's width, so every run of bytes that a filter can see is in one of them.
+overlap by more than a filter's width, so every run of bytes that a filter can see is in one of
+them.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ class Network(NamedTuple):
 
 
 def chunks_of(data: bytes) -> np.ndarray:
-    """Overlapping chunks that cover ``data``, a row each. Only a text shorter than one is padded."""
+    """Overlapping chunks that cover ``data``, a row each. Only a shorter text is padded."""
     values = np.full(max(len(data), CHUNK_BYTES), _PADDING, np.int16)
     values[: len(data)] = np.frombuffer(data, np.uint8)
     last = len(values) - CHUNK_BYTES

@@ -1,9 +1,9 @@
 """The exact remainder of a near-duplicate search: buckets that still hold several classes.
 
-Only links between different classes matter, so a shingle that occurs in one class alone can't help a
-link. Counting those shingles rules out, in linear time, the documents that merely share boilerplate.
-The rest are dealt into blocks of bounded size. Two blocks are compared only if they meet in a bucket,
-by one matrix product, and give back just enough links to join their classes.
+Only links between different classes matter, so a shingle that occurs in one class alone can't help
+a link. Counting those shingles rules out, in linear time, the documents that merely share
+boilerplate. The rest are dealt into blocks of bounded size. Two blocks are compared only if they
+meet in a bucket, by one matrix product, and give back just enough links to join their classes.
 """
 
 from __future__ import annotations
@@ -28,10 +28,12 @@ def reaches(overlap, size_a, size_b, threshold: Fraction):
 
 
 def linkable(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The documents that share enough with other classes: ``node``, ``size``, ``shared``, ``tight``.
+    """The documents that share enough with other classes: ``node``, ``size``, ``shared``,
+    ``tight``.
 
-    ``sets`` has ``node``, ``component`` and ``shingles``. The unshared shingles of two linked documents
-    fit in the threshold's slack together. So one of them is ``tight``: it uses half the slack at most.
+    ``sets`` has ``node``, ``component`` and ``shingles``. The unshared shingles of two linked
+    documents fit in the threshold's slack together. So one of them is ``tight``: it uses half the
+    slack at most.
     """
     held = sets.select(
         "node",
@@ -57,8 +59,9 @@ def linkable(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def into_blocks(documents: DataFrame, members: DataFrame, block_shingles: int) -> DataFrame:
     """Add ``component`` and ``block`` to the result of :func:`linkable`.
 
-    ``members`` has ``node``, ``component``, ``bucket``, and the ``family`` and ``pull`` of the bucket's
-    anchor. Documents go with the family that pulls most, apart from that class if they aren't in it.
+    ``members`` has ``node``, ``component``, ``bucket``, and the ``family`` and ``pull`` of the
+    bucket's anchor. Documents go with the family that pulls most, apart from that class if they
+    aren't in it.
     """
     homes = members.groupBy("node", "component").agg(F.max_by("family", "pull").alias("family"))
     kin = F.xxhash64("family", F.col("component") == F.col("family"), "tight")
@@ -66,7 +69,8 @@ def into_blocks(documents: DataFrame, members: DataFrame, block_shingles: int) -
     weight = F.sum(F.size("shared") + _DOCUMENT_OVERHEAD)
     parts = placed.groupBy("kin").agg(F.ceil(weight / block_shingles).alias("parts"))
     block = F.xxhash64("kin", F.pmod(F.xxhash64("node"), "parts"))
-    return lookup(placed, parts, "kin").select(*documents.columns, "component", block.alias("block"))
+    sized = lookup(placed, parts, "kin")
+    return sized.select(*documents.columns, "component", block.alias("block"))
 
 
 def _tiles(blocked: DataFrame, members: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 
 
 def links_between_classes(blocked: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links ``a``, ``b`` between components, which join all that have linked members in a bucket."""
+    """Links ``a``, ``b`` that join all components which have linked members in a bucket."""
 
     def compare(tile: pa.Table) -> pa.Table:
         def side(name: str) -> tuple:

@@ -1,9 +1,9 @@
 """Benchmark decontamination by a prefix-filtered set join.
 
 A benchmark item is cut into windows, and a window is a set of word shingles. A passage that holds
-``need`` of a window's ``n`` shingles must hold one of its ``n - need + 1`` rarest, so only that prefix
-is joined to the corpus. A match fixes where the window would start, which must leave it inside the
-document. The few passages that remain are compared with their windows word by word.
+``need`` of a window's ``n`` shingles must hold one of its ``n - need + 1`` rarest, so only that
+prefix is joined to the corpus. A match fixes where the window would start, which must leave it
+inside the document. The few passages that remain are compared with their windows word by word.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def _words() -> Column:
 
 
 def _shingles(width: int) -> Column:
-    """A hash per word, of it and the words that follow: ``width`` in all, or as many as are left."""
+    """A hash per word, of it and those that follow: ``width`` in all, or as many as are left."""
 
     def shingle(word: Column, index: Column) -> Column:
         return F.xxhash64(word, *(F.get("words", index + step) for step in range(1, width)))
@@ -172,8 +172,9 @@ def find_contamination(
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A window
     is ``window_words`` consecutive words of an item, or the whole item if that is shorter or the
-    argument is None. It occurs where the share ``containment`` of its shingles stand in their places.
-    ``spans`` lists the occurrences as word offsets, and ``n_hit`` counts the words inside them.
+    argument is None. It occurs where the share ``containment`` of its shingles stand in their
+    places. ``spans`` lists the occurrences as word offsets, and ``n_hit`` counts the words inside
+    them.
 
     Null and empty texts have no words, and long ones are read whole. Repeated documents get equal
     results, and repeated items count once. An item without an id hits words but isn't listed. Other

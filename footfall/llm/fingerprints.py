@@ -131,7 +131,8 @@ def locate_edits(pairs: DataFrame, before: str = "before", after: str = "after")
 
     ``change`` is ``removed`` for a span of the earlier text and ``added`` for one of the later;
     offsets count code points, end exclusive. Only branches that the other tree lacks are descended,
-    so text that merely moved is no edit. Repeated rows are reported once, and null trees not at all.
+    so text that merely moved is no edit. Repeated rows are reported once, and null trees not at
+    all.
     """
     old, new = F.col(before), F.col(after)
     pair = F.struct("doc_id", old["hash"].alias("old"), new["hash"].alias("new"))

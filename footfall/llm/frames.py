@@ -16,8 +16,8 @@ BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "
 def text_udf(return_type: str) -> Callable:
     """Like ``arrow_udf``, for functions of whole texts.
 
-    Spark's default batch of 10,000 documents takes tens of megabytes, several times over, outside the
-    executor's heap. Unless the session has chosen a batch size in bytes, this sets a small one.
+    Spark's default batch of 10,000 documents takes tens of megabytes, several times over, outside
+    the executor's heap. Unless the session has chosen a batch size in bytes, this sets a small one.
     """
     settings = SparkSession.active().conf
     if settings.get(BATCH_SIZE_SETTING, None) is None:

@@ -1,8 +1,8 @@
 """Main-text extraction by line-block distribution.
 
-With the markup stripped, a page is a column of lines, most of them blank. The text lengths are summed
-over a sliding window of lines. Where the sum *surges*, the article has begun, and where it *dives* to
-zero, it has ended. Everything in between is kept, however short its single lines are.
+With the markup stripped, a page is a column of lines, most of them blank. The text lengths are
+summed over a sliding window of lines. Where the sum *surges*, the article has begun, and where it
+*dives* to zero, it has ended. Everything in between is kept, however short its single lines are.
 """
 
 from __future__ import annotations
@@ -51,9 +51,9 @@ def _stretches(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]
 def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: float = 0.25) -> str:
     """The article of one page: its blocks in page order, joined by one space.
 
-    A stretch surges if a window of it holds ``surge_chars`` and ``surge_share`` of the page's fullest
-    window, or is that window. Where the page marks an article or a main part that has enough text,
-    only the stretches inside compete.
+    A stretch surges if a window of it holds ``surge_chars`` and ``surge_share`` of the page's
+    fullest window, or is that window. Where the page marks an article or a main part that has
+    enough text, only the stretches inside compete.
     """
     stretches = list(_stretches(list(_layout(strip_markup(html), window)), window))
     if not stretches:
@@ -70,9 +70,9 @@ def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: fl
 def extract_main_text(pages: DataFrame, **options) -> DataFrame:
     """Per input row: ``page_id``, ``url``, the ``text`` of :func:`main_text` and its ``n_chars``.
 
-    Nothing is shuffled. Null, empty and all-furniture pages give the empty text; broken markup is read
-    as far as it makes sense, and long pages are read whole. Repeated rows stay, ids and URLs may be
-    null, other columns are ignored, and an empty table gives no rows.
+    Nothing is shuffled. Null, empty and all-furniture pages give the empty text; broken markup is
+    read as far as it makes sense, and long pages are read whole. Repeated rows stay, ids and URLs
+    may be null, other columns are ignored, and an empty table gives no rows.
     """
 
     @text_udf("string")

@@ -3,7 +3,7 @@
 1. Every text is sketched where it is read. Documents with equal shingle sets become one *node*.
 2. Nodes that agree in a band of registers share a bucket. Its *anchor* is the member with the most
    bucket mates overall, which in a family of edited copies is the original.
-3. Each member is paired with the anchor only. Pairs that the joint likelihood of their registers can't
+3. Each member is paired with the anchor only. Pairs that the likelihood of their registers can't
    rule out are verified on their full sets, and the links are closed into classes.
 4. Where a bucket's other members are still in several classes, :mod:`footfall.llm.crowded_buckets`
    finds the links between them exactly. No bucket is capped, and none is expanded into its pairs.
@@ -33,7 +33,7 @@ _SKETCH = pa.struct({"digest": pa.binary(), "size": pa.int64(), "registers": pa.
 
 
 def sketch_documents(documents: DataFrame, shingle_words: int = 5) -> DataFrame:
-    """Per input row: its ``key``, and the ``digest``, ``size`` and ``registers`` of its shingle set."""
+    """Per input row: its ``key``, and its shingle set's ``digest``, ``size`` and ``registers``."""
 
     @text_udf("digest binary, size long, registers binary")
     def sketched(texts: pa.Array) -> pa.Array:
@@ -142,7 +142,7 @@ class _Search:
     def remaining_links(
         self, spokes: DataFrame, roots: DataFrame, block_shingles: int
     ) -> DataFrame | None:
-        """Links between the components that the anchors left apart, or None if there can be none."""
+        """Links between the components that the anchors left apart; None if there can be none."""
         width = self.shingle_words
 
         @text_udf("array<long>")
@@ -180,14 +180,15 @@ def duplicate_classes(
 ) -> DataFrame:
     """Per input row: ``key``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Two documents are linked if the Jaccard similarity of their shingle sets is at least ``threshold``.
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks that document. Every link
-    is verified; the bands and the likelihood test each miss a pair that lies right on the threshold
-    with a chance below ``miss_rate``, and closer pairs far more rarely.
+    Two documents are linked if the Jaccard similarity of their shingle sets is at least
+    ``threshold``. ``component_id`` is the smallest id that links lead to, and ``kept`` marks that
+    document. Every link is verified; the bands and the likelihood test each miss a pair that lies
+    right on the threshold with a chance below ``miss_rate``, and closer pairs far more rarely.
 
-    Null, empty and blank texts have no shingles and no links. Long texts are sketched whole. Each row is
-    judged by its own text, so ids may repeat, and repeated rows get equal results. A null id names a
-    class only if it has no other. Other columns are ignored, and an empty table gives no rows.
+    Null, empty and blank texts have no shingles and no links. Long texts are sketched whole. Each
+    row is judged by its own text, so ids may repeat, and repeated rows get equal results. A null id
+    names a class only if it has no other. Other columns are ignored, and an empty table gives no
+    rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -1,7 +1,7 @@
 """Quality filtering with a byte-level convolutional network.
 
-The network is fitted on a bounded sample of labelled documents. Its few thousand weights then travel
-with the tasks, which score every whole text where it is read, without a shuffle.
+The network is fitted on a bounded sample of labelled documents. Its few thousand weights then
+travel with the tasks, which score every whole text where it is read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def fit_quality(
 ) -> Network:
     """Learn ``labels.quality`` from the texts alone.
 
-    The sample holds at most ``max_examples`` documents, chosen by a hash of their id, and of each at
-    most ``max_chunks`` chunks spread evenly over its text: 37 MB at most by default. It and the
+    The sample holds at most ``max_examples`` documents, chosen by a hash of their id, and of each
+    at most ``max_chunks`` chunks spread evenly over its text: 37 MB at most by default. It and the
     network don't depend on the order or partitioning of the rows.
 
     Rows with a null id or label teach nothing. Of an id's repeated labels the lowest counts, and of
@@ -65,8 +65,8 @@ def fit_quality(
 def quality_score(network: Network) -> Column:
     """The probability that a document's ``text`` is good.
 
-    It depends on nothing else, so equal texts tie. Null scores as the empty text, and a long text is
-    scored whole, a few chunks at a time.
+    It depends on nothing else, so equal texts tie. Null scores as the empty text, and a long text
+    is scored whole, a few chunks at a time.
     """
 
     @text_udf("double")
@@ -77,6 +77,8 @@ def quality_score(network: Network) -> Column:
     return score(or_empty())
 
 
-def keep_good(documents: DataFrame, network: Network, accept_from: float = ACCEPT_FROM) -> DataFrame:
+def keep_good(
+    documents: DataFrame, network: Network, accept_from: float = ACCEPT_FROM
+) -> DataFrame:
     """The rows, with all their columns and repeats, that score at least ``accept_from``."""
     return documents.where(quality_score(network) >= accept_from)

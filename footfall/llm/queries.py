@@ -71,7 +71,9 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def document_tokens(spark: SparkSession, source: str, tokenizer_path: str | None = None) -> DataFrame:
+def document_tokens(
+    spark: SparkSession, source: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Each document's tokens, and whether they overflow the context.
 
     By default the tokenizer's file lies in the folder that ``TOKENIZER_DIR`` names.
@@ -134,4 +136,5 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     sized = materialize(documents.select("doc_id", "source", word_count().alias("size")))
     rates = repetition_rates(sized, size=F.col("size"), **MIX)
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return with_copies(sized, rates).select("doc_id", "size", "source_size", "target", taken, "copies")
+    planned = with_copies(sized, rates)
+    return planned.select("doc_id", "size", "source_size", "target", taken, "copies")

@@ -1,8 +1,8 @@
 """SetSketch (Ertl, "SetSketch: Filling the Gap between MinHash and HyperLogLog", 2021).
 
-Each register takes the minimum of an exponentially distributed hash over the set, and keeps only its
-truncated logarithm, in one byte. Sketches merge by their maxima. Similar sets agree in many registers,
-so the registers serve both for banding and for estimating the Jaccard similarity.
+Each register takes the minimum of an exponentially distributed hash over the set, and keeps only
+its truncated logarithm, in one byte. Sketches merge by their maxima. Similar sets agree in many
+registers, so the registers serve both for banding and for estimating the Jaccard similarity.
 """
 
 from __future__ import annotations

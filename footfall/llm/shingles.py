@@ -23,7 +23,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     coded = words.filter(is_word).dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], pc.list_parent_indices(split).filter(is_word).to_numpy()
+    text_of = pc.list_parent_indices(split).filter(is_word)
+    return hashes[coded.indices.to_numpy()], text_of.to_numpy()
 
 
 def _sets_of_slice(texts: pa.Array, width: int) -> Iterator[np.ndarray]:

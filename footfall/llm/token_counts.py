@@ -4,8 +4,8 @@ A long text is cut into overlapping chunks, which are encoded in different tasks
 chunk is tokenized wrongly, but further in it falls into step with the whole text. Neighbours are
 spliced at an *anchor*: a boundary that both have at the same offset, followed by the same tokens up
 to a further boundary, all out of reach of the cuts. The left chunk is right up to there, and the
-tokenizer starts afresh there, so the right chunk is right from there on. A document with a seam that
-has no anchor is cut again with wider overlaps, until at worst it is one chunk.
+tokenizer starts afresh there, so the right chunk is right from there on. A document with a seam
+that has no anchor is cut again with wider overlaps, until at worst it is one chunk.
 """
 
 from __future__ import annotations
@@ -58,12 +58,12 @@ def _count_spliced(
     texts: DataFrame, open_encoder: Callable[[], Encoder], stride: int, overlap: int
 ) -> DataFrame:
     """Per distinct row, its counts, its ``repeats``, and whether all its seams are ``aligned``."""
-    encoded_type = to_arrow_type(DataType.fromDDL(_ENCODED))
+    encoded_type, length = to_arrow_type(DataType.fromDDL(_ENCODED)), stride + overlap
 
     @text_udf("array<string>")
     def cut(wholes: pa.Array) -> pa.Array:
         chunks = [
-            [text[at : at + stride + overlap] for at in range(0, max(len(text) - overlap, 1), stride)]
+            [text[at : at + length] for at in range(0, max(len(text) - overlap, 1), stride)]
             for text in wholes.to_pylist()
         ]
         return pa.array(chunks, pa.list_(pa.string()))

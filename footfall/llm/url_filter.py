@@ -35,7 +35,8 @@ class Rule(NamedTuple):
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per page: ``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule``, its ``label``.
+    """Per page: ``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule``, its
+    ``label``.
 
     Of equally long rules the first wins. Without ``://`` in the URL, host and path are empty.
     """
@@ -43,7 +44,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("label")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("label")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -123,13 +126,15 @@ def judge_urls(
     held_out_share: float = 0.2,
     min_probability: float = 0.5,
 ) -> DataFrame:
-    """Per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score``, ``p_allow``.
+    """Per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score``,
+    ``p_allow``.
 
     The verdict is the rule's, or else ``allow`` from ``min_probability`` on. The models see up to
     ``order`` characters back and are tables, counted over all labelled URLs that aren't held out.
 
-    A null URL is the empty one, and long URLs are scored whole. A repeated URL is counted and scored
-    once. Ids may be null or repeat, other columns are ignored, and an empty table gives no rows.
+    A null URL is the empty one, and long URLs are scored whole. A repeated URL is counted and
+    scored once. Ids may be null or repeat, other columns are ignored, and an empty table gives no
+    rows.
     """
     ruled = apply_rules(pages, rules).withColumn("url_key", F.unhex(F.sha2("url", 256)))
     with Scratch() as scratch:

@@ -13,8 +13,8 @@ from tests.rows import frame
 COLUMNS = "doc_id long, text string, source string"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
-    "key _key _KEY_ size words count row col score node tree position _position _range _source _plan"
-    " owner spans shard copies host a.b"
+    "key _key _KEY_ size words count row col score node tree position _position _range _source"
+    " _plan owner spans shard copies host a.b"
 ).split()
 
 

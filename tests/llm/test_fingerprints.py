@@ -27,12 +27,14 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 
 def test_an_inserted_paragraph_leaves_the_other_sections_alone(spark):
     trees = fingerprint_documents(documents(spark, [TEXT, LONGER]))
-    before, after = (set(row[1]) for row in sorted(trees.select("doc_id", "tree.children.hash").collect()))
+    sections = dict(trees.select("doc_id", "tree.children.hash").collect())
+    before, after = set(sections[0]), set(sections[1])
     assert len(before) > 4 and len(before - after) <= 1
 
 
 def test_likeness_is_the_share_of_common_text(spark):
-    rows = [(0, TEXT, TEXT), (1, TEXT, LONGER), (2, TEXT, prose(2, 99)), (3, None, ""), (4, "", "x")]
+    rows = [(0, TEXT, TEXT), (1, TEXT, LONGER), (2, TEXT, prose(2, 99))]
+    rows += [(3, None, ""), (4, "", "x")]
     compared = compare_versions(frame(spark, "doc_id long, text string, new string", rows), "new")
     share = 2 * len(TEXT) / (len(TEXT) + len(LONGER))
     assert_rows(compared.select("doc_id", "near_new"), list(enumerate([1.0, share, 0.0, 1.0, 0.0])))

@@ -18,13 +18,14 @@ def test_the_excess_of_capped_sources_is_shared_again(spark):
     docs = frame(spark, COLUMNS, [(0, "w\x0b" * size, source) for source, size in sizes.items()])
     assert_rows(
         repetition_rates(docs, **MIX).select("source", "weight", "target"),
-        [("B", 3.0, 20.0), ("a", 1.0, 570.0), ("b", 2.0, 340.0), ("é", 3.0, 0.0), (None, 1.0, 570.0)],
+        [("B", 3.0, 20.0), ("b", 2.0, 340.0), ("é", 3.0, 0.0)]
+        + [("a", 1.0, 570.0), (None, 1.0, 570.0)],
     )
 
 
 def test_a_hot_source_meets_its_target_the_same_way_in_every_run(spark):
-    source = F.expr("if(id % 3 = 0, 'hot', if(id % 3 = 1, null, 'unlisted'))").alias("source")
-    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), source)
+    source = F.expr("if(doc_id % 3 = 0, 'hot', if(doc_id % 3 = 1, null, 'other'))").alias("source")
+    docs = spark.range(30_000).toDF("doc_id").select("*", F.lit("a b").alias("text"), source)
     weights = {"hot": 5, None: 1}
     mixed = rows_of(mix_sources(docs, weights, max_rate=4))
     assert Counter(row[2] for row in mixed) == pytest.approx({"hot": 25_000, None: 5_000}, rel=0.03)

@@ -62,4 +62,5 @@ def test_odd_rows_and_missing_examples(spark, network):
     labels = frame(spark, "doc_id long, quality int", [(None, 0), (4, None), (99, 0)])
     kept = keep_good(docs, fit_quality(docs, labels))
     assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS)
-    assert keep_good(documents(spark, []), fit_quality(documents(spark, []), labels)).collect() == []
+    nothing = documents(spark, [])
+    assert keep_good(nothing, fit_quality(nothing, labels)).collect() == []

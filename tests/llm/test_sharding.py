@@ -50,6 +50,7 @@ def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     sharded = assign_shards(docs)
     assert sharded.columns == [*docs.columns, "slot"]
-    assert_rows(sharded.select("doc_id", "text", "source", "_range"), [(*r, "kept") for r in ODD_ROWS])
+    expected = [(*row, "kept") for row in ODD_ROWS]
+    assert_rows(sharded.select("doc_id", "text", "source", "_range"), expected)
     assert_gapless(sharded.select("shard", "slot").toPandas())
     assert assign_shards(documents(spark, [])).collect() == []

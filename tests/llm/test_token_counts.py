@@ -43,7 +43,8 @@ def test_chunks_splice_to_the_count_of_the_whole_text(spark, name):
 def test_odd_rows_and_empty_table(spark, tmp_path):
     odd_documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
     count = whole_text_counter("word_bpe_49k.json")
-    sizes = [(doc_id, len((text or "").encode()), count(text or "")) for doc_id, text, _ in ODD_ROWS]
+    texts = [(doc_id, text or "") for doc_id, text, _ in ODD_ROWS]
+    sizes = [(doc_id, len(text.encode()), count(text)) for doc_id, text in texts]
     assert_rows(
         document_tokens(spark, str(tmp_path)).drop("n_chunks"),
         [(*row, row[2] > 2048) for row in sizes],

@@ -14,7 +14,10 @@ from tests.rows import frame
 RULES = [Rule("allow", "good.test"), Rule("block", "bad.test")]
 GOOD = [f"https://library{n % 7}.good.test/articles/history/{n}" for n in range(120)]
 BAD = [f"http://casino-{n % 5}.bad.test/win-bonus.php?id={n}" for n in range(120)]
-UNRULED = ["https://library.other.test/articles/history/5", "http://casino.other.test/win-bonus.php"]
+UNRULED = [
+    "https://library.other.test/articles/history/5",
+    "http://casino.other.test/win-bonus.php",
+]
 
 
 def pages(spark, urls):
@@ -63,7 +66,8 @@ def test_scores_match_a_plain_smoothed_model(spark):
 
 def test_unruled_urls_follow_their_likes_among_odd_rows(spark):
     odd = [(None, None), (None, None), (-1, "http://casino.other.test/" + "win-bonus" * 20_000)]
-    rows = with_clashes(frame(spark, "page_id long, url string", [*enumerate(UNRULED + GOOD + BAD), *odd]))
+    rows = [*enumerate(UNRULED + GOOD + BAD), *odd]
+    rows = with_clashes(frame(spark, "page_id long, url string", rows))
     judged = judge_urls(rows, RULES).collect()
     by_id = {row.page_id: row for row in judged}
     assert len(judged) == 245 and {row.verdict for row in judged} == {"allow", "block"}
