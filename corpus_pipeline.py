@@ -1,7 +1,7 @@
 """From raw documents to a sharded training mix.
 
-Each stage takes what the stage before it kept. Its result is stored as Parquet in the cluster's shared
-folder, so a lost executor costs at most part of one stage.
+Each stage takes what the stage before it kept. Its result is stored as Parquet in the cluster's
+shared folder, so a lost executor costs at most part of one stage.
 
 Usage: python corpus_pipeline.py SOURCE OUTPUT
 """
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a source. Only the last one's table outlasts the call."""
+    """Apply all stages to the ``documents`` of a source. Only the last table outlasts the call."""
     docs = read_undeclared_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
     with Scratch() as scratch:
