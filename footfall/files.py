@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     """The whole-number values of the ``column=value`` folders directly inside ``path``."""
     system, location = _locate(spark, path)

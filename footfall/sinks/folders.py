@@ -54,6 +54,11 @@ class AppendTable:
             stored = rows.select(*self.schema.names, *partition_by)
             self._written[batch_id] = publish(stored, self.folder(batch_id), partition_by)
 
+    def append_if_any(self, batch_id: int, rows: DataFrame) -> None:
+        """Like :meth:`append`, for rows that are rare: an empty batch leaves no folder."""
+        if not rows.isEmpty():
+            self.append(batch_id, rows)
+
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch``."""
         schema = StructType([*self.schema, StructField("batch", LongType())])

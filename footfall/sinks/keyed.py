@@ -1,22 +1,26 @@
 """Upserts into plain Parquet.
 
-A batch writes only the rows it changes, and readers merge the rows of a key. Every so many batches
-the changes are settled into one folder per day, for the touched days only. Writing a batch
-therefore costs what the batch holds, and a lookup reads only recent changes and the days it needs.
+A batch writes only the rows it changes, and readers merge the rows of a key. Changes are settled
+into *runs*, with a folder per day and hash bucket. A new run takes in earlier ones only if they are
+not much larger than itself, so small batches never rewrite a large store, and there are few runs. A
+lookup reads the recent changes and the folders of its own keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import files
+from footfall.operators.frames import union_all
 from footfall.operators.joins import lookup
 from footfall.sinks.folders import AppendTable
 
-_DAY = "epoch_day"
+_LAYOUT = _FIRST, _BUCKETS, _DAY, _BUCKET = "first_batch", "buckets", "epoch_day", "bucket"
 
 
 def newest(column: str) -> Column:
@@ -24,14 +28,23 @@ def newest(column: str) -> Column:
     return F.max_by(column, "batch")
 
 
+class _Run(NamedTuple):
+    first_batch: int
+    last_batch: int
+    buckets: int
+    folder: str
+
+
 class KeyedTable:
     """A table with one row per key, changed by batches with rising ids.
 
     ``merge`` names the aggregate that combines a column's stored and new values, such as ``F.sum``;
-    other columns are replaced. ``day`` is a non-null date derived from the keys.
+    other columns are replaced. ``day`` is a non-null date derived from the keys. ``bucket_by`` is
+    the key by which a table that grows with the traffic is looked up.
     """
 
     SETTLE_AFTER = 20
+    BUCKET_BYTES, MAX_BUCKETS = 2**21, 1024
 
     def __init__(
         self,
@@ -41,15 +54,20 @@ class KeyedTable:
         keys: Sequence[str],
         day: Column | None = None,
         merge: Mapping[str, Callable[[str], Column]] | None = None,
+        bucket_by: str | None = None,
     ):
         self.spark = spark
         self.keys = list(keys)
         self._day = F.lit(0) if day is None else F.unix_date(day)
         self._merge = merge or {}
+        self._bucket_by = bucket_by
         self._changes = AppendTable(spark, f"{path}/changes", columns)
-        self._settled = AppendTable(spark, f"{path}/settled", columns)
-        self._days_by_version: dict[int, list[int]] = {}
+        self._settled = AppendTable(spark, f"{path}/runs", columns)
+        # A run never changes once it is visible, so its folders are listed once.
+        self._listed = lru_cache(4096)(partial(files.partition_values, spark))
         self.columns = self._changes.schema.names
+        if files.exists(spark, f"{path}/settled"):
+            raise ValueError(f"{path} has an earlier layout; rebuild it in a new folder")
 
     def last_batch(self) -> int | None:
         """The id of the latest stored batch."""
@@ -68,65 +86,84 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The whole table: now, or as it was before the latest batch, ``before``."""
-        return self._read(before)
-
-    def matching(
-        self, probe: DataFrame, before: int | None = None, any_day: bool = False
+        runs = self._runs()
+        return self._merged(runs, self._unsettled(runs, before))
+
+    def matching(self, probe: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with a row of ``probe``: some keys, which tell day and bucket."""
+        runs = self._runs()
+        return self._merged(runs, self._unsettled(runs, before), probe)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
+    def _runs(self) -> list[_Run]:
+        """The runs that no later one has taken in, newest first."""
+        runs: list[_Run] = []
+        for last in reversed(self._settled.batch_ids()):
+            if not runs or last < runs[-1].first_batch:
+                (first,) = self._listed(self._settled.folder(last), _FIRST) or [last]
+                folder = f"{self._settled.folder(last)}/{_FIRST}={first}"
+                (buckets,) = self._listed(folder, _BUCKETS) or [1]
+                runs.append(_Run(first, last, buckets, f"{folder}/{_BUCKETS}={buckets}"))
+        return runs
+
+    def _unsettled(self, runs: list[_Run], before: int | None = None) -> list[int]:
+        return [i for i in self._changes.batch_ids(before) if not runs or i > runs[0].last_batch]
+
+    def _folders(self, run: _Run, wanted: dict[int, list[int]] | None) -> Iterator[str]:
+        for day in self._listed(run.folder, _DAY):
+            folder = f"{run.folder}/{_DAY}={day}"
+            if wanted is None:
+                yield folder
+            elif day in wanted:
+                buckets = {bucket % run.buckets for bucket in wanted[day]}
+                for bucket in buckets.intersection(self._listed(folder, _BUCKET)):
+                    yield f"{folder}/{_BUCKET}={bucket}"
+
+    def _merged(
+        self, runs: list[_Run], batches: list[int], probe: DataFrame | None = None
     ) -> DataFrame:
-        """The rows that agree with a row of ``probe``, whose columns are some of the keys.
-
-        Only the probe's days are read; pass ``any_day`` if its columns don't tell the day.
-        """
-        return self._read(before, days_of=None if any_day else probe, probe=probe)
-
-    def _read(
-        self, before: int | None, days_of: DataFrame | None = None, probe: DataFrame | None = None
-    ) -> DataFrame:
-        # Listed once, so that a reader isn't misled by a settling that ends meanwhile.
-        versions = self._settled.batch_ids()
-        recent = self._unsettled(versions, before)
-        day_folders = self._day_folders(versions, days_of)
-        rows = self._changes.read_batches(recent)
-        if day_folders:
-            settled = self.spark.read.schema(self._settled.schema).parquet(*day_folders)
-            rows = rows.unionByName(settled.withColumn("batch", F.lit(versions[-1])))
+        wanted = None
+        if runs and probe is not None:
+            buckets = F.collect_set(self._bucket(max(run.buckets for run in runs)))
+            wanted = dict(probe.groupBy(self._day.alias(_DAY)).agg(buckets).collect())
+        reader = self.spark.read.schema(self._settled.schema).option("recursiveFileLookup", True)
+        settled = [
+            reader.parquet(*folders).withColumn("batch", F.lit(run.last_batch))
+            for run in runs
+            if (folders := list(self._folders(run, wanted)))
+        ]
+        rows = union_all([self._changes.read_batches(batches), *settled])
         if probe is not None:
             rows = lookup(rows, probe.distinct(), probe.columns, "left_semi")
-        if len(recent) + bool(day_folders) > 1:
+        if len(batches) + len(settled) > 1:
             values = [name for name in self.columns if name not in self.keys]
             merged = (self._merge.get(name, newest)(name).alias(name) for name in values)
             rows = rows.groupBy(*self.keys).agg(*merged)
         return rows.select(*self.columns)
 
-    def _unsettled(self, versions: list[int], before: int | None = None) -> list[int]:
-        return [i for i in self._changes.batch_ids(before) if not versions or i > versions[-1]]
-
-    def _latest_per_day(self, versions: list[int]) -> dict[int, int]:
-        """For each settled day, the latest version that holds it."""
-        known = self._days_by_version
-        days = self._days_by_version = {
-            v: known.get(v) or files.partition_values(self.spark, self._settled.folder(v), _DAY)
-            for v in versions
-        }
-        return {day: version for version in versions for day in days[version]}
-
-    def _day_folders(self, versions: list[int], days_of: DataFrame | None) -> list[str]:
-        latest = self._latest_per_day(versions)
-        if latest and days_of is not None:
-            wanted = days_of.agg(F.collect_set(self._day)).first()[0]
-            latest = {day: latest[day] for day in wanted if day in latest}
-        return [f"{self._settled.folder(version)}/{_DAY}={day}" for day, version in latest.items()]
+    def _size(self, table: AppendTable, *batch_ids: int) -> int:
+        return sum(files.size_of(self.spark, table.folder(batch_id)) for batch_id in batch_ids)
 
     def _settle_if_due(self) -> None:
-        versions = self._settled.batch_ids()
-        recent = self._unsettled(versions)
-        if len(recent) < self.SETTLE_AFTER:
+        runs = self._runs()
+        recent = self._unsettled(runs)
+        is_small = self._size(self._changes, *recent[-1:]) < self.BUCKET_BYTES
+        if len(recent) < self.SETTLE_AFTER and is_small:
             return
         # What the previous settling superseded goes only now, so that its readers could finish.
         self._changes.discard(self._changes.batch_ids(before=recent[0]))
-        in_use = self._latest_per_day(versions).values()
-        self._settled.discard([version for version in versions if version not in in_use])
-
-        touched = self._read(None, days_of=self._changes.read_batches(recent))
-        by_day = touched.withColumn(_DAY, self._day).hint("rebalance", _DAY)
-        self._settled.append(recent[-1], by_day, partition_by=[_DAY])
+        self._settled.discard([*set(self._settled.batch_ids()) - {run.last_batch for run in runs}])
+
+        size, first, taken = self._size(self._changes, *recent), recent[0], []
+        for run in runs:
+            if (run_size := self._size(self._settled, run.last_batch)) > 2 * size:
+                break
+            size, first, taken = size + run_size, run.first_batch, [*taken, run]
+        buckets = 2 ** (size // self.BUCKET_BYTES).bit_length() if self._bucket_by else 1
+        buckets = min(buckets, self.MAX_BUCKETS)
+        place = F.lit(first), F.lit(buckets), self._day, self._bucket(buckets)
+        rows = self._merged(taken, recent).withColumns(dict(zip(_LAYOUT, place)))
+        rows = rows.hint("rebalance", _DAY, _BUCKET).sortWithinPartitions(*_LAYOUT, *self.keys)
+        self._settled.append(recent[-1], rows, partition_by=_LAYOUT)

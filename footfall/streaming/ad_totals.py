@@ -108,7 +108,7 @@ class ClosingDaysJob(StreamJob):
         )
         side_by_side(
             self.spark,
-            lambda: self.late_clicks.append(batch_id, batch.where("is_late")),
+            lambda: self.late_clicks.append_if_any(batch_id, batch.where("is_late")),
             lambda: self.totals.upsert(batch_id, counts),
         )
 

@@ -25,7 +25,7 @@ SLOT_SECONDS = 5
 _BEFORE_FIRST_BATCH = -1
 
 
-def _slot() -> Column:
+def arrival_slot() -> Column:
     return floor_div(F.unix_seconds("arrived_at"), SLOT_SECONDS)
 
 
@@ -36,7 +36,8 @@ def _member() -> Column:
 
 def _user_ad_count_table(spark: SparkSession, folder: str) -> KeyedTable:
     columns = "uid long, click_date date, ads_id long, click_count long"
-    return KeyedTable(spark, f"{folder}/user_ad_counts", columns, USER_AD_DAY, F.col("click_date"))
+    path, day = f"{folder}/user_ad_counts", F.col("click_date")
+    return KeyedTable(spark, path, columns, USER_AD_DAY, day, bucket_by="uid")
 
 
 def running_user_ad_counts(records: DataFrame, zone: str = UTC) -> DataFrame:
@@ -64,6 +65,19 @@ def clicks_in(batch: DataFrame) -> DataFrame:
     return batch.where(is_click()).drop("click_count")
 
 
+def slots_above(threshold: int, totals: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each of a batch's ``totals`` with every ``slot`` whose clicks left it above the threshold."""
+    latest_first = Window.partitionBy(*USER_AD_DAY).orderBy(F.desc("slot"))
+    in_later_slots = F.sum("count").over(latest_first) - F.col("count")
+    return (
+        clicks.join(totals.where(F.col("click_count") > threshold), list(USER_AD_DAY))
+        .groupBy(*totals.columns, arrival_slot().alias("slot"))
+        .count()
+        .withColumn("reached", F.col("click_count") - in_later_slots)
+        .where(F.col("reached") > threshold)
+    )
+
+
 class Blacklist:
     """The stored counts and ban set. A ban covers all ads and never ends."""
 
@@ -73,7 +87,9 @@ class Blacklist:
         self.threshold = threshold
         self.counts = _user_ad_count_table(spark, folder)
         columns = "member string, was_prior boolean, last_free_slot long"
-        self.members = KeyedTable(spark, f"{folder}/blacklist", columns, ["member"])
+        self.members = KeyedTable(
+            spark, f"{folder}/blacklist", columns, ["member"], bucket_by="member"
+        )
         if prior_bans is not None:
             prior = prior_bans.select(_member().alias("member"), F.lit(True).alias("was_prior"))
             self.members.upsert(_BEFORE_FIRST_BATCH, self._banned_at_once(prior))
@@ -83,11 +99,9 @@ class Blacklist:
 
         Given the batch's ``clicks``, a ban also records the slot in which it was earned.
         """
-        exceeded = (
-            totals.where(F.col("click_count") > self.threshold)
-            .withColumn("member", _member())
-            .join(self.members.read(before=batch_id), "member", "left_anti")
-        )
+        over = totals.where(F.col("click_count") > self.threshold).withColumn("member", _member())
+        known = self.members.matching(over.select("member"), before=batch_id)
+        exceeded = over.join(known, "member", "left_anti")
         side_by_side(
             totals.sparkSession,
             lambda: self.counts.upsert(batch_id, totals),
@@ -97,8 +111,8 @@ class Blacklist:
     def gate(self, clicks: DataFrame) -> DataFrame:
         """Add ``passed``: whether the click's user was still free when the click's slot began."""
         named = clicks.withColumn("member", _member())
-        judged = lookup(named, self.members.read(), "member", "left")
-        is_free = F.coalesce(_slot() <= F.col("last_free_slot"), F.col("was_prior").isNull())
+        judged = lookup(named, self.members.matching(named.select("member")), "member", "left")
+        is_free = F.coalesce(arrival_slot() <= F.col("last_free_slot"), F.col("was_prior").isNull())
         return judged.select(*clicks.columns, is_free.alias("passed"))
 
     def _ban(self, batch_id: int, exceeded: DataFrame, clicks: DataFrame | None) -> None:
@@ -115,18 +129,8 @@ class Blacklist:
         return members.withColumn("last_free_slot", F.lit(None).cast("long"))
 
     def _crossing_slots(self, exceeded: DataFrame, clicks: DataFrame) -> DataFrame:
-        """Count back from each total through the batch's slots to the first above the threshold."""
-        latest_first = Window.partitionBy(*USER_AD_DAY).orderBy(F.desc("slot"))
-        in_later_slots = F.sum("count").over(latest_first) - F.col("count")
-        return (
-            clicks.join(exceeded, list(USER_AD_DAY))
-            .groupBy(*exceeded.columns, _slot().alias("slot"))
-            .count()
-            .withColumn("reached", F.col("click_count") - in_later_slots)
-            .where(F.col("reached") > self.threshold)
-            .groupBy("member")
-            .agg(F.min("slot").alias("last_free_slot"))
-        )
+        slots = slots_above(self.threshold, exceeded, clicks)
+        return slots.groupBy("member").agg(F.min("slot").alias("last_free_slot"))
 
 
 class UserAdCountsJob(StreamJob):

@@ -51,6 +51,7 @@ class ClickRunsJob(StreamJob):
             " runs array<struct<first: long, last: long, click_count: long, ads: array<long>>>",
             keys=["uid", "click_date"],
             day=F.col("click_date"),
+            bucket_by="uid",
         )
 
     def transform(self, records: DataFrame) -> DataFrame:

@@ -96,6 +96,7 @@ class ConversionJob(StreamJob):
             keys=[*_STEP, "hour"],
             day=day_of_hour,
             merge={"copies": F.sum},
+            bucket_by="session_id",
         )
         step_type = "struct<second: long, page_id: long>"
         self.borders = KeyedTable(
@@ -103,8 +104,8 @@ class ConversionJob(StreamJob):
             f"{self.folder}/borders",
             f"session_id string, hour long, first {step_type}, last {step_type}",
             keys=["session_id", "hour"],
-            day=day_of_hour,
             merge={"first": F.min, "last": F.max},
+            bucket_by="session_id",
         )
         self.jumps = KeyedTable(
             spark,
@@ -152,7 +153,7 @@ class ConversionJob(StreamJob):
     def _surroundings(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         """The earlier steps that may be neighbours of the ``fresh`` ones."""
         same_hours = self.steps.matching(fresh.select("session_id", "hour"), before=batch_id)
-        borders = self.borders.matching(fresh.select("session_id"), before=batch_id, any_day=True)
+        borders = self.borders.matching(fresh.select("session_id"), before=batch_id)
         border_steps = borders.select(
             "session_id", F.inline(F.array("first", "last")), F.lit(1).alias("copies")
         )

@@ -53,6 +53,7 @@ class ExpiringBansJob(StreamJob):
             " ban struct<arrived_at: long, log_partition: long, log_offset: long, ads_id: long>",
             keys=["uid", "ban"],
             merge={"dropped_clicks": F.sum},
+            bucket_by="uid",
         )
         self.counts = KeyedTable(
             spark,
@@ -61,6 +62,7 @@ class ExpiringBansJob(StreamJob):
             keys=[*USER_AD_DAY, "free_from"],
             day=F.col("click_date"),
             merge={"click_count": F.sum},
+            bucket_by="uid",
         )
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ class ExpiringBansJob(StreamJob):
         return clicks.select(*USER_AD_DAY, *ARRIVAL_ORDER)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.bans.matching(batch.select("uid"), before=batch_id, any_day=True)
+        earlier = self.bans.matching(batch.select("uid"), before=batch_id)
         standing = earlier.groupBy("uid").agg(F.max("ban").alias("ban"))
         with Scratch() as scratch:
             triggers = self._triggers(self._while_free(batch, standing), batch_id, scratch)

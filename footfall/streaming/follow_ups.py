@@ -32,7 +32,8 @@ def _cover_table(
     spark: SparkSession, path: str, key: str, key_type: str, day: Column
 ) -> KeyedTable:
     columns = f"{key} {key_type}, slot long, until long, since long"
-    return KeyedTable(spark, path, columns, [key, "slot"], day, {"until": F.max, "since": F.min})
+    merge = {"until": F.max, "since": F.min}
+    return KeyedTable(spark, path, columns, [key, "slot"], day, merge, bucket_by=key)
 
 
 def _judge(events: DataFrame, cover: KeyedTable, time: str) -> DataFrame:
@@ -56,6 +57,7 @@ class LandingsJob(StreamJob):
             keys=["uid", "slot", "ms", "ads_id"],
             day=day,
             merge={"waiting": F.sum},
+            bucket_by="uid",
         )
         self.totals = KeyedTable(
             spark,
@@ -127,7 +129,9 @@ class AbandonedOrdersJob(StreamJob):
         self.payments = _cover_table(spark, f"{self.folder}/payments", "session_id", "string", day)
         self.clock = SnapshotTable(spark, f"{self.folder}/clock", "second long")
         self.pending = SnapshotTable(spark, f"{self.folder}/pending_orders", columns)
-        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", columns, keys, day)
+        self.alerts = KeyedTable(
+            spark, f"{self.folder}/alerts", columns, keys, day, bucket_by="session_id"
+        )
 
     def transform(self, actions: DataFrame) -> DataFrame:
         flags = (places_order().alias("orders"), makes_payment().alias("pays"))

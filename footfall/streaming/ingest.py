@@ -56,7 +56,7 @@ class IngestJob(StreamJob):
         side_by_side(
             self.spark,
             lambda: self.clicks.append(batch_id, batch.where(is_click())),
-            lambda: self.quarantine.append(batch_id, batch.where(~is_click())),
+            lambda: self.quarantine.append_if_any(batch_id, batch.where(~is_click())),
         )
 
     def result(self) -> DataFrame:

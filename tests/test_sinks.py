@@ -52,7 +52,7 @@ def test_upsert_replaces_adds_and_ignores_repeats(spark, tmp_path):
     assert_rows(table.read(before=1), first)
 
 
-def test_settling_rewrites_touched_days_and_spares_earlier_runs(spark, tmp_path, monkeypatch):
+def test_settling_keeps_all_rows_and_spares_earlier_runs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "SETTLE_AFTER", 2)
     earlier_run, table = keyed_table(spark, tmp_path), keyed_table(spark, tmp_path)
     earlier_run.upsert(0, frame(spark, KEYED_COLUMNS, [(MONDAY, "a", "0", 1)]))
@@ -62,10 +62,22 @@ def test_settling_rewrites_touched_days_and_spares_earlier_runs(spark, tmp_path,
     reader = keyed_table(spark, tmp_path)
     assert_rows(reader.read(), [(MONDAY, "a", "0", 1), (TUESDAY, "a", "8", 8)])
     assert batches_in(tmp_path / "changes") == [0, 6, 7, 8]
-    assert batches_in(tmp_path / "settled") == [1, 5, 7]
+    assert 3 not in batches_in(tmp_path / "runs")
     tuesday = table.matching(frame(spark, "day date", [(TUESDAY,)]), before=8)
     assert_rows(tuesday, [(TUESDAY, "a", "7", 7)])
-    assert all("settled/batch=7" in file for file in tuesday.inputFiles())
+    assert all("epoch_day=17890" in file for file in tuesday.inputFiles())
+
+
+def test_small_batches_neither_rewrite_nor_scan_a_large_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "SETTLE_AFTER", 2)
+    monkeypatch.setattr(KeyedTable, "BUCKET_BYTES", 50_000)
+    table = KeyedTable(spark, str(tmp_path), "id long, n long", ["id"], None, {"n": F.sum}, "id")
+    for batch_id, rows in enumerate([200_000, *[1] * 7]):
+        table.upsert(batch_id, spark.range(rows).selectExpr("id", "1L AS n"))
+    assert spark.read.parquet(f"{tmp_path}/runs").count() < 200_010
+    found = table.matching(spark.range(1))
+    assert_rows(found, [(0, 8)])
+    assert spark.read.parquet(*found.inputFiles()).count() < 15_000
 
 
 def test_a_reader_sees_whole_batches_while_the_writer_settles(spark, tmp_path, monkeypatch):

@@ -20,7 +20,7 @@ from footfall.sources.schemas import ACTIONS, AD_LOG, PRIOR_BANS, USERS
 from footfall.sources.tables import read_table, stream_table
 from footfall.streaming.ad_totals import AudienceJob, ClosingDaysJob, TopAdsJob
 from footfall.streaming.ad_windows import BusiestHourJob, LastHourJob
-from footfall.streaming.bans import BlacklistJob, GateJob
+from footfall.streaming.bans import BlacklistJob, GateJob, UserAdCountsJob
 from footfall.streaming.clickers import ClickRunsJob, HeavyClickersJob, approx_heavy_ad_clickers
 from footfall.streaming.clickstream import ConversionJob, TopCategoriesJob
 from footfall.streaming.expiring_bans import ExpiringBansJob, stream_expiring_bans
@@ -59,6 +59,7 @@ JOB_GROUPS = {
         "stream_abandoned_orders": AbandonedOrdersJob,
     },
     "realtime": {
+        "user_ad_counts": UserAdCountsJob,
         "ad_realtime_job": RealtimeJob,
         "ad_realtime_gated_job": partial(RealtimeJob, gate=True),
     },
