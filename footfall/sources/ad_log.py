@@ -17,7 +17,7 @@ from footfall.functions.times import (
     on_clock_of,
     second_of,
 )
-from footfall.operators.frames import with_computed_once
+from footfall.operators.frames import union_all, with_computed_once
 from footfall.sources.schemas import AD_LOG
 from footfall.sources.tables import read_table
 
@@ -108,3 +108,19 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str = AD_LOG, **optio
     defaults = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
     reader = spark.readStream.format("kafka").options(**(defaults | options))
     return from_kafka_messages(reader.load())
+
+
+def with_clock(records: DataFrame, clock: DataFrame | None = None) -> DataFrame:
+    """Add a clock's ticks to the log, so that the last hour slides while no record arrives.
+
+    ``clock`` is a stream with the column ``timestamp``; by default it is real time. A job's folder
+    is for runs with a clock or for runs without, because its checkpoint counts the sources.
+    """
+    if clock is None:
+        clock = records.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return union_all([records, clock.select(F.col("timestamp").alias("arrived_at"))])
+
+
+def is_tick() -> Column:
+    """Whether a row is a tick of :func:`with_clock` and not a record."""
+    return F.col("log_offset").isNull() & F.col("arrived_at").isNotNull()

@@ -16,7 +16,7 @@ from footfall.operators.ordered import with_trailing_sum
 from footfall.plans.ads import count_clicks, minute_counts_json, sum_clicks
 from footfall.sinks.folders import SnapshotTable
 from footfall.sinks.keyed import KeyedTable
-from footfall.sources.ad_log import parse_clicks
+from footfall.sources.ad_log import is_click, is_tick, parse_clicks, parse_records
 from footfall.sources.schemas import AD_LOG
 from footfall.sources.tables import stream_table
 from footfall.streaming.job import StreamJob
@@ -35,7 +35,7 @@ class LastHour:
         self.view = SnapshotTable(spark, f"{folder}/last_hour", columns)
 
     def slide(self, batch_id: int, clicks: DataFrame) -> None:
-        """Move the window to the latest click. All clicks move it; those that ``passed`` count."""
+        """Move the window to the latest click or tick. Only clicks that ``passed`` count."""
         arrivals = clicks.select(
             floor_div(F.unix_seconds("arrived_at"), PANE_SECONDS).alias("pane"),
             "ads_id",
@@ -58,10 +58,11 @@ class LastHourJob(StreamJob):
         self.last_hour = LastHour(spark, self.folder)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return parse_clicks(records).select("arrived_at", "local_second", "ads_id")
+        moments = parse_records(records).where(is_click() | is_tick())
+        return moments.select("arrived_at", "local_second", "ads_id", is_click().alias("passed"))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.last_hour.slide(batch_id, batch.withColumn("passed", F.lit(True)))
+        self.last_hour.slide(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.last_hour.view.read()

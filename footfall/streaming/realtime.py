@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.text import composite_key
 from footfall.functions.times import UTC
@@ -11,7 +12,7 @@ from footfall.operators.frames import union_all
 from footfall.plans.ads import PLACE_AD_DAY, USER_AD_DAY, sum_clicks
 from footfall.plans.fraud import BAN_THRESHOLD
 from footfall.sinks.key_value import KeyValueMirror
-from footfall.sources.ad_log import is_click
+from footfall.sources.ad_log import is_click, is_tick
 from footfall.sources.schemas import AD_LOG, PRIOR_BANS
 from footfall.sources.tables import read_table, stream_table
 from footfall.streaming.ad_totals import PlaceTotals
@@ -96,7 +97,9 @@ class RealtimeJob(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         clicks, totals = clicks_in(batch), totals_in(batch)
-        updates = [lambda: self.quarantine.append(batch_id, batch.where(~is_click()))]
+        ticks = batch.where(is_tick()).select("arrived_at", F.lit(False).alias("passed"))
+        unreadable = batch.where(~is_click() & ~is_tick())
+        updates = [lambda: self.quarantine.append_if_any(batch_id, unreadable)]
         if self.gate:
             self.blacklist.update(batch_id, totals, clicks)
             judged = self.blacklist.gate(clicks)
@@ -108,7 +111,8 @@ class RealtimeJob(StreamJob):
             self.places.add(batch_id, judged.where("passed"))
             self.places.rank(batch_id)
 
-        updates += [update_places, lambda: self.last_hour.slide(batch_id, judged)]
+        moments = union_all([judged, ticks])
+        updates += [update_places, lambda: self.last_hour.slide(batch_id, moments)]
         side_by_side(self.spark, *updates)
         if self.mirror:
             self._send_changes(self.mirror, batch_id)
@@ -124,6 +128,12 @@ class RealtimeJob(StreamJob):
         )
         return union_all(views)
 
+    def _writer(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
+        # No batch brings the prior bans, so the server gets the whole set at every start.
+        if self.mirror:
+            self.mirror.add_members(blacklist_entries(self.blacklist.members.read()))
+        return super()._writer(streams)
+
     def _send_changes(self, mirror: KeyValueMirror, batch_id: int) -> None:
         totals, view = self.places.totals, self.last_hour.view
         touched_totals = totals.matching(totals.changes(batch_id).select("click_date", "ads_id"))
@@ -150,3 +160,11 @@ def ad_realtime_job(
 def ad_realtime_gated_job(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:
     """The serving store with the gate on: the ad views see only clicks of users not yet banned."""
     return ad_realtime_job(spark, source, folder, gate=True)
+
+
+def ad_realtime_local_days(
+    spark: SparkSession, source: str, folder: str | None = None, zone: str = "+08:00"
+) -> DataFrame:
+    """The serving store with the days and minutes of the shop's zone, an offset or a region."""
+    job = RealtimeJob(spark, folder, read_table(spark, source, PRIOR_BANS), zone=zone)
+    return job.catch_up(stream_table(spark, source, AD_LOG))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.sinks.key_value import KeyValueMirror
-from footfall.sources.ad_log import from_kafka_messages, parse_clicks
+from footfall.sources.ad_log import from_kafka_messages, parse_clicks, with_clock
 from footfall.sources.schemas import AD_LOG
 from footfall.sources.tables import conform, stream_table
 from footfall.streaming.ad_totals import ClosingDaysJob
 from footfall.streaming.ingest import IngestJob, consume_from_latest
+from footfall.streaming.moderation import ModeratedGateJob
 from footfall.streaming.realtime import RealtimeJob
 from tests.comparing import assert_rows, rows_of
 from tests.rows import at, deliver, frame, line, log
@@ -97,7 +99,8 @@ def test_mirror_ends_up_equal_to_the_store(spark, tmp_path):
             return record
 
     mirror = KeyValueMirror(RecordingClient, commands_per_trip=2)
-    job = RealtimeJob(spark, str(tmp_path / "job"), threshold=2, mirror=mirror)
+    prior_bans = frame(spark, "uid string", [("7",), ("8",)])
+    job = RealtimeJob(spark, str(tmp_path / "job"), prior_bans, threshold=2, mirror=mirror)
     for batch in (sum(BATCHES, []), log((3610, line(3_610_000, ad=2)))):
         deliver(tmp_path, AD_LOG, batch)
         job.catch_up(stream_table(spark, str(tmp_path), AD_LOG))
@@ -148,3 +151,31 @@ def test_kafka_messages_become_log_records(spark):
     clicks = parse_clicks(conform(from_kafka_messages(messages), AD_LOG))
     parsed = clicks.select("log_partition", "log_offset", "arrived_at", "area")
     assert_rows(parsed, [(2, 7, at(1), "南")])
+
+
+def test_real_time_moves_the_last_hour_past_a_silent_log(spark, tmp_path):
+    deliver(tmp_path, AD_LOG, BATCHES[0])
+    job = RealtimeJob(spark, str(tmp_path / "job"))
+    query = job.start(with_clock(stream_table(spark, str(tmp_path), AD_LOG)), interval="1 second")
+    deadline = time.monotonic() + 120
+    while len(query.recentProgress) < 2 and time.monotonic() < deadline:
+        query.awaitTermination(1)
+    query.stop()
+    store = store_of(job)
+    assert "UserAdsCount" in store and "last_hour_ads_click" not in store
+    assert job.quarantine.read().isEmpty()
+
+
+def test_moderators_ban_and_release_between_batches(spark, tmp_path):
+    def deliver_and_run(*arrivals):
+        deliver(tmp_path, AD_LOG, log(*arrivals))
+        job = ModeratedGateJob(spark, str(tmp_path / "job"), threshold=1)
+        return job.catch_up(stream_table(spark, str(tmp_path), AD_LOG))
+
+    deliver_and_run((0, line()), (1, line()), (5, line()), (6, line(uid=2)))
+    moderator = ModeratedGateJob(spark, str(tmp_path / "job"))
+    moderator.edit(frame(spark, "user_id long", [(1,)]), banned=False)
+    moderator.edit(frame(spark, "user_id long", [(2,)]), banned=True)
+    # User 1 is dropped until their slot ends, passes once, and thereby earns a new ban.
+    tallies = deliver_and_run((9, line()), (10, line()), (11, line(uid=2, ad=2)), (15, line()))
+    assert_rows(tallies, [(1, 3, 3, True), (2, 1, 1, True)])
