@@ -43,11 +43,23 @@ def city_split(counts: str) -> Column:
 
 
 def register_city_count(spark: SparkSession) -> None:
-    """Offer the summary to SQL, as ``city_count(collect_list(struct(city_name, clicks)))``."""
+    """Offer the summary to SQL, in two forms.
+
+    ``city_count(collect_list(city_name), count(*))`` needs one grouping, but gathers each group's
+    names; the count may be left out where no name is null. For groups of any size,
+    ``weighted_city_count(collect_list(struct(city_name, clicks)))`` takes clicks counted per city.
+    """
+    define = "CREATE OR REPLACE TEMPORARY FUNCTION"
+    spark.sql(
+        f"""{define} weighted_city_count(counts ARRAY<STRUCT<city_name: STRING, clicks: BIGINT>>)
+        RETURNS STRING RETURN {_summary("counts")}"""
+    )
+    named = """transform(array_distinct(names), town -> named_struct(
+        'city_name', town, 'clicks', bigint(size(names) - size(array_remove(names, town)))))"""
+    unnamed = "named_struct('city_name', string(NULL), 'clicks', coalesce(total - size(names), 0))"
     spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION city_count(
-            counts ARRAY<STRUCT<city_name: STRING, clicks: BIGINT>>
-        ) RETURNS STRING RETURN {_summary("counts")}
-        """
+        f"""{define} city_count(names ARRAY<STRING>, total BIGINT DEFAULT NULL) RETURNS STRING
+        RETURN transform(
+            array(array_append({named}, {unnamed})), counts -> {_summary("counts")}
+        )[0]"""
     )

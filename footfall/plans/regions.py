@@ -22,7 +22,7 @@ WITH per_city AS (
 )
 SELECT category_id,
        sum(clicks) AS click_count,
-       city_count(collect_list(struct(city_name, clicks))) AS city_remark
+       weighted_city_count(collect_list(struct(city_name, clicks))) AS city_remark
 FROM per_city
 GROUP BY category_id
 """

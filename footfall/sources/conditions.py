@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -77,22 +75,6 @@ class Conditions:
         )
         return _between("age", low, high)
 
-    def covers_lists(self) -> Column:
-        """Whether an action, paired with its user, is in all the lists that are set."""
-        lists = {
-            "professional": self.professionals,
-            "gender": self.genders,
-            "city_id": self.cities,
-            "search_keyword": self.keywords,
-            "click_category_id": self.categories,
-        }
-        tests = (
-            F.col(name).cast("string").isin([str(entry) for entry in entries])
-            for name, entries in lists.items()
-            if entries
-        )
-        return reduce(and_, tests, F.lit(True))
-
     def flow_jumps(self) -> list[str]:
         """The distinct neighbouring pairs of the page flow, each written ``a-b``."""
         pairs = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -24,7 +25,8 @@ from footfall.plans.selection import select_actions
 from footfall.sinks.reports import ParquetReports
 from footfall.sources.conditions import Conditions
 from footfall.sources.schemas import ACTIONS, USERS
-from tests.comparing import assert_rows, rows_of
+from footfall.sources.tables import read_tables
+from tests.comparing import assert_rows, plan_of, rows_of
 from tests.rows import action, frame, table_frame
 
 
@@ -91,7 +93,7 @@ def test_leading_products_keep_ties_and_promote_nobody(spark, known):
 def test_city_count_in_sql_adds_up_equal_names_and_never_lists_null(spark):
     register_city_count(spark)
     summary = spark.sql(
-        """SELECT city_count(collect_list(struct(town, n)))
+        """SELECT weighted_city_count(collect_list(struct(town, n)))
            FROM VALUES ('a', 1), ('b', 1), ('a', 1), (NULL, 5) AS counts(town, n)"""
     )
     assert summary.first()[0] == "a点击数：2,占比：25.0%,b点击数：1,占比：12.5%,其他点击数：5,占比：62.5%"
@@ -141,11 +143,26 @@ def test_unusable_conditions_are_refused(spark, text):
         Conditions.from_json(spark, text)
 
 
-def test_submitted_conditions_may_take_several_scans(spark, messy_shop, tmp_path, monkeypatch):
-    in_one_scan = rows_of(submitted.audience_per_condition(spark, messy_shop))
-    monkeypatch.setattr(submitted, "CONDITIONS_PER_SCAN", 3)
+def test_city_count_in_sql_takes_plain_names(spark):
+    register_city_count(spark)
+    remarks = spark.sql(
+        """SELECT city_count(collect_list(town)), city_count(collect_list(town), count(*))
+           FROM VALUES ('a'), ('a'), (NULL), (NULL) AS clicks(town)"""
+    )
+    texts = "a点击数：2,占比：100.0%,其他点击数：0,占比：0.0%", "a点击数：2,占比：50.0%,其他点击数：2,占比：50.0%"
+    assert_rows(remarks, [texts])
+
+
+def test_a_thousand_conditions_share_one_scan(spark, messy_shop, tmp_path):
+    many = spark.range(1000).selectExpr("id AS condition_id", "printf('{endAge:%d}', id) AS params")
+    conditions = submitted.usable_conditions(many, ParquetReports(spark, str(tmp_path)))
+    ranking = submitted.rank_categories(*read_tables(spark, messy_shop, ACTIONS, USERS), conditions)
+    assert len(re.findall("FileScan parquet .*click_category_id", plan_of(ranking))) == 1
+
+
+def test_unusable_conditions_are_set_aside(spark, messy_shop, tmp_path):
     store = ParquetReports(spark, str(tmp_path))
-    assert_rows(submitted.audience_per_condition(spark, messy_shop, store), in_one_scan)
+    submitted.audience_per_condition(spark, messy_shop, store)
     set_aside = store.read(submitted.UNUSABLE_TABLE).groupBy("problem").count()
     assert_rows(set_aside, [("bad_age", 2), ("not_a_json_object", 4)])
 
