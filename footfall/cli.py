@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.times import UTC
 from footfall.jobs.reports import offline_reports_job, top_products_per_area
-from footfall.jobs.warehouse import load_tables
+from footfall.jobs.warehouse import load_tables, run_report
 from footfall.plans.fraud import BAN_THRESHOLD
 from footfall.session import build_session
 from footfall.sinks.key_value import KeyValueMirror
 from footfall.sinks.reports import JdbcReports, ParquetReports, ReportStore
-from footfall.sources.ad_log import stream_kafka
+from footfall.sources.ad_log import stream_kafka, with_clock
 from footfall.sources.conditions import STANDARD_CONDITIONS
 from footfall.sources.schemas import AD_LOG, PRIOR_BANS
 from footfall.sources.tables import read_table, stream_table
@@ -32,6 +32,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        _show(result)
+
+
 def _report_store(spark: SparkSession, args: Namespace) -> ReportStore:
     if args.output:
         return ParquetReports(spark, args.output)
@@ -70,6 +77,11 @@ def top_products(spark: SparkSession, args: Namespace) -> None:
     _show(top_products_per_area(spark, args.source, _report_store(spark, args)))
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer a report given as SQL over the four shop tables."""
+    _deliver(run_report(spark, args.source, args.report), args.output)
+
+
 def realtime(spark: SparkSession, args: Namespace) -> None:
     """Keep the five ad views current."""
     prior_bans = None if args.no_prior_bans else read_table(spark, args.source, PRIOR_BANS)
@@ -80,6 +92,8 @@ def realtime(spark: SparkSession, args: Namespace) -> None:
         records = stream_kafka(spark, args.kafka, args.topic)
     else:
         records = stream_table(spark, args.source, AD_LOG, args.files_per_batch)
+    if args.wall_clock:
+        records = with_clock(records)
     if args.once:
         _show(job.catch_up(records).groupBy("store_key").count().orderBy("store_key"))
     else:
@@ -88,11 +102,7 @@ def realtime(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any query with its default parameters."""
-    result = args.query(spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(args.query(spark, args.source), args.output)
 
 
 def build_parser() -> ArgumentParser:
@@ -119,6 +129,10 @@ def build_parser() -> ArgumentParser:
     report_command(reports).add_argument("--conditions", default=STANDARD_CONDITIONS, help="JSON")
     report_command(top_products)
 
+    arguments = command(sql)
+    arguments.add_argument("report", help="SQL text")
+    arguments.add_argument("--output", help="new folder for the result; by default it is shown")
+
     arguments = command(realtime)
     arguments.add_argument("folder", help="where the views and the job's progress are kept")
     arguments.add_argument("--gate", action="store_true", help="leave out banned users' clicks")
@@ -127,6 +141,7 @@ def build_parser() -> ArgumentParser:
     arguments.add_argument("--interval", default=DEFAULT_INTERVAL)
     arguments.add_argument("--time-zone", default=UTC, help="zone of the days and minutes")
     arguments.add_argument("--files-per-batch", type=int, help="for files in arrival order")
+    arguments.add_argument("--wall-clock", action="store_true", help="slide the hour while idle")
     arguments.add_argument("--once", action="store_true", help="catch up, then stop")
     arguments.add_argument("--kafka", metavar="SERVERS", help="read the log from Kafka")
     arguments.add_argument("--topic", default=AD_LOG)

@@ -1,4 +1,4 @@
-"""Loading the shop's tables into the catalog."""
+"""Loading the shop's tables into the catalog, and SQL reports over them."""
 
 from __future__ import annotations
 
@@ -7,30 +7,48 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.catalog import new_database, replace_table
+from footfall.functions.city_split import register_city_count
 from footfall.functions.numbers import sum_if
 from footfall.operators.frames import union_all
 from footfall.sources.schemas import ACTIONS, CITIES, PRODUCTS, USERS
-from footfall.sources.tables import CATALOG_PREFIX, conform, read_table, table_path
-from footfall.workspace import new_folder, side_by_side
+from footfall.sources.tables import CATALOG_PREFIX, read_table, read_tables
+from footfall.workspace import side_by_side
 
 SHOP_TABLES = (ACTIONS, USERS, PRODUCTS, CITIES)
 
+# Cities and users are counted side by side, so that no group's clicks are gathered in one place.
+CLICKS_BY_PROFESSION_AND_SELLER = """
+WITH counted AS (
+    SELECT date, professional, extend_info, city_name, user_id, count(*) AS clicks
+    FROM user_visit_action
+    JOIN user_info USING (user_id)
+    JOIN product_info ON product_id = click_product_id
+    JOIN city_info USING (city_id)
+    WHERE click_product_id > 0
+    GROUP BY date, professional, extend_info, GROUPING SETS ((city_name), (user_id))
+), grouped AS (
+    SELECT date, professional, extend_info,
+           sum(clicks) FILTER (WHERE user_id IS NULL) AS click_count,
+           count(user_id) AS user_count,
+           collect_list(struct(city_name, clicks)) FILTER (WHERE user_id IS NULL) AS cities
+    FROM counted
+    GROUP BY date, professional, extend_info
+)
+SELECT * EXCEPT (cities), weighted_city_count(cities) AS city_remark FROM grouped
+"""
+
 
 def load_tables(spark: SparkSession, folder: str, database: str) -> None:
     """Replace the shop's tables in ``database`` with the files in ``folder``.
 
     All schemas are checked first, so one malformed file leaves every table as it was.
     """
-
-    def checked(table: str) -> DataFrame:
-        return conform(spark.read.parquet(table_path(folder, table)), table)
-
-    def replace(table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(f"{database}.{table}", format="parquet", mode="overwrite")
-
-    inputs = side_by_side(spark, *(partial(checked, table) for table in SHOP_TABLES))
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    side_by_side(spark, *(partial(replace, *load) for load in zip(SHOP_TABLES, inputs)))
+    actions, *others = read_tables(spark, folder, *SHOP_TABLES)
+    # Files and row groups that hold few dates let the reports' date bounds skip the rest.
+    actions = actions.repartitionByRange("date", "action_time", "session_id")
+    inputs = zip([actions.sortWithinPartitions("date"), *others], SHOP_TABLES)
+    side_by_side(spark, *(partial(replace_table, rows, database, name) for rows, name in inputs))
 
 
 def profile_table(rows: DataFrame, name: str) -> DataFrame:
@@ -55,21 +73,34 @@ def profile_table(rows: DataFrame, name: str) -> DataFrame:
     return frequencies.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
-def _scratch_database(spark: SparkSession) -> str:
-    folder = new_folder(spark, "warehouse")
-    name = folder.rpartition("/")[2].replace("-", "_")
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :path", {"name": name, "path": folder})
-    return name
-
-
 def warehouse_load(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Load the four shop tables into a catalog database, and profile what is stored.
 
     Without a ``database``, a new one is made in the cluster's shared folder.
     """
-    database = database or _scratch_database(spark)
+    database = database or new_database(spark)
     load_tables(spark, source, database)
     return union_all(
         profile_table(read_table(spark, CATALOG_PREFIX + database, table), table)
         for table in SHOP_TABLES
     )
+
+
+def run_report(spark: SparkSession, source: str, report: str) -> DataFrame:
+    """Answer SQL text over the shop's tables, which it names plainly, and ``city_count``."""
+    for table in SHOP_TABLES:
+        read_table(spark, source, table).createOrReplaceTempView(table)
+    register_city_count(spark)
+    return spark.sql(report)
+
+
+def catalog_sql_job(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+    """Product clicks per day, profession and seller, split by city, in SQL over catalog tables.
+
+    A source that isn't in the catalog yet is loaded first.
+    """
+    if not source.startswith(CATALOG_PREFIX):
+        database = database or new_database(spark)
+        load_tables(spark, source, database)
+        source = CATALOG_PREFIX + database
+    return run_report(spark, source, CLICKS_BY_PROFESSION_AND_SELLER)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import files
+from footfall.catalog import find_table
 from footfall.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -37,14 +38,14 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def _catalog_name(source: str, table: str) -> str:
-    return f"{source.removeprefix(CATALOG_PREFIX)}.{table}"
+def _catalog_name(spark: SparkSession, source: str, table: str) -> str:
+    return find_table(spark, source.removeprefix(CATALOG_PREFIX), table)
 
 
 def read_undeclared_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """A table with whichever columns it has."""
     if source.startswith(CATALOG_PREFIX):
-        return spark.table(_catalog_name(source, table))
+        return spark.table(_catalog_name(spark, source, table))
     return spark.read.parquet(table_path(source, table))
 
 
@@ -70,7 +71,7 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if source.startswith(CATALOG_PREFIX):
-        return conform(reader.table(_catalog_name(source, table)), table)
+        return conform(reader.table(_catalog_name(spark, source, table)), table)
     path = table_path(source, table)
     if files.is_file(spark, path):
         # The file source takes folders and patterns, so a single file is named by a pattern.

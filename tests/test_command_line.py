@@ -1,6 +1,9 @@
 """Each command runs its job and stores the result."""
 
+import os
 import re
+import subprocess
+import sys
 import uuid
 from pathlib import Path
 
@@ -49,3 +52,16 @@ def test_the_list_of_queries_names_each_one():
     text = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
     listed = {f"footfall.{name}" for name in re.findall(r"^\| `(\S+)`", text, re.MULTILINE)}
     assert listed == {f"{query.__module__}.{name}" for name, query in QUERIES.items()}
+
+
+def test_separate_processes_load_load_again_and_report(empty_shop, messy_shop, tmp_path):
+    def run(*arguments: str) -> str:
+        environment = {**os.environ, "PYTHONPATH": str(Path(__file__).parent.parent)}
+        command = [sys.executable, "-m", "footfall", *arguments]
+        return subprocess.check_output(
+            command, cwd=tmp_path, env=environment, text=True, timeout=300
+        )
+
+    run("load", empty_shop, "shop")
+    run("load", messy_shop, "shop")
+    assert "|true" in run("sql", "catalog:shop", "SELECT count(*) > 0 FROM user_visit_action")

@@ -59,8 +59,17 @@ def test_a_rerun_replaces_only_the_days_it_writes(spark, tmp_path):
 def test_merged_loads_equal_one_count_however_often_they_are_offered(spark, messy_shop, tmp_path):
     loads = [table_frame(spark, ACTIONS, messy_tables()[ACTIONS][i::3]) for i in range(3)]
     counts = DailyCategoryCounts(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="load 0 must be merged before load 1"):
+        counts.merge(1, loads[1])
     for number in (0, 1, 1, 2, 0):
         counts.merge(number, loads[number])
     with pytest.raises(ValueError, match="load 3 must be merged before load 4"):
         counts.merge(4, loads[0])
     assert_matches_sql(counts.read(), messy_shop, sql_definition("daily_category_counts"))
+
+
+def test_a_folder_table_without_a_declared_column_fails_the_report(spark, tmp_path):
+    source = write_source(tmp_path)
+    pq.write_table(pa.table({"user_id": [1]}), tmp_path / "user_info.parquet")
+    with pytest.raises(SchemaMismatch, match="age should be int but is missing"):
+        filtered_actions(spark, source)
