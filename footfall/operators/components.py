@@ -46,7 +46,8 @@ def _steps_with_work(edges: DataFrame) -> list[Callable[[DataFrame], DataFrame]]
 
 
 def lowest_reachable(links: DataFrame) -> DataFrame:
-    """A stored table of each ``node`` that links lead to a smaller one, the smallest as ``component``.
+    """A stored table of each ``node`` that links lead to a smaller one, the smallest as
+    ``component``.
 
     ``links`` has columns ``a`` and ``b``.
     """

@@ -141,23 +141,29 @@ def similar_sets(items: DataFrame, threshold: Fraction, min_size: int = 1) -> Da
 
     ``items`` has one row per ``member`` and ``group``, and is read more than once. This is prefix
     filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
-    similar sets must meet among their rarest items, so only those pair anybody. Sizes and positions
-    rule out most pairs that meet, and the rest are counted in full. No similar pair is missed.
+    similar sets must meet among their rarest items, and among still fewer of the smaller set's, so
+    only those pair anybody. Sizes and positions rule out most pairs that meet, and the rest are
+    counted in full. No similar pair is missed.
     """
     p, q = threshold.numerator, threshold.denominator
     ranked = materialize(_rarest_first(items, min_size))
-    prefixes = ranked.withColumn("suffix", ceil_div(F.col("size") * p, q) - 1).where(
-        F.col("position") <= F.col("size") - F.col("suffix")
-    )
+    size, following = F.col("size"), F.col("size") - F.col("position")
+    prefixes = ranked.withColumns(
+        {
+            "member": F.struct("size", F.col("member").alias("id")),
+            "suffix": ceil_div(size * p, q) - 1,
+            "suffix_if_smaller": ceil_div(size * 2 * p, p + q) - 1,
+        }
+    ).where(following >= F.col("suffix"))
     a, b = F.col("a"), F.col("b")
-    unseen = F.least(
-        a["size"] - a["position"], b["size"] - b["position"], F.greatest(a["suffix"], b["suffix"])
-    )
+    longer_suffix = F.greatest(a["suffix_if_smaller"], b["suffix"])
+    unseen = F.least(a["size"] - a["position"], b["size"] - b["position"], longer_suffix)
+    ids = "a.member.id", "b.member.id"
     candidates = (
-        tiled_pairs(with_group_size(prefixes))
-        .where(F.greatest(a["size"], b["size"]) * p <= F.least(a["size"], b["size"]) * q)
+        tiled_pairs(with_group_size(prefixes), may_lead=following >= F.col("suffix_if_smaller"))
+        .where(b["size"] * p <= a["size"] * q)
         .withColumn("sizes", a["size"] + b["size"])
-        .groupBy(a["member"].alias("a"), b["member"].alias("b"), "sizes")
+        .groupBy(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), "sizes")
         .agg((F.count("*") + F.min(unseen)).alias("at_most"))
         .where(F.col("at_most") * (p + q) >= F.col("sizes") * p)
     )

@@ -74,21 +74,29 @@ def credit_linearly(clicks: DataFrame, actions: DataFrame, horizon: int = DAY) -
 
     One sweep through each user's day tracks how many clicks reach the present second, and sums up
     the orders and their shares per click. What a click earns is the growth of these sums between
-    its two borders. A task sees at most one row per ad and second of the day.
+    its two borders. The sweep sees one row per second, whatever the user's traffic; the borders of
+    the single ads stay spread over the tasks and look the sums up.
     """
     orders = _orders_per_second(actions).withColumn("day", floor_div("second", DAY))
-    timeline = union_all([_reach_borders(clicks, horizon), orders]).fillna(0, ["change", "orders"])
+    borders, moment = _reach_borders(clicks, horizon), ["uid", "day", "second"]
     of_ad = Window.partitionBy("uid", "day", "ads_id").orderBy("second")
-    of_user = Window.partitionBy("uid", "day").orderBy("second", "orders")
+    of_user = Window.partitionBy("uid", "day").orderBy("second")
+    earlier = of_user.rowsBetween(Window.unboundedPreceding, -1)
     change = F.col("change")
     ad_clicks = F.sum(change).over(of_ad)
-    share = F.coalesce(F.try_divide("orders", "touches"), F.lit(0.0))
+    ad_change = (ad_clicks > 0).cast("int") - (ad_clicks > change).cast("int")
+    sums = (
+        union_all([borders, orders])
+        .groupBy(*moment)
+        .agg(F.sum("change").alias("change"), F.sum("orders").alias("orders"))
+        .withColumn("share", F.try_divide("orders", F.sum(change).over(of_user)))
+        .select(*moment, F.sum("orders").over(earlier), F.sum("share").over(earlier))
+        .toDF(*moment, "orders_so_far", "shares_so_far")
+        .fillna(0, ["orders_so_far", "shares_so_far"])
+    )
     return (
-        timeline.withColumn("touches", F.sum(change).over(of_user))
-        .withColumn("orders_so_far", F.sum("orders").over(of_user))
-        .withColumn("shares_so_far", F.sum(share).over(of_user))
-        .withColumn("ad_change", (ad_clicks > 0).cast("int") - (ad_clicks > change).cast("int"))
-        .where(F.col("ads_id").isNotNull())
+        borders.withColumn("ad_change", ad_change)
+        .join(sums.repartition(*moment), moment)
         .groupBy("ads_id")
         .agg(
             F.sum(-change * F.col("shares_so_far")).alias("credit"),

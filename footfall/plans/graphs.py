@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from footfall.operators.communities import find_communities
 from footfall.operators.components import connected_components
 from footfall.operators.joins import lookup
 from footfall.operators.pairs import pairs_sharing, with_group_size
-from footfall.plans.fraud import click_beats
 from footfall.operators.propagation import fixed_point
+from footfall.plans.fraud import click_beats
 from footfall.plans.steps import collapse_steps, link_steps, product_moves, product_steps
 from footfall.sources.actions import in_sessions
 from footfall.sources.ad_log import read_clicks
@@ -22,9 +20,6 @@ from footfall.sources.schemas import ACTIONS
 from footfall.sources.tables import read_table
 from footfall.workspace import materialize
 
-# Up to this many pages, a chain's matrix takes 8 MB at most and is solved directly.
-MAX_DIRECT_PAGES = 1000
-
 
 def rank_products(actions: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each clicked product's PageRank, with the moves between products as weighted edges.
@@ -79,22 +74,8 @@ def _count_chain_steps(actions: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """The fixed point of a small chain. Every session ends, so the system is never singular."""
-    known = pages.select("node", "base").toArrow().sort_by("node")
-    ids, flows = known["node"].to_numpy(), links.toArrow()
-    matrix = np.eye(len(ids))
-    rows, columns = (np.searchsorted(ids, flows[end].to_numpy()) for end in ("target", "source"))
-    matrix[rows, columns] -= flows["weight"].to_numpy()
-    values = np.linalg.solve(matrix, known["base"].to_numpy())
-    return pages.sparkSession.createDataFrame(pa.table({"node": ids, "value": values}))
-
-
-def order_probabilities(actions: DataFrame, max_direct: int = MAX_DIRECT_PAGES) -> DataFrame:
-    """Per page, the chance that the Markov chain of observed steps ends in an order from there.
-
-    The matrix of a site with more than ``max_direct`` pages stays distributed and is iterated.
-    """
+def order_probabilities(actions: DataFrame) -> DataFrame:
+    """Per page, the chance that the Markov chain of observed steps ends in an order from there."""
     counts = materialize(_count_chain_steps(actions))
     pages = counts.groupBy(F.col("page_id").alias("node")).agg(
         F.sum("steps").alias("step_count"),
@@ -109,9 +90,8 @@ def order_probabilities(actions: DataFrame, max_direct: int = MAX_DIRECT_PAGES)
             (F.col("steps") / F.col("step_count")).alias("weight"),
         )
     )
-    solve = _solve_directly if pages.count() <= max_direct else fixed_point
     probability = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
-    return pages.join(solve(pages, links), "node").select(
+    return pages.join(fixed_point(pages, links), "node").select(
         F.col("node").alias("page_id"), "step_count", probability.alias("order_probability")
     )
 
@@ -165,11 +145,11 @@ def _twins(memberships: DataFrame, min_beats: int) -> DataFrame:
     sets = members.groupBy("fingerprint").agg(
         F.min("member").alias("stand_in"), F.count("*").alias("twins")
     )
-    return lookup(members, sets, "fingerprint").select("member", "stand_in", "twins")
+    return lookup(members, sets, "fingerprint").drop("fingerprint")
 
 
-def find_rings(clicks: DataFrame, min_beats: int = 5, min_size: int = 3) -> DataFrame:
-    """The members of each ring: users connected through links of ``min_beats`` common beats.
+def accounts_in_step(clicks: DataFrame, min_beats: int) -> tuple[DataFrame, DataFrame]:
+    """The users who share ``min_beats`` beats with anyone, and the pairs who share them together.
 
     A farm of accounts that all click alike is paired through one stand-in, not account by account.
     """
@@ -180,7 +160,13 @@ def find_rings(clicks: DataFrame, min_beats: int = 5, min_size: int = 3) -> Data
     memberships = shared_beats.join(stand_ins, "member").select(
         "group", F.struct("stand_in", "twins").alias("member"), F.lit(1).alias("weight")
     )
-    links = materialize(pairs_sharing(memberships, min_beats))
+    return users, pairs_sharing(memberships, min_beats)
+
+
+def find_rings(clicks: DataFrame, min_beats: int = 5, min_size: int = 3) -> DataFrame:
+    """The members of each ring: users connected through links of ``min_beats`` common beats."""
+    users, links = accounts_in_step(clicks, min_beats)
+    links = materialize(links)
     partners = (
         links.select("a.stand_in", "b.twins")
         .union(links.select("b.stand_in", "a.twins"))

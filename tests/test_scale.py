@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import pairs
 from footfall.operators.joins import lookup
 from footfall.plans import drilldown
+from footfall.plans.attribution import credit_linearly
 from footfall.plans.graphs import find_rings
 from footfall.plans.steps import link_steps
 from tests.comparing import assert_rows, plan_of
@@ -76,3 +79,29 @@ def test_a_farm_of_accounts_that_click_alike_is_not_paired(spark):
     rings = find_rings(beats.selectExpr("uid", "1 AS ads_id", "second * 1000 AS ms"))
     expected = [(0, 3 * farm, 3 * farm - 1, farm), (0, 3 * farm, 2 * farm - 1, 2 * farm)]
     assert_rows(rings.groupBy("ring_id", "ring_size", "link_count").count(), expected)
+
+
+def test_users_with_only_hot_products_in_common_are_not_paired(spark, monkeypatch):
+    tiled_pairs, met = pairs.tiled_pairs, []
+
+    def counting(*arguments, **options):
+        met.append((found := tiled_pairs(*arguments, **options)).count())
+        return found
+
+    monkeypatch.setattr(pairs, "tiled_pairs", counting)
+    products = "explode(array(-1, -2, -3, 2 * id, 2 * id + 1)) AS group"
+    items = spark.range(20_000).selectExpr("id AS member", products)
+    assert_rows(pairs.similar_sets(items, Fraction(1, 2)), [])
+    assert met == [0]
+
+
+def test_a_robots_day_is_swept_by_the_second_and_credited_to_the_millisecond(as_if_large):
+    # The first order is exactly a day after the robot's first click, and the second a second later.
+    columns = "1 + id div 200000 AS uid", "id % 100 AS ads_id", "id AS ms"
+    clicks = as_if_large.range(200_000).selectExpr(*columns)
+    orders = as_if_large.range(2).selectExpr(
+        "1L AS user_id", "'1970-01-02 00:00:0' || id AS action_time", "'1' AS order_category_ids"
+    )
+    credit = credit_linearly(clicks, orders)
+    assert_rows(credit, [(ad, 0.02, 2000 + 1990, 2) for ad in range(100)])
+    assert re.search(r"hashpartitioning\(uid#\w+, day#\w+, ads_id#\w+, 16\)", plan_of(credit))
