@@ -1,4 +1,4 @@
-"""Distinct counts in bounded memory, from Spark's built-in HLL and theta sketches."""
+"""Distinct counts in bounded memory, from Spark's built-in HLL sketches."""
 
 from __future__ import annotations
 
@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actions import clicks_category
 from footfall.functions.times import date_of
-from footfall.operators.pairs import tiled_pairs
 from footfall.sinks.folders import publish
 from footfall.sources.actions import timed
 from footfall.sources.ad_log import read_clicks
 from footfall.sources.schemas import ACTIONS
 from footfall.sources.tables import read_table
-from footfall.workspace import materialize, new_folder
+from footfall.workspace import new_folder
 
 # 2^13 registers or samples per sketch: a standard error of about one percent.
 SKETCH_BITS = 13
@@ -74,29 +73,3 @@ def approx_ad_reach_rollup(
     summaries = summarise_daily_users(read_clicks(spark, source))
     publish(summaries, folder)
     return roll_up_reach(spark.read.schema(summaries.schema).parquet(folder))
-
-
-def estimate_overlaps(clicks: DataFrame) -> DataFrame:
-    """The matrix of ads: estimates of the users in either audience and in both.
-
-    Only one sketch per ad is paired, so this part grows with the ads and not with the clicks.
-    """
-    audiences = materialize(
-        clicks.groupBy(F.col("ads_id").alias("member")).agg(
-            F.theta_sketch_agg("uid", SKETCH_BITS).alias("users")
-        )
-    )
-    ads = audiences.count()
-    as_one_group = audiences.withColumns({"group": F.lit(0), "group_size": F.lit(ads)})
-    union = F.theta_sketch_estimate(F.theta_union("a.users", "b.users", SKETCH_BITS))
-    shared = F.theta_sketch_estimate(F.theta_intersection("a.users", "b.users"))
-    return (
-        tiled_pairs(as_one_group, tile=32)
-        .select("a.member", "b.member", union, F.least(shared, union))
-        .toDF("ads_a", "ads_b", "union_estimate", "shared_estimate")
-    )
-
-
-def approx_ad_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """How many users each pair of ads has in common, estimated from small per-ad summaries."""
-    return estimate_overlaps(read_clicks(spark, source))

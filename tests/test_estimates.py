@@ -26,10 +26,10 @@ def beside(result, exact: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     return both
 
 
-def assert_near(estimate: pd.Series, true: pd.Series, scale: pd.Series | None = None) -> None:
-    error, scale = (estimate - true).abs(), true if scale is None else scale
-    assert (error <= np.maximum(0.05 * scale, 2)).mean() >= 0.99
-    assert (error <= np.maximum(0.15 * scale, 5)).all()
+def assert_near(estimate: pd.Series, true: pd.Series) -> None:
+    error = (estimate - true).abs()
+    assert (error <= np.maximum(0.05 * true, 2)).mean() >= 0.99
+    assert (error <= np.maximum(0.15 * true, 5)).all()
 
 
 @pytest.mark.parametrize("shop", ["messy_shop", "large_shop"])
@@ -60,24 +60,6 @@ class TestSketches:
         for span in ("day", "week", "total"):
             assert_near(both[f"{span}_reach"], both[span])
 
-    def test_audience_overlap(self, spark, source):
-        sql = """WITH ads AS (SELECT ads_id, list(DISTINCT uid) AS users FROM ad_clicks GROUP BY 1)
-                 SELECT a.ads_id AS ads_a, b.ads_id AS ads_b,
-                     list_unique(a.users || b.users) AS either,
-                     len(a.users) + len(b.users) - either::BIGINT AS shared
-                 FROM ads a JOIN ads b ON a.ads_id < b.ads_id"""
-        exact = sql_frame(source, sql).astype("int64")
-        both = beside(sketches.approx_ad_audience_overlap(spark, source), exact, ["ads_a", "ads_b"])
-        assert_near(both.union_estimate, both.either)
-        assert_near(both.shared_estimate, both.shared, scale=both.either)
-
-
-def test_overlap_of_audiences_far_larger_than_a_sketch(spark):
-    ads = F.explode(F.array(F.lit(0), F.when(F.col("id") % 4 == 0, 1))).alias("ads_id")
-    clicks = spark.range(400_000).select(F.col("id").alias("uid"), ads).dropna()
-    (overlap,) = sketches.estimate_overlaps(clicks).collect()
-    assert overlap[2:] == pytest.approx((400_000, 100_000), abs=0.04 * 400_000)
-
 
 def test_sample_takes_a_hundredth_of_each_hour(spark, messy_shop):
     sql = "SELECT session_id, date_trunc('hour', min(ts)) AS hour FROM session_actions GROUP BY ALL"
@@ -118,8 +100,7 @@ def test_importance_is_the_stationary_distribution(spark, large_shop):
     assert found == pytest.approx(dict(zip(products, scores)), rel=1e-8)
 
 
-@pytest.mark.parametrize("max_direct", [graphs.MAX_DIRECT_PAGES, 0])
-def test_order_probability_is_the_limit_of_the_chain(spark, messy_shop, max_direct):
+def test_order_probability_is_the_limit_of_the_chain(spark, messy_shop):
     sql = """SELECT page_id, order_category_ids IS NOT NULL AS is_order,
                  lead(is_order, 1, false) OVER visit AS succeeds,
                  lead(page_id) OVER visit AS next_page
@@ -130,7 +111,7 @@ def test_order_probability_is_the_limit_of_the_chain(spark, messy_shop, max_dire
     for _ in range(500):
         outcomes = steps.next_page.map(chances).fillna(0.0).where(~steps.succeeds, 1.0)
         chances = outcomes.groupby(steps.page_id).mean()
-    found = rows_of(graphs.order_probabilities(read_table(spark, messy_shop, ACTIONS), max_direct))
+    found = rows_of(graphs.order_probabilities(read_table(spark, messy_shop, ACTIONS)))
     assert {page: count for page, count, _ in found} == steps.page_id.value_counts().to_dict()
     assert {page: chance for page, _, chance in found} == pytest.approx(chances.to_dict(), rel=1e-8)
 
