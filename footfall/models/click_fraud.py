@@ -9,7 +9,8 @@ from footfall.functions.times import MINUTE, MS_PER_SECOND
 from footfall.models.classifier import with_score
 from footfall.operators.joins import lookup
 from footfall.plans.ads import USER_AD_DAY, count_clicks
-from footfall.plans.fraud import click_beats, click_moments
+from footfall.plans.fraud import click_moments
+from footfall.plans.graphs import accounts_in_step
 from footfall.sources.ad_log import read_clicks
 from footfall.sources.schemas import FRAUD_REVIEWS
 from footfall.sources.tables import read_table
@@ -17,23 +18,18 @@ from footfall.workspace import materialize
 
 HELD_OUT_ONE_IN = 5
 
+# Fewer common beats than these happen by chance.
+MIN_BEATS_IN_STEP = 2
 
-def _times_in_step(clicks: DataFrame) -> DataFrame:
-    """How often each user shares a beat with one and the same other user.
 
-    Only a beat's lowest and highest id count as companions, so a crowded beat costs no extra.
-    """
-    beats = click_beats(clicks)
-    outermost = beats.groupBy("beat").agg(F.min("uid").alias("low"), F.max("uid").alias("high"))
-    return (
-        lookup(beats, outermost.where(F.col("low") < F.col("high")), "beat")
-        .select("uid", F.explode(F.array("low", "high")).alias("companion"))
-        .where(F.col("companion") != F.col("uid"))
-        .groupBy("uid", "companion")
-        .count()
-        .groupBy("uid")
-        .agg(F.max("count").alias("times_in_step"))
-    )
+def _times_in_step(clicks: DataFrame) -> DataFrame:
+    """The most beats that each user shares with one and the same other user."""
+    users, links = accounts_in_step(clicks, MIN_BEATS_IN_STEP)
+    ends = links.select(F.explode(F.array("a.stand_in", "b.stand_in")).alias("stand_in"), "shared")
+    closest = ends.groupBy("stand_in").agg(F.max("shared").alias("shared"))
+    times = F.when(F.col("twins") > 1, F.col("beats")).otherwise(F.col("shared"))
+    in_step = lookup(users, closest, "stand_in", "left")
+    return in_step.select("member", times).toDF("uid", "times_in_step")
 
 
 def describe_clickers(clicks: DataFrame) -> DataFrame:
@@ -51,16 +47,23 @@ def describe_clickers(clicks: DataFrame) -> DataFrame:
     pause = (F.col("ms") - F.col("previous.ms")) / MS_PER_SECOND
     moved = F.col("area") != F.col("previous.area")
     pace = (
-        click_moments(clicks.where(F.col("area") != ""))
+        click_moments(clicks)
         .groupBy("uid")
         .agg(
             F.count_if(pause <= 5).alias("instant_clicks"),
             F.count_if(pause <= MINUTE).alias("quick_clicks"),
+        )
+    )
+    travel = (
+        click_moments(clicks.where(F.col("area") != ""))
+        .groupBy("uid")
+        .agg(
             F.count_if(moved).alias("moves"),
             F.count_if(moved & (pause <= 5 * MINUTE)).alias("hops"),
         )
     )
-    return volume.join(pace, "uid", "left").join(_times_in_step(clicks), "uid", "left").fillna(0)
+    described = volume.join(pace, "uid").join(travel, "uid", "left")
+    return described.join(_times_in_step(clicks), "uid", "left").fillna(0)
 
 
 def score_clickers(clicks: DataFrame, reviews: DataFrame) -> DataFrame:

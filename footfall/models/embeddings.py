@@ -6,7 +6,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import shuffle_partitions
 from footfall.operators.ranking import numbered
 from footfall.plans.steps import product_steps
 from footfall.sources.schemas import ACTIONS
@@ -22,15 +21,18 @@ def _contexts(actions: DataFrame) -> DataFrame:
     return contexts.groupBy("product_id", "context").count()
 
 
-def embed_products(actions: DataFrame, dimensions: int = 32, seed: int = 0) -> DataFrame:
+def embed_products(
+    actions: DataFrame, dimensions: int = 32, seed: int = 0, blocks: int = 4
+) -> DataFrame:
     """A unit ``embedding`` for each product clicked in a session. Dot products give similarity.
 
     The matrix of products and contexts is factorised with implicit ALS. Unlike Word2Vec, whose
     whole model sits in each task, that keeps the vectors distributed however large the catalogue.
+    They lie in ``blocks`` parts. Raise that with the cluster; like the seed, it sets the random
+    start.
     """
     counts = materialize(_contexts(actions))
-    entries = counts.count()
-    if not entries:
+    if counts.isEmpty():
         return counts.select("product_id", F.array().cast("array<float>").alias("embedding"))
     products = counts.where(F.col("product_id") == F.col("context")).select("product_id")
     index = numbered(products, [], F.pmod(F.xxhash64("product_id"), 1024), ["product_id"])
@@ -41,7 +43,7 @@ def embed_products(actions: DataFrame, dimensions: int = 32, seed: int = 0) -> D
         .select("user", "item", F.log1p("count").alias("rating"))
     )
     learner = ALS(rank=dimensions, maxIter=8, implicitPrefs=True, alpha=5.0, seed=seed)
-    learner.setNumBlocks(shuffle_partitions(actions.sparkSession, entries))
+    learner.setNumBlocks(blocks)
     factors = learner.fit(ratings).userFactors
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("features", lambda x: (x / F.col("length")).cast("float"))
@@ -49,6 +51,6 @@ def embed_products(actions: DataFrame, dimensions: int = 32, seed: int = 0) -> D
     return measured.join(index, "id").select("product_id", unit.alias("embedding"))
 
 
-def product_embeddings(spark: SparkSession, source: str) -> DataFrame:
+def product_embeddings(spark: SparkSession, source: str, blocks: int = 4) -> DataFrame:
     """A vector for every product, learned from sessions, for similar-product search and models."""
-    return embed_products(read_table(spark, source, ACTIONS))
+    return embed_products(read_table(spark, source, ACTIONS), blocks=blocks)

@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
 from footfall.functions.times import DAY, HOUR, epoch_second, second_of
+from footfall.operators.ranking import histogram_quantiles
 from footfall.sources.ad_log import read_clicks
 from footfall.workspace import materialize
 
 DEFAULT_DAY = "2019-01-05"
-HISTORY_DAYS = 9
+
+# What a day of the log weighs against the next one.
+DAILY_DECAY = 0.9
+
+
+def _weighted_days(history: DataFrame) -> DataFrame:
+    """Each ``day`` that has clicks, with its ``weight`` and that of all days ``since`` it began.
+
+    Days without any click are no part of the log, so a stray ancient time adds just one day.
+    """
+    latest_first = Window.orderBy(F.desc("day"))
+    days = history.select("day").distinct()
+    days = days.withColumn("weight", F.pow(DAILY_DECAY, F.row_number().over(latest_first)))
+    return days.withColumn("since", F.sum("weight").over(latest_first))
 
 
 def _daily_levels(history: DataFrame) -> DataFrame:
-    """Each ad's median clicks per recent day since it began. One day's burst doesn't move that."""
-    first_day = F.greatest(F.min("day"), F.lit(-HISTORY_DAYS))
-    days = history.groupBy("ads_id").agg(F.explode(F.sequence(first_day, F.lit(-1))).alias("day"))
-    totals = history.groupBy("ads_id", "day").agg(F.sum("known").alias("clicks"))
-    filled = days.join(totals, ["ads_id", "day"], "left").fillna(0, ["clicks"])
-    return filled.groupBy("ads_id").agg(F.median("clicks").alias("level"))
+    """Each ad's weighted median of clicks per day since it began, which no single burst moves."""
+    busy = history.groupBy("ads_id", "day", "weight", "since").agg(F.sum("known").alias("clicks"))
+    idle = busy.groupBy("ads_id").agg(F.lit(0), F.max("since") - F.sum("weight"))
+    days = busy.select("ads_id", "clicks", "weight").union(idle)
+    return histogram_quantiles(days, ["ads_id"], "clicks", "weight", {"level": 50})
 
 
 def _hour_shares(history: DataFrame) -> DataFrame:
-    """Each hour's share of the recent days' clicks, over all ads."""
-    recent = history.where(F.col("day") >= -HISTORY_DAYS)
-    hours = recent.groupBy("hour").agg(F.sum("known").alias("clicks"))
-    total = recent.agg(F.sum("known")).scalar()
-    return hours.select("hour", (F.col("clicks") / total).alias("share"))
+    """Each hour's weighted share of the clicks, over all ads."""
+    clicks = F.sum(F.col("known") * F.col("weight"))
+    hours = history.groupBy("hour").agg(clicks.alias("clicks"))
+    return hours.select("hour", (F.col("clicks") / history.agg(clicks).scalar()).alias("share"))
 
 
 def forecast_clicks(clicks: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
@@ -50,6 +62,7 @@ def forecast_clicks(clicks: DataFrame, day: str = DEFAULT_DAY) -> DataFrame:
         )
     )
     history = counts.where((F.col("day") < 0) & (F.col("known") > 0))
+    history = history.join(_weighted_days(history), "day")
     return (
         _daily_levels(history)
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)).cast("array<long>")))

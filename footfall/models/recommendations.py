@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.actions import clicks_product
@@ -14,10 +14,10 @@ from footfall.plans.steps import product_moves
 from footfall.sources.actions import timed
 from footfall.sources.schemas import ACTIONS
 from footfall.sources.tables import read_table
-from footfall.workspace import materialize
+from footfall.workspace import Scratch, materialize
 
-# The k of the nearest-neighbour model: how many products each product vouches for.
-NEIGHBOURS = 20
+# How many neighbours of each product are read at first. This changes the cost, not the result.
+FIRST_DEPTH = 32
 
 # What general popularity weighs against one of the user's own products.
 POPULARITY_WEIGHT = 4.0
@@ -28,27 +28,35 @@ SHRINKAGE = 20
 _STRETCH = 1000
 
 
+def _points(share: Column) -> Column:
+    """Whole numbers add up to the same score in any order, so ties fall the same way every time."""
+    return (share * 1e12).cast("long")
+
+
 def _neighbours(clicks: DataFrame) -> DataFrame:
-    """For each ``source`` product, the chance of a move to or from its closest ``target``s."""
+    """For each ``source`` product, the chance of a move to or from each other product."""
     moves = product_moves(clicks).select(
         F.explode(F.array(F.array("source", "target"), F.array("target", "source"))).alias("ends")
     )
     ends = F.col("ends")
-    counts = moves.groupBy(ends[0].alias("source"), ends[1].alias("target")).count()
+    counts = moves.groupBy(ends[0].alias("source"), ends[1].alias("product_id")).count()
     totals = counts.groupBy("source").agg((F.sum("count") + SHRINKAGE).alias("total"))
-    closest = top_k(counts, ["source"], [F.desc("count"), "target"], NEIGHBOURS)
-    chance = F.col("count") / F.col("total")
-    return closest.join(totals, "source").select("source", "target", chance.alias("evidence"))
+    evidence = _points(F.col("count") / F.col("total")).alias("evidence")
+    return lookup(counts, totals, "source").select("source", "product_id", evidence)
 
 
-def _popular_products(seen: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most clicked products that ``k`` are new, if so many exist."""
+def _chart(seen: DataFrame) -> DataFrame:
+    """The products with their ``popularity``, numbered from the most clicked."""
     products = materialize(seen.groupBy("product_id").agg(F.count("*").alias("users")))
-    block = F.struct(-F.col("users"), F.pmod("product_id", 64))
+    block = F.struct(-F.col("users"), F.shiftright("product_id", 20))
     share = F.col("users") / products.agg(F.sum("users")).scalar()
-    chart = numbered(products, [], block, ["product_id"]).select(
-        "number", "product_id", (POPULARITY_WEIGHT * share).alias("evidence")
+    return numbered(products, [], block, ["product_id"]).select(
+        "number", "product_id", _points(POPULARITY_WEIGHT * share).alias("popularity")
     )
+
+
+def _popular_products(seen: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """For each user, enough of the most clicked products that ``k`` are new, if so many exist."""
     # Counted out in stretches, so that not even a crawler needs an array as long as the catalogue.
     stretch_end = F.least(F.col("start") + (_STRETCH - 1), F.col("depth"))
     places = (
@@ -60,28 +68,83 @@ def _popular_products(seen: DataFrame, k: int) -> DataFrame:
     return lookup(places, chart, "number").drop("number")
 
 
-def recommend_products(actions: DataFrame, cut: int = DEFAULT_CUT, k: int = 10) -> DataFrame:
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    return top_k(scores, ["user_id"], [F.desc("score"), "product_id"], k)
+
+
+def _contenders(
+    seen: DataFrame, read: DataFrame, unread: DataFrame, chart: DataFrame, k: int, scratch: Scratch
+) -> DataFrame:
+    """The products that could make a user's list if the ``tail`` of unread moves went to them.
+
+    No product that was never met can score above ``unmet``.
+    """
+    popular, evidence = _popular_products(seen, chart, k), F.coalesce(F.sum("evidence"), F.lit(0))
+    vouched = seen.toDF("user_id", "source").join(read, "source")
+    scores = scratch.table(
+        union_all([vouched, popular, seen.withColumn("seen", F.lit(True))])
+        .groupBy("user_id", "product_id")
+        .agg(evidence.alias("evidence"), F.max("seen").alias("seen"))
+        .where(F.col("seen").isNull())
+        .join(chart, "product_id")
+        .select("user_id", "product_id", F.expr("evidence + popularity AS score"))
+    )
+    bounds = (
+        union_all([_best(scores, k), unread, popular])
+        .groupBy("user_id")
+        .agg(F.min("score"), evidence, evidence + F.min("popularity"))
+        .toDF("user_id", "bar", "tail", "unmet")
+    )
+    return scratch.table(lookup(scores, bounds, "user_id").where("score + tail >= bar"))
+
+
+def _read_to_depth(
+    seen: DataFrame, neighbours: DataFrame, chart: DataFrame, k: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lists that the ``depth`` closest neighbours settle, and the rest of ``seen``."""
+    with Scratch() as scratch:
+        order, move = [F.desc("evidence"), "product_id"], ["source", "product_id"]
+        closest = scratch.table(top_k(neighbours, ["source"], order, depth + 1))
+        read = closest.where(F.col("place") <= depth)
+        next_best = closest.where(F.col("place") > depth).select("source", "evidence")
+        unread = seen.toDF("user_id", "source").join(next_best, "source")
+        contenders = _contenders(seen, read, unread, chart, k, scratch)
+        # With very many contenders, reading deeper is cheaper than scoring each of them in full.
+        counts = contenders.groupBy("user_id", "tail").count()
+        few = counts.where((F.col("count") <= 4 * depth) | (F.col("tail") == 0))
+        scored = lookup(contenders, few, "user_id", "left_semi")
+        remainders = (
+            scored.join(unread.drop("evidence"), "user_id")
+            .join(neighbours.join(read, move, "left_anti"), move)
+            .withColumn("score", F.col("evidence"))
+        )
+        in_full = union_all([scored, remainders]).groupBy("user_id", "product_id", "tail", "unmet")
+        lists = scratch.table(_best(in_full.agg(F.sum("score").alias("score")), k))
+        doubtful = lists.where("tail > 0 AND score <= unmet")
+        settled = materialize(lists.join(doubtful, "user_id", "left_anti"))
+        pending = counts.join(settled, "user_id", "left_anti")
+        return settled, materialize(lookup(seen, pending, "user_id", "left_semi"))
+
+
+def recommend_products(
+    actions: DataFrame, cut: int = DEFAULT_CUT, k: int = 10, depth: int = FIRST_DEPTH
+) -> DataFrame:
     """For each user with a product click before ``cut``, ``k`` products that are new to them.
 
-    Each of the user's products vouches for those that sessions browse next to it. Popularity
-    decides where that says little. No user is ever scored against the whole catalogue.
+    Each of the user's products vouches for all that sessions browse next to it. Popularity decides
+    where that says little. Neighbours are read closest first, and deeper only for the users whose
+    list the unread ones could still change, so a hot product doesn't multiply every user's rows.
     """
     clicks = timed(actions.where(clicks_product())).where(F.col("second") < cut)
     seen = materialize(
         clicks.select("user_id", F.col("click_product_id").alias("product_id")).distinct()
     )
-    own = seen.withColumnRenamed("product_id", "source")
-    vouched = lookup(own, _neighbours(clicks), "source").withColumnRenamed("target", "product_id")
-    # Whole numbers add up to the same score in any order, so ties fall the same way every time.
-    score = F.sum((F.col("evidence") * 1e12).cast("long"))
-    scores = (
-        union_all([vouched, _popular_products(seen, k), seen.withColumn("seen", F.lit(True))])
-        .groupBy("user_id", "product_id")
-        .agg(score.alias("score"), F.max("seen").alias("seen"))
-        .where(F.col("seen").isNull())
-    )
-    best = top_k(scores, ["user_id"], [F.desc("score"), "product_id"], k)
-    return best.select("user_id", "place", "product_id")
+    neighbours, chart, lists = materialize(_neighbours(clicks)), materialize(_chart(seen)), []
+    while not lists or not seen.isEmpty():
+        settled, seen = _read_to_depth(seen, neighbours, chart, k, depth)
+        lists.append(settled.select("user_id", "place", "product_id"))
+        depth *= 16
+    return union_all(lists)
 
 
 def product_recommendations(spark: SparkSession, source: str) -> DataFrame:

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.actions import clicks_category
 from footfall.operators.joins import lookup
+from footfall.operators.ranking import numbered
 from footfall.sources.schemas import ACTIONS
 from footfall.sources.tables import read_table
 from footfall.workspace import materialize
 
-# Up to this many categories each get an axis of their own; beyond it, they share axes by hash.
-MAX_AXES = 512
-
 
 def _category_shares(actions: DataFrame) -> DataFrame:
     return (
@@ -28,20 +27,20 @@ def _category_shares(actions: DataFrame) -> DataFrame:
 
 
 def _vectors(shares: DataFrame) -> DataFrame:
-    found = shares.select("category").distinct().take(MAX_AXES + 1)
-    axis, axes = F.col("category"), sorted(row.category for row in found)
-    if len(axes) > MAX_AXES:
-        axis, axes = F.pmod(F.xxhash64("category"), MAX_AXES), list(range(MAX_AXES))
-    dense = F.transform(
-        F.lit(axes).cast("array<long>"), lambda key: F.coalesce(F.col("shares")[key], F.lit(0.0))
-    )
-    return (
-        shares.groupBy("user_id", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-        .select("user_id", array_to_vector(dense).alias("features"))
+    """Sparse vectors with an axis for every category."""
+    categories = shares.select("category").distinct()
+    axes = numbered(categories, [], F.pmod("category", F.lit(1024)), ["category"])
+    entries = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("axis"), "share")))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.max("group_size").alias("size"),
+        entries["axis"].alias("indices"),
+        entries["share"].alias("values"),
     )
+    # No SQL function builds a sparse vector, but the JSON reader does.
+    as_json = F.to_json(F.struct(sparse.alias("features")))
+    features = F.from_json(as_json, StructType().add("features", VectorUDT()))["features"]
+    return lookup(shares, axes, "category").groupBy("user_id").agg(features.alias("features"))
 
 
 def _assign(vectors: DataFrame, k: int, seed: int) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from footfall.models import DEFAULT_CUT
 from footfall.models.churn import score_churn, user_churn_model
-from footfall.models.click_fraud import click_fraud_model, score_clickers
+from footfall.models.click_fraud import click_fraud_model, describe_clickers, score_clickers
 from footfall.models.embeddings import embed_products
 from footfall.models.forecast import ad_click_forecast, forecast_clicks
 from footfall.models.next_page import next_page_model, predict_next_pages
-from footfall.models.recommendations import product_recommendations
+from footfall.models.recommendations import product_recommendations, recommend_products
 from footfall.models.segments import segment_users, user_segments
 from footfall.models.session_orders import score_sessions, session_order_model
 from footfall.plans.steps import product_moves
@@ -216,3 +216,49 @@ def test_embeddings_place_later_neighbours_closer_than_strangers(spark, small_sh
     known = np.array([[vectors[a], vectors[b]] for a, b in moves if a in vectors and b in vectors])
     strangers = np.random.default_rng(0).permutation(known[:, 1])
     assert ((known[:, 0] * (known[:, 1] - strangers)).sum(axis=1) > 0).mean() >= 0.8
+
+
+def test_eight_clean_groups_stay_eight_among_many_categories(spark):
+    # One more user clicks all the categories, most of which nobody else does.
+    groups = spark.range(800).selectExpr("id AS user_id", "id % 8 * 70 AS click_category_id")
+    users = to_pandas(segment_users(groups.union(spark.range(600).selectExpr("-1", "id"))))
+    assert users[users.user_id >= 0].segment.value_counts().tolist() == [100] * 8
+    assert users.distance.sum() < 1
+
+
+def test_fraud_features_do_not_depend_on_the_order_of_ids(spark):
+    # Two pairs of accounts click in step. Only the second's ids lie between their bystanders'.
+    records = [
+        (beat, line(1000 * beat, uid, ad, area=""))
+        for ad, pair in enumerate([(1, 2), (5000, 5001)], start=1)
+        for beat in range(30)
+        for uid in (*pair, 100 * ad + beat, 9000 * ad + beat)
+    ]
+    features = describe_clickers(parse_clicks(table_frame(spark, AD_LOG, log(*records))))
+    in_step = features.where(F.col("uid").isin(1, 2, 5000, 5001)).drop("uid").distinct()
+    assert_rows(in_step.select("instant_clicks", "times_in_step"), [(29, 30)])
+
+
+def test_old_days_move_a_forecast_but_a_stray_time_adds_no_empty_ones(spark):
+    def clicks(days, hour):
+        return [(-9, line(hour * 3_600_000 - day * 86_400_000)) for day in days for _ in range(40)]
+
+    records = log(*clicks(range(1, 10), 1), *clicks(range(10, 20), 2), (-9, "5 N a 1 1"))
+    forecast = forecast_clicks(parse_clicks(table_frame(spark, AD_LOG, records)), CUT_TEXT)
+    hours = [row.forecast for row in forecast.orderBy("hour_start").collect()]
+    assert hours[1] > hours[2] > 5 and sum(hours) >= 38
+
+
+def test_a_distant_neighbour_can_decide_a_recommendation(spark):
+    # Product 99 is only the 21st neighbour of each of user 1's products, but of all three.
+    moves = [(own, 100 * own + other) for own in (1, 2, 3) for other in range(20)] * 2
+    moves += [(own, 99) for own in (1, 2, 3)]
+    rows = [
+        action(step - 9, user_id=2, session_id=f"s{number}", click_product_id=product)
+        for number, move in enumerate(moves)
+        for step, product in enumerate(move)
+    ]
+    rows += [action(-9, session_id=f"own{own}", click_product_id=own) for own in (1, 2, 3)]
+    rows += [action(-9, user_id=3, session_id="fan", click_product_id=7)]
+    listed = recommend_products(table_frame(spark, ACTIONS, rows), k=1, depth=20)
+    assert_rows(listed.where("user_id = 1"), [(1, 1, 99)])
