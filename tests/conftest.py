@@ -29,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _stored_source(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _stored_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _stored_source("sf0.1")
 
 
 @pytest.fixture(scope="session")

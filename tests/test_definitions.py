@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.definitions import sql_definition
 from tests.comparing import assert_matches_sql, plan_of, run_sql
@@ -20,7 +21,21 @@ def check(name, spark, source):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, messy_shop, small_shop, empty_shop):
+def checked_writes():
+    """Jobs return what they read back, so their plans are checked as they write."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert not UNWANTED_OPERATORS.search(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, checked_writes, spark, messy_shop, small_shop, empty_shop):
     """Start the checks of all selected queries. Small queries leave most cores idle one by one."""
     shops = [(spark.newSession(), source) for source in (messy_shop, small_shop, empty_shop)]
     selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
