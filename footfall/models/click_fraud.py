@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, MS_PER_SECOND
 from footfall.models.classifier import with_score
-from footfall.operators.joins import lookup
 from footfall.plans.ads import USER_AD_DAY, count_clicks
 from footfall.plans.fraud import click_moments
 from footfall.plans.graphs import accounts_in_step
@@ -24,12 +23,8 @@ MIN_BEATS_IN_STEP = 2
 
 def _times_in_step(clicks: DataFrame) -> DataFrame:
     """The most beats that each user shares with one and the same other user."""
-    users, links = accounts_in_step(clicks, MIN_BEATS_IN_STEP)
-    ends = links.select(F.explode(F.array("a.stand_in", "b.stand_in")).alias("stand_in"), "shared")
-    closest = ends.groupBy("stand_in").agg(F.max("shared").alias("shared"))
-    times = F.when(F.col("twins") > 1, F.col("beats")).otherwise(F.col("shared"))
-    in_step = lookup(users, closest, "stand_in", "left")
-    return in_step.select("member", times).toDF("uid", "times_in_step")
+    in_step = accounts_in_step(clicks, MIN_BEATS_IN_STEP).members
+    return in_step.select("member", "most_shared").toDF("uid", "times_in_step")
 
 
 def describe_clickers(clicks: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actions import places_order
 from footfall.functions.numbers import sum_if
+from footfall.operators.cliques import LinkSummary, summarise_links
 from footfall.operators.communities import find_communities
 from footfall.operators.components import connected_components
 from footfall.operators.joins import lookup
-from footfall.operators.pairs import pairs_sharing, with_group_size
+from footfall.operators.pairs import with_group_size
 from footfall.operators.propagation import fixed_point
 from footfall.plans.fraud import click_beats
 from footfall.plans.steps import collapse_steps, link_steps, product_moves, product_steps
@@ -148,38 +149,34 @@ def _twins(memberships: DataFrame, min_beats: int) -> DataFrame:
     return lookup(members, sets, "fingerprint").drop("fingerprint")
 
 
-def accounts_in_step(clicks: DataFrame, min_beats: int) -> tuple[DataFrame, DataFrame]:
-    """The users who share ``min_beats`` beats with anyone, and the pairs who share them together.
+def accounts_in_step(clicks: DataFrame, min_beats: int) -> LinkSummary:
+    """Sum up the links between users who share ``min_beats`` beats.
 
-    A farm of accounts that all click alike is paired through one stand-in, not account by account.
+    A farm of accounts that all click alike is compared through one stand-in.
     """
     beats = materialize(click_beats(clicks).toDF("member", "group"))
     shared_beats = materialize(with_group_size(beats).select("member", "group"))
     users = materialize(_twins(shared_beats, min_beats))
     stand_ins = users.where(F.col("member") == F.col("stand_in"))
-    memberships = shared_beats.join(stand_ins, "member").select(
-        "group", F.struct("stand_in", "twins").alias("member"), F.lit(1).alias("weight")
+    copies = stand_ins.select("member", F.col("twins").alias("copies"))
+    linked, edges = summarise_links(shared_beats.join(copies, "member"), min_beats)
+    partners = F.col("twins") - 1 + F.coalesce("partners", F.lit(0))
+    most_shared = F.when(F.col("twins") > 1, F.col("beats")).otherwise(F.col("most_shared"))
+    members = (
+        lookup(users, linked.withColumnRenamed("member", "stand_in"), "stand_in", "left")
+        .select("member", partners.alias("partners"), most_shared.alias("most_shared"))
+        .where(F.col("partners") > 0)
     )
-    return users, pairs_sharing(memberships, min_beats)
+    return LinkSummary(members, edges.union(users.select("member", "stand_in")))
 
 
 def find_rings(clicks: DataFrame, min_beats: int = 5, min_size: int = 3) -> DataFrame:
     """The members of each ring: users connected through links of ``min_beats`` common beats."""
-    users, links = accounts_in_step(clicks, min_beats)
-    links = materialize(links)
-    partners = (
-        links.select("a.stand_in", "b.twins")
-        .union(links.select("b.stand_in", "a.twins"))
-        .groupBy("stand_in")
-        .agg(F.sum("twins").alias("partners"))
-    )
-    edges = links.select("a.stand_in", "b.stand_in").union(users.select("member", "stand_in"))
-    rings = connected_components(edges.toDF("a", "b")).where(F.col("size") >= min_size)
-    link_count = F.col("twins") - 1 + F.coalesce("partners", F.lit(0))
+    users, edges = accounts_in_step(clicks, min_beats)
+    rings = connected_components(edges).where(F.col("size") >= min_size)
     return (
-        lookup(users, partners, "stand_in", "left")
-        .join(rings, F.col("member") == F.col("node"))
-        .select("member", "component", "size", link_count)
+        users.join(rings, F.col("member") == F.col("node"))
+        .select("member", "component", "size", "partners")
         .toDF("uid", "ring_id", "ring_size", "link_count")
     )
 
