@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
+from footfall.operators.frames import shuffle_partitions
+
+_PARTS_PER_TASK = 16
 
 
 def with_neighbours(
@@ -50,6 +53,42 @@ def with_neighbours(
     return local.where(is_inside).union(stitched).drop("_block", *bearings)
 
 
+def count_successions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
+) -> DataFrame:
+    """Partial counts of the ``times`` that each ``value`` directly follows a ``previous`` one.
+
+    A row stands for its ``copies``, which follow one another. A key's first row follows null.
+    Unlike :func:`with_neighbours`, this sorts the rows once: the task that sorts a block also
+    counts its successions, and passes on one row of it to meet the block before.
+    """
+    block_hash = F.xxhash64(*keys, "_block")
+    part = F.pmod(block_hash, _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    in_block = Window.partitionBy(block_hash, "_part", *keys, "_block").orderBy(*order)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bearings = {
+        "previous": F.lag(value).over(in_block),
+        "_opens": F.row_number().over(in_block) == 1,
+        "_last": F.last(value).over(whole_block),
+    }
+    border = [F.when(F.col("_opens"), F.col(n)).alias(n) for n in (*keys, "_block", "_last")]
+    inside = F.when(~F.col("_opens"), F.col("_part"))
+    across_blocks = Window.partitionBy(*keys, inside).orderBy("_block")
+    arrivals = F.struct("previous", F.col("_rows").alias("times"))
+    repeats = F.struct(F.col(value).alias("previous"), F.col("_repeats").alias("times"))
+    return (
+        rows.withColumn("_block", block)
+        .withColumn("_part", part)
+        .repartition("_part")
+        .withColumns(bearings)
+        .groupBy("_part", "_opens", *border, "previous", value)
+        .agg(F.count("*").alias("_rows"), F.sum(F.col("copies") - 1).alias("_repeats"))
+        .withColumn("previous", F.coalesce("previous", F.lag("_last").over(across_blocks)))
+        .select(value, F.inline(F.array(arrivals, repeats)))
+        .where(F.col("times") > 0)
+    )
+
+
 def with_trailing_sum(
     rows: DataFrame, keys: Sequence[str], position: str, amount: str, width: int, name: str
 ) -> DataFrame:

@@ -155,7 +155,7 @@ def flow_jumps(spark: SparkSession, source: str) -> DataFrame:
 
 def jump_counts(spark: SparkSession, source: str) -> DataFrame:
     """The selected actions' jumps per pair of pages."""
-    return conversion.count_jumps(session_jumps(spark, source))
+    return conversion.count_logged_jumps(read_weighted_actions(spark, source))
 
 
 def jump_rates(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.actions import clicks_category, clicks_product, counted_kind, kind_counts
@@ -38,13 +38,14 @@ def count_city_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFram
     )
 
 
+def _sum_over_cities(city_clicks: DataFrame) -> DataFrame:
+    per_area = city_clicks.groupBy("area", "product_id")
+    return per_area.agg(F.sum("clicks").alias("clickcount"), city_counts().alias("city_counts"))
+
+
 def count_area_product_clicks(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """``clickcount`` per area and product, with its ``city_counts``: one per row of ``cities``."""
-    return (
-        count_city_product_clicks(actions, cities)
-        .groupBy("area", "product_id")
-        .agg(F.sum("clicks").alias("clickcount"), city_counts().alias("city_counts"))
-    )
+    return _sum_over_cities(count_city_product_clicks(actions, cities))
 
 
 def leading_products(area_counts: DataFrame, k: int = 3) -> DataFrame:
@@ -57,9 +58,14 @@ def describe_leading_products(
 ) -> DataFrame:
     """:func:`leading_products` with their names and the split of their clicks by city.
 
-    Names are joined after the ranking, so an unknown product uses up its place and drops out.
+    Names are joined after the ranking, so an unknown product uses up its place and drops out. Only
+    products with one of their area's ``k`` highest totals can lead and have their cities listed.
     """
-    leaders = leading_products(count_area_product_clicks(actions, cities), k)
+    total = F.sum("clicks").over(Window.partitionBy("product_id", "area"))
+    tier = F.dense_rank().over(Window.partitionBy("area").orderBy(F.desc("total")))
+    city_clicks = count_city_product_clicks(actions, cities).withColumn("total", total)
+    contenders = city_clicks.withColumn("tier", tier).where(F.col("tier") <= k)
+    leaders = leading_products(_sum_over_cities(contenders), k)
     remark = city_split("city_counts").alias("city_remark")
     return leaders.join(products, "product_id").select(
         "area", "product_id", "product_name", "clickcount", remark

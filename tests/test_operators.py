@@ -16,7 +16,12 @@ from footfall.operators import pairs, propagation
 from footfall.operators.communities import find_communities
 from footfall.operators.components import connected_components
 from footfall.operators.joins import as_of_join, follow_up_cover, is_covered
-from footfall.operators.ordered import with_neighbours, with_run_start, with_trailing_sum
+from footfall.operators.ordered import (
+    count_successions,
+    with_neighbours,
+    with_run_start,
+    with_trailing_sum,
+)
 from footfall.operators.ranking import numbered, top_k
 from tests.comparing import assert_rows, rows_of
 from tests.rows import frame
@@ -46,6 +51,19 @@ def test_neighbours_reach_across_blocks(spark, block_width):
     assert_rows(found.select("key", "time", *(f"{name}.time" for name in offsets)), expected)
 
 
+@pytest.mark.parametrize("block_width", [1, 40, 1000])
+def test_successions_are_counted_across_blocks_and_among_copies(spark, block_width):
+    rows = [(key, t, t % 4, 1 + t % 3) for key, t in timeline(1) + [(None, 5), (None, 90)]]
+    expected = Counter()
+    for key in ("a", "b", "c", None):
+        pages = [page for other, _, page, copies in rows if other == key for _ in range(copies)]
+        expected.update(pairwise([None, *pages]))
+    given = frame(spark, "key string, time long, page long, copies long", rows)
+    found = count_successions(given, ["key"], ["time"], floor_div("time", block_width), "page")
+    totals = found.groupBy("previous", "page").sum("times")
+    assert_rows(totals, [(*pair, times) for pair, times in expected.items()])
+
+
 @pytest.mark.parametrize("width", [1, 6, 45])
 def test_trailing_sum_includes_the_row_and_excludes_the_far_end(spark, width):
     rows = timeline(2)

@@ -13,7 +13,10 @@ from footfall.operators.joins import lookup
 from footfall.plans import drilldown
 from footfall.plans.attribution import credit_linearly
 from footfall.plans.graphs import find_rings
+from footfall.plans.regions import describe_leading_products
 from footfall.plans.steps import link_steps
+from footfall.sources.schemas import ACTIONS, CITIES, PRODUCTS
+from footfall.sources.tables import read_tables
 from tests.comparing import assert_rows, plan_of
 
 
@@ -46,11 +49,25 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_shop):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_shop)))
 
 
+def final_plan_of(result) -> str:
+    result.collect()
+    return plan_of(result).partition("Initial Plan")[0]
+
+
 def test_both_windows_of_a_session_order_share_one_scan(spark, small_shop):
-    jumps = drilldown.jump_counts(spark, small_shop)
-    jumps.collect()
-    final_plan = plan_of(jumps).partition("Initial Plan")[0]
-    assert len(re.findall("FileScan parquet .*session_id", final_plan)) == 1
+    plan = final_plan_of(drilldown.session_jumps(spark, small_shop))
+    assert len(re.findall("FileScan parquet .*session_id", plan)) == 1
+
+
+def test_counting_jumps_orders_the_sessions_once(spark, small_shop):
+    plan = final_plan_of(drilldown.jump_counts(spark, small_shop))
+    assert len(re.findall(r"Sort \[.*action_time", plan)) == 1
+
+
+def test_cities_are_listed_only_after_the_ranking_has_cut_the_products(spark, small_shop):
+    tables = read_tables(spark, small_shop, ACTIONS, CITIES, PRODUCTS)
+    plan = plan_of(describe_leading_products(*tables))
+    assert plan.rindex("collect_list") < re.search(r"WindowGroupLimit .* Partial", plan).start()
 
 
 def test_a_lookup_lets_spark_split_a_hot_key(as_if_large):
