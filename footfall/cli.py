@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.times import UTC
 from footfall.jobs.reports import offline_reports_job, top_products_per_area
@@ -21,6 +22,7 @@ from footfall.sources.ad_log import stream_kafka, with_clock
 from footfall.sources.conditions import STANDARD_CONDITIONS
 from footfall.sources.schemas import AD_LOG, PRIOR_BANS
 from footfall.sources.tables import read_table, stream_table
+from footfall.streaming.bans import request_bans
 from footfall.streaming.job import DEFAULT_INTERVAL
 from footfall.streaming.realtime import RealtimeJob
 
@@ -100,6 +102,11 @@ def realtime(spark: SparkSession, args: Namespace) -> None:
         job.start(records, interval=args.interval).awaitTermination()
 
 
+def ban(spark: SparkSession, args: Namespace) -> None:
+    """Ban users from the real-time job's next batch on, whether it runs or not."""
+    request_bans(spark.range(1).select(F.explode(F.lit(args.uid)).alias("uid")), args.folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any query with its default parameters."""
     _deliver(args.query(spark, args.source), args.output)
@@ -147,6 +154,11 @@ def build_parser() -> ArgumentParser:
     arguments.add_argument("--topic", default=AD_LOG)
     arguments.add_argument("--redis", metavar="URL", type=_redis_mirror, help="mirror the views")
 
+    arguments = commands.add_parser("ban", help=ban.__doc__, description=ban.__doc__)
+    arguments.add_argument("folder", help="the folder of the real-time job")
+    arguments.add_argument("uid", type=int, nargs="+")
+    arguments.set_defaults(run=ban)
+
     arguments = command(query)
     arguments.add_argument("query", type=_query_function, help="such as plans.users.buyer_scores")
     arguments.add_argument("--output", help="new folder for the result; by default it is shown")

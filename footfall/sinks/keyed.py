@@ -73,10 +73,14 @@ class KeyedTable:
         """The id of the latest stored batch."""
         return max(self._changes.batch_ids(), default=None)
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether this batch, or a later one, is stored."""
+        last = self.last_batch()
+        return last is not None and batch_id <= last
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge ``rows``, one per key, into the table. A batch that is offered again is ignored."""
-        last = self.last_batch()
-        if last is None or batch_id > last:
+        if not self.holds(batch_id):
             self._settle_if_due()
             self._changes.append(batch_id, rows)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from footfall.operators.frames import union_all
 from footfall.operators.joins import lookup
 from footfall.plans.ads import USER_AD_DAY, count_clicks
 from footfall.plans.fraud import BAN_THRESHOLD, peak_clicks
+from footfall.sinks.folders import AppendTable
 from footfall.sinks.keyed import KeyedTable
 from footfall.sources.ad_log import is_click, parse_clicks, parse_records
 from footfall.sources.schemas import AD_LOG, PRIOR_BANS
@@ -78,8 +83,25 @@ def slots_above(threshold: int, totals: DataFrame, clicks: DataFrame) -> DataFra
     )
 
 
+def _request_table(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/ban_requests", "member string")
+
+
+def request_bans(users: DataFrame, folder: str) -> None:
+    """Ban each ``uid`` from the next batch of the job that keeps its blacklist in ``folder``.
+
+    Any process may call this, whether the job runs or not.
+    """
+    requests = _request_table(users.sparkSession, folder)
+    requests.append(time.time_ns(), users.select(_member().alias("member")))
+
+
 class Blacklist:
-    """The stored counts and ban set. A ban covers all ads and never ends."""
+    """The stored counts and ban set. A ban covers all ads and never ends.
+
+    Users banned from outside are marked ``was_prior``: those of :func:`request_bans`, and those of
+    ``prior_bans``, which is read again at every start.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, prior_bans: DataFrame | None, threshold: int
@@ -90,39 +112,73 @@ class Blacklist:
         self.members = KeyedTable(
             spark, f"{folder}/blacklist", columns, ["member"], bucket_by="member"
         )
+        self._requests = _request_table(spark, folder)
+        self._taken_requests: set[int] = set()
+        self._untaken_prior: list[DataFrame] = []
         if prior_bans is not None:
-            prior = prior_bans.select(_member().alias("member"), F.lit(True).alias("was_prior"))
-            self.members.upsert(_BEFORE_FIRST_BATCH, self._banned_at_once(prior))
+            prior = prior_bans.select(_member().alias("member"))
+            if self.members.last_batch() is None:
+                self.members.upsert(_BEFORE_FIRST_BATCH, self._from_outside(prior))
+            else:
+                self._untaken_prior = [prior]
 
-    def update(self, batch_id: int, totals: DataFrame, clicks: DataFrame | None = None) -> None:
-        """Store a batch's changed ``totals`` and ban the users above the threshold, each once.
+    def update(self, batch_id: int, totals: DataFrame) -> None:
+        """Store a batch's changed ``totals`` and ban the users above the threshold, each once."""
+        known = self.members.matching(self._above(totals).select("member"), before=batch_id)
+        self._store(batch_id, totals, known)
 
-        Given the batch's ``clicks``, a ban also records the slot in which it was earned.
+    @contextmanager
+    def gate(self, batch_id: int, totals: DataFrame, clicks: DataFrame) -> Iterator[DataFrame]:
+        """:meth:`update`, and give the batch's ``clicks`` with ``passed``: whether the click's user
+        was still free when the click's slot began. The stored set is searched once for both.
         """
-        over = totals.where(F.col("click_count") > self.threshold).withColumn("member", _member())
-        known = self.members.matching(over.select("member"), before=batch_id)
-        exceeded = over.join(known, "member", "left_anti")
+        named = clicks.withColumn("member", _member())
+        is_free = F.coalesce(arrival_slot() <= F.col("last_free_slot"), F.col("was_prior").isNull())
+        with Scratch() as scratch:
+            known = scratch.cached(self.members.matching(named.select("member"), before=batch_id))
+            self._store(batch_id, totals, known, clicks)
+            judged = lookup(named, known.union(self.members.changes(batch_id)), "member", "left")
+            yield judged.select(*clicks.columns, is_free.alias("passed"))
+
+    def _above(self, totals: DataFrame) -> DataFrame:
+        return totals.where(F.col("click_count") > self.threshold).withColumn("member", _member())
+
+    def _store(
+        self, batch_id: int, totals: DataFrame, known: DataFrame, clicks: DataFrame | None = None
+    ) -> None:
+        exceeded = self._above(totals).join(known, "member", "left_anti")
         side_by_side(
             totals.sparkSession,
             lambda: self.counts.upsert(batch_id, totals),
             lambda: self._ban(batch_id, exceeded, clicks),
         )
 
-    def gate(self, clicks: DataFrame) -> DataFrame:
-        """Add ``passed``: whether the click's user was still free when the click's slot began."""
-        named = clicks.withColumn("member", _member())
-        judged = lookup(named, self.members.matching(named.select("member")), "member", "left")
-        is_free = F.coalesce(arrival_slot() <= F.col("last_free_slot"), F.col("was_prior").isNull())
-        return judged.select(*clicks.columns, is_free.alias("passed"))
-
     def _ban(self, batch_id: int, exceeded: DataFrame, clicks: DataFrame | None) -> None:
+        # A repeated batch keeps the bans that it stored, so newer requests wait for the next one.
+        if self.members.holds(batch_id):
+            return
+        requests = sorted(set(self._requests.batch_ids()) - self._taken_requests)
         with Scratch() as scratch:
             # Once the planner knows how few they are, it need not shuffle the clicks to them.
             if clicks is not None and scratch.cached(exceeded).count():
                 banned = self._crossing_slots(exceeded, clicks)
             else:
                 banned = self._banned_at_once(exceeded.select("member").distinct())
-            self.members.upsert(batch_id, banned.withColumn("was_prior", F.lit(False)))
+            banned = banned.withColumn("was_prior", F.lit(False))
+            if requests or self._untaken_prior:
+                added = self._newly_named(requests)
+                banned = banned.join(added, "member", "left_anti").unionByName(added)
+            self.members.upsert(batch_id, banned)
+        self._taken_requests.update(requests)
+        self._untaken_prior = []
+
+    def _newly_named(self, requests: list[int]) -> DataFrame:
+        sources = self._requests.read_batches(requests), *self._untaken_prior
+        named = union_all(sources).select("member").dropna().distinct()
+        return self._from_outside(named.join(self.members.matching(named), "member", "left_anti"))
+
+    def _from_outside(self, members: DataFrame) -> DataFrame:
+        return self._banned_at_once(members).withColumn("was_prior", F.lit(True))
 
     @staticmethod
     def _banned_at_once(members: DataFrame) -> DataFrame:
@@ -209,9 +265,8 @@ class GateJob(StreamJob):
         return records_with_totals(records)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = clicks_in(batch)
-        self.blacklist.update(batch_id, totals_in(batch), clicks)
-        self.passed.append(batch_id, self.blacklist.gate(clicks).where("passed"))
+        with self.blacklist.gate(batch_id, totals_in(batch), clicks_in(batch)) as judged:
+            self.passed.append(batch_id, judged.where("passed"))
 
     def result(self) -> DataFrame:
         return self.passed.read()

@@ -99,20 +99,18 @@ class RealtimeJob(StreamJob):
         clicks, totals = clicks_in(batch), totals_in(batch)
         ticks = batch.where(is_tick()).select("arrived_at", F.lit(False).alias("passed"))
         unreadable = batch.where(~is_click() & ~is_tick())
+
+        def update_behind_gate() -> None:
+            with self.blacklist.gate(batch_id, totals, clicks) as judged:
+                self._update_ad_views(batch_id, judged, ticks)
+
         updates = [lambda: self.quarantine.append_if_any(batch_id, unreadable)]
         if self.gate:
-            self.blacklist.update(batch_id, totals, clicks)
-            judged = self.blacklist.gate(clicks)
+            updates.append(update_behind_gate)
         else:
+            all_passed = clicks.withColumn("passed", F.lit(True))
             updates.append(lambda: self.blacklist.update(batch_id, totals))
-            judged = clicks.withColumn("passed", F.lit(True))
-
-        def update_places() -> None:
-            self.places.add(batch_id, judged.where("passed"))
-            self.places.rank(batch_id)
-
-        moments = union_all([judged, ticks])
-        updates += [update_places, lambda: self.last_hour.slide(batch_id, moments)]
+            updates.append(lambda: self._update_ad_views(batch_id, all_passed, ticks))
         side_by_side(self.spark, *updates)
         if self.mirror:
             self._send_changes(self.mirror, batch_id)
@@ -128,6 +126,14 @@ class RealtimeJob(StreamJob):
         )
         return union_all(views)
 
+    def _update_ad_views(self, batch_id: int, judged: DataFrame, ticks: DataFrame) -> None:
+        def update_places() -> None:
+            self.places.add(batch_id, judged.where("passed"))
+            self.places.rank(batch_id)
+
+        moments = union_all([judged, ticks])
+        side_by_side(self.spark, update_places, lambda: self.last_hour.slide(batch_id, moments))
+
     def _writer(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
         # No batch brings the prior bans, so the server gets the whole set at every start.
         if self.mirror:

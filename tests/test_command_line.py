@@ -30,10 +30,12 @@ def test_reports_go_to_a_database(spark, messy_shop, capsys):
     assert shown.count("|page_convert_ratio") == 1
 
 
-def test_realtime_catches_up_once(spark, messy_shop, tmp_path):
+def test_realtime_catches_up_once_and_takes_requested_bans(spark, messy_shop, tmp_path):
+    main(["ban", str(tmp_path), "424242", str(2**40)])
     main(["realtime", messy_shop, str(tmp_path), "--gate", "--once", "--threshold", "1000000"])
     members = RealtimeJob(spark, str(tmp_path)).blacklist.members.read()
     assert {row.was_prior for row in members.collect()} == {True}
+    assert {row.member for row in members.collect()} > {"424242", str(2**40)}
 
 
 def test_any_query_runs_by_name(spark, messy_shop, tmp_path):

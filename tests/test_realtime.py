@@ -13,6 +13,7 @@ from footfall.sources.ad_log import from_kafka_messages, parse_clicks, with_cloc
 from footfall.sources.schemas import AD_LOG
 from footfall.sources.tables import conform, stream_table
 from footfall.streaming.ad_totals import ClosingDaysJob
+from footfall.streaming.bans import Blacklist, GateJob, request_bans
 from footfall.streaming.ingest import IngestJob, consume_from_latest
 from footfall.streaming.moderation import ModeratedGateJob
 from footfall.streaming.realtime import RealtimeJob
@@ -179,3 +180,39 @@ def test_moderators_ban_and_release_between_batches(spark, tmp_path):
     # User 1 is dropped until their slot ends, passes once, and thereby earns a new ban.
     tallies = deliver_and_run((9, line()), (10, line()), (11, line(uid=2, ad=2)), (15, line()))
     assert_rows(tallies, [(1, 3, 3, True), (2, 1, 1, True)])
+
+
+def test_a_running_job_takes_in_bans_requested_from_outside(spark, tmp_path):
+    deliver(tmp_path, AD_LOG, log((0, line()), (1, line(uid=2))))
+    job = RealtimeJob(spark, str(tmp_path / "job"), gate=True, threshold=1)
+    query = job.start(stream_table(spark, str(tmp_path), AD_LOG), interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        request_bans(frame(spark, "uid long", [(2,), (2,), (9,), (None,)]), job.folder)
+        # Both users cross the threshold, but only the click of user 1 still passes.
+        deliver(tmp_path, AD_LOG, log((10, line()), (11, line(uid=2))))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    members = job.blacklist.members.read().select("member", "was_prior")
+    assert_rows(members, [("1", False), ("2", True), ("9", True)])
+    assert store_of(job)["date:area:city:ads"] == {"2018-12-24:N:a:1": "3"}
+
+
+def test_prior_bans_added_between_runs_hold_after_the_restart(spark, tmp_path):
+    for second, banned in ((0, ["1"]), (10, ["1", "2"])):
+        deliver(tmp_path, AD_LOG, log(*((second, line(uid=uid)) for uid in (1, 2, 3))))
+        prior_bans = frame(spark, "uid string", [(uid,) for uid in banned])
+        job = GateJob(spark, str(tmp_path / "job"), prior_bans)
+        passed = job.catch_up(stream_table(spark, str(tmp_path), AD_LOG))
+    assert_rows(passed.select("uid"), [(2,), (3,), (3,)])
+
+
+def test_a_request_made_before_a_repeated_batch_is_not_lost(spark, tmp_path):
+    blacklist = Blacklist(spark, str(tmp_path), prior_bans=None, threshold=1)
+    no_totals = blacklist.counts.read()
+    blacklist.update(0, no_totals)
+    request_bans(frame(spark, "uid long", [(5,)]), str(tmp_path))
+    for batch_id, expected in ((0, []), (1, [("5",)]), (2, [])):
+        blacklist.update(batch_id, no_totals)
+        assert_rows(blacklist.members.changes(batch_id).select("member"), expected)
