@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -43,6 +44,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Python refuses to convert numbers of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# A failed search for the end of a tag or comment reads the rest of the page, so few are made.
+_FAILED_SEARCHES = 8
 
 ELSEWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
@@ -70,7 +73,44 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
 
 
-class _Stripper(HTMLParser):
+class _PageParser(HTMLParser):
+    """Parses a page that is fed whole, in linear time.
+
+    Markup that is never closed is skipped up to the next ``>``. The inherited recovery would pass
+    it on as text, and search the rest of the page again for each piece of it.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self._failures: Counter[str] = Counter()
+
+    def _parse_or_skip(self, parse: Callable[[int], int], start: int) -> int:
+        if self._failures[parse.__name__] < _FAILED_SEARCHES and (end := parse(start)) >= 0:
+            return end
+        self._failures[parse.__name__] += 1
+        return self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_starttag(self, i):
+        return self._parse_or_skip(super().parse_starttag, i)
+
+    def parse_endtag(self, i):
+        return self._parse_or_skip(super().parse_endtag, i)
+
+    def parse_comment(self, i, report=True):
+        return self._parse_or_skip(super().parse_comment, i)
+
+    def parse_pi(self, i):
+        return self._parse_or_skip(super().parse_pi, i)
+
+    def parse_html_declaration(self, i):
+        return self._parse_or_skip(super().parse_html_declaration, i)
+
+    def parse_marked_section(self, i, report=True):
+        """Skip ``<![`` up to the next ``>``, as browsers do. The inherited method may raise."""
+        return self.parse_bogus_comment(i, report)
+
+
+class _Stripper(_PageParser):
     def __init__(self):
         super().__init__()
         self._lines: list[Line] = []
@@ -151,10 +191,6 @@ class _Stripper(HTMLParser):
         if not self._invisible:
             self._pieces.append((data, self._open["a"] > 0))
 
-    def parse_marked_section(self, i, report=True):
-        """Skip ``<![`` up to the next ``>``, as browsers do. The inherited method may raise."""
-        return self.parse_bogus_comment(i, report)
-
     def finish(self) -> list[Line]:
         self.close()
         while self._stack:

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -68,3 +69,17 @@ def test_odd_rows_and_empty_table(spark):
     expected = [(page_id, url, text, len(text)) for page_id, url, _, text in cases]
     assert_rows(extract_main_text(pages), expected)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+# Deliberately broken markup, made up for the test.
+@pytest.mark.parametrize("piece", ["<a ", "<a", '<a href="', "<!--", "<!-- >", "</a ", "<?", "<!["])
+def test_a_long_run_of_unclosed_markup_is_dropped_in_linear_time(piece):
+    started = time.process_time()
+    assert main_text("<p>The article.</p>" + piece * 50_000) == "The article."
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize("piece", ['<a href="/unclosed>', "<!-- unclosed >"])
+def test_the_article_goes_on_behind_unclosed_markup(piece):
+    page = f"<article><p>Before {piece}</a>and after.</p><script>hidden()</script></article>"
+    assert main_text(page) == "Before and after."
