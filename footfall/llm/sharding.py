@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import literal_array, or_empty, range_index, spare_name, unit_hash
-from footfall.workspace import Scratch
+from footfall.operators.ranking import numbered
+from footfall.workspace import Scratch, materialize
 
 # In multiples of a range's target size: when it is cut between keys, and when within one key.
 _OVERFULL, _OVERFULL_KEY = 2, 8
 _TIE_DIGITS = 16
+# No splitter divides rows that are equal in key and tie. More than these are numbered in parts.
+_EQUAL_ROWS_PER_TASK = 10_000
 
 
 class _Range(NamedTuple):
@@ -33,6 +36,10 @@ class _Range(NamedTuple):
     def has_one_key(self) -> bool:
         return _key_of(self.first) == _key_of(self.last)
 
+    @property
+    def is_flood(self) -> bool:
+        return self.first == self.last and self.rows > _EQUAL_ROWS_PER_TASK
+
     def is_overfull(self, target: float) -> bool:
         limit = _OVERFULL_KEY if self.has_one_key else _OVERFULL
         return self.size > limit * target and self.first != self.last
@@ -106,6 +113,25 @@ def _lay_out(ranges: list[_Range], count: int, shards: int) -> tuple[list[int],
     return shard_of, first_slot
 
 
+def _with_index(
+    ranged: DataFrame, at: str, number: str, index: str, floods: list[int]
+) -> DataFrame:
+    """Add each row's ``index`` in its range, from 0.
+
+    A flood needs no order. Each task's part of it is stored, so that it stays the same if the task
+    is lost, and is shifted by the sizes of the parts before it.
+    """
+    in_order = F.row_number().over(Window.partitionBy(number).orderBy(at)) - 1
+    if not floods:
+        return ranged.withColumn(index, in_order)
+    in_flood = F.array_contains(literal_array(floods, "int"), F.col(number))
+    parts = ranged.where(in_flood).select(number, F.spark_partition_id(), F.struct("*"))
+    parts = materialize(parts.toDF("range", "part", "row"))
+    counted = numbered(parts, ["range"], F.col("part"), ["part"])
+    others = ranged.where(~in_flood).withColumn(index, in_order)
+    return others.union(counted.select("row.*", F.col("number") - 1))
+
+
 def text_size() -> Column:
     """What a document takes in a shard: its text in UTF-8 and a separator."""
     return F.octet_length(or_empty()).cast("long") + 1
@@ -153,18 +179,15 @@ def assign_shards(
             ranges = _measure(placed, splitters)
 
     shard_of, first_slot = _lay_out(ranges, len(splitters) + 1, shards)
-    at, number = spare_name(records, "_position"), spare_name(records, "_range")
-    in_range = F.row_number().over(Window.partitionBy(number).orderBy(at)) - 1
+    at, number, index = (spare_name(records, name) for name in ("_position", "_range", "_index"))
     place = {
         "shard": F.get(literal_array(shard_of, "int"), F.col(number)),
-        "slot": F.get(literal_array(first_slot, "long"), F.col(number)) + in_range,
+        "slot": F.get(literal_array(first_slot, "long"), F.col(number)) + F.col(index),
     }
-    return (
-        records.withColumn(at, position)
-        .withColumn(number, range_index(F.col(at), splitters, "string"))
-        .withColumns(place)
-        .drop(at, number)
-    )
+    ranged = records.withColumn(at, position)
+    ranged = ranged.withColumn(number, range_index(F.col(at), splitters, "string"))
+    floods = [part.number for part in ranges if part.is_flood]
+    return _with_index(ranged, at, number, index, floods).withColumns(place).drop(at, number, index)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

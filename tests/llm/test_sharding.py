@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from footfall.llm.queries import document_shards
 from footfall.llm.sharding import assign_shards, text_size, write_shards
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, stored_rows
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, stored_rows, with_clashes
 
 
 def assert_gapless(placed):
@@ -39,6 +39,21 @@ def test_a_third_of_the_rows_in_one_group_is_subdivided_and_small_groups_are_not
     assert_rows(assign_shards(docs.repartition(5), 8), rows_of(sharded.drop("size")))
 
 
+def test_a_flood_of_equal_rows_is_numbered_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = session.range(0, 36_000, 1, 24).selectExpr("id", "if(id % 3 > 0, id, null) AS doc_id")
+    sharded = assign_shards(with_clashes(ids.withColumn("text", F.hex("doc_id"))), 4)
+    placed = sharded.select("id", "doc_id", "shard", "slot", F.spark_partition_id().alias("task"))
+    placed = placed.toPandas()
+    assert sorted(placed.id) == list(range(36_000))
+    assert_gapless(placed)
+    flood = placed[placed.doc_id.isna()]
+    assert flood.slot.max() - flood.slot.min() + 1 == len(flood)
+    assert flood.task.value_counts().max() <= len(flood) / 4
+
+
 def test_stored_shards_follow_the_order_of_a_given_key(spark, tmp_path):
     texts = [f"k{number}" for number in range(300)]
     write_shards(assign_shards(documents(spark, texts), 3, key=F.col("text")), f"{tmp_path}/out")
