@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 Boundaries = list[tuple[int, int]]
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS, _KEPT_WORDS = 1_000_000, 750_000
 _LONGEST_REMEMBERED_WORD = 32
 _PROBES = ("", "a", "The", "7", ".", "'s", "e", "\u0301", "Σ", "字", "\n", " ", "\t")
 
@@ -32,20 +32,25 @@ class JsonEncoder:
         tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return tokenizer, {} if cls(tokenizer, None)._drops_spaces() else None
+        return tokenizer, {} if cls(tokenizer, None)._spaces_only_separate() else None
 
     @property
     def reach(self) -> int:
         """How many characters next to a cut may belong to a special token that the cut broke."""
         return max(map(len, self._special_strings()), default=0)
 
+    @property
+    def drops_spaces(self) -> bool:
+        """Whether the text on either side of a space may be encoded on its own."""
+        return self._word_counts is not None
+
     def _special_strings(self) -> list[str]:
         return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, text: str):
         return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def _drops_spaces(self) -> bool:
+    def _spaces_only_separate(self) -> bool:
         """Whether a space only separates: it leaves no token, and no token reaches across it."""
         specials = self._special_strings()
         if self._tokenizer.pre_tokenizer is None or any(" " in special for special in specials):
@@ -61,7 +66,9 @@ class JsonEncoder:
         if known is None:
             return len(self._encode(text))
         if len(known) > _REMEMBERED_WORDS:
-            known.clear()
+            # Frequent words are met early, so the latest ones make room.
+            for _ in range(len(known) - _KEPT_WORDS):
+                known.popitem()
         total = 0
         for word in text.split(" "):
             if (tokens := known.get(word)) is None:
@@ -83,6 +90,7 @@ class PieceEncoder:
     """A ``sentencepiece`` model. Its boundaries are the starts of runs of spaces."""
 
     _SPACE = "▁"
+    drops_spaces = False
 
     def __init__(self, processor, reach: int, splits_at_spaces: bool):
         self._processor, self.reach, self._splits_at_spaces = processor, reach, splits_at_spaces

@@ -38,6 +38,25 @@ def _anchors(ids: list[int], boundaries: Boundaries, start: int, width: int, rea
     ]
 
 
+def _encode_chunk(encoder: Encoder, chunk: str, stride: int, overlap: int) -> tuple:
+    """A chunk's number of tokens, and the anchors of its two overlaps.
+
+    No seam reads the offsets between the overlaps. Where spaces set that part off, it is only
+    counted.
+    """
+    first, last = chunk.find(" ", overlap, stride), chunk.rfind(" ", overlap, stride)
+    if first < 0 or not encoder.drops_spaces:
+        ids, boundaries = encoder.tokens(chunk)
+        ends = (_anchors(ids, boundaries, at, overlap, encoder.reach) for at in (0, stride))
+        return len(ids), *ends
+    head_ids, head_boundaries = encoder.tokens(chunk[:first])
+    tail_ids, tail_boundaries = encoder.tokens(chunk[last:])
+    passed = len(head_ids) + encoder.count(chunk[first:last])
+    head = _anchors(head_ids, head_boundaries, 0, overlap, encoder.reach)
+    tail = _anchors(tail_ids, tail_boundaries, stride - last, overlap, encoder.reach)
+    return passed + len(tail_ids), head, [(name, passed + before) for name, before in tail]
+
+
 def _count_whole(texts: DataFrame, open_encoder: Callable[[], Encoder]) -> DataFrame:
     """Texts that are a single chunk have no seam, and so need no offsets."""
 
@@ -70,11 +89,8 @@ def _count_spliced(
 
     @text_udf(_ENCODED)
     def encode(chunks: pa.Array) -> pa.Array:
-        encoder, rows = open_encoder(), []
-        for chunk in chunks:
-            ids, boundaries = encoder.tokens(chunk.as_py())
-            ends = (_anchors(ids, boundaries, at, overlap, encoder.reach) for at in (0, stride))
-            rows.append((len(ids), *ends))
+        encoder = open_encoder()
+        rows = [_encode_chunk(encoder, chunk.as_py(), stride, overlap) for chunk in chunks]
         return pa.array(rows, encoded_type)
 
     def tokens_before(side: str):

@@ -2,15 +2,17 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from footfall.llm import encoders
 from footfall.llm.queries import document_tokens
 from footfall.llm.token_counts import count_tokens
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose, stored_rows
 
 
 def path_of(name):
@@ -40,6 +42,25 @@ def test_chunks_splice_to_the_count_of_the_whole_text(spark, name):
     assert plain > 50 > widened > unbroken == 1
 
 
+def test_stored_documents_count_as_in_the_library_when_most_are_spliced(spark, small_shop):
+    stored = spark.read.parquet(f"{small_shop}/documents.parquet")
+    counted = count_tokens(stored, path_of("word_bpe_49k.json"), stride=512)
+    count = whole_text_counter("word_bpe_49k.json")
+    rows = stored_rows(small_shop, "documents")
+    expected = [(row["doc_id"], count(row["text"] or "")) for row in rows]
+    assert_rows(counted.select("doc_id", "n_tokens"), expected)
+
+
+def test_a_full_word_memory_keeps_the_words_met_first(monkeypatch):
+    monkeypatch.setattr(encoders, "_REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(encoders, "_KEPT_WORDS", 30)
+    tokenizer, known = encoders.JsonEncoder.load(Path(path_of("word_bpe_49k.json")).read_bytes())
+    texts = ["the", *(prose(seed, 25) for seed in range(20))]
+    counts = list(map(encoders.JsonEncoder(tokenizer, known).count, texts))
+    assert counts == list(map(whole_text_counter("word_bpe_49k.json"), texts))
+    assert "the" in known and len(known) <= 40 + 25
+
+
 def test_odd_rows_and_empty_table(spark, tmp_path):
     odd_documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
     count = whole_text_counter("word_bpe_49k.json")
