@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div, sum_if
 from footfall.functions.times import MINUTE, MS_PER_SECOND, second_of
+from footfall.operators.joins import lookup
 from footfall.operators.ordered import with_neighbours, with_trailing_sum
 from footfall.plans.ads import USER_AD_DAY, count_clicks
 from footfall.sources.ad_log import read_clicks
@@ -34,13 +35,14 @@ def restate_for_billing(
     clicks: DataFrame, prior_bans: DataFrame, threshold: int = BAN_THRESHOLD
 ) -> DataFrame:
     """Per day and ad: all clicks, those of users who are banned at any time, and the rest."""
-    prior = prior_bans.select(F.col("uid").alias("prior_uid"))
-    peak = F.max("click_count").over(Window.partitionBy("uid"))
-    banned = F.col("banned")
+    member = F.col("uid").cast("string")
+    counts = count_clicks(clicks, *USER_AD_DAY)
+    # Masked instead of filtered, so that both uses of the counts share one scan and shuffle.
+    exceeded = counts.select(F.when(F.col("click_count") > threshold, member).alias("member"))
+    bans = exceeded.union(prior_bans.select(member)).groupBy("member").count()
+    banned = F.col("count").isNotNull()
     return (
-        count_clicks(clicks, *USER_AD_DAY)
-        .join(prior, F.col("uid").cast("string") == F.col("prior_uid"), "left")
-        .withColumn("banned", (peak > threshold) | F.col("prior_uid").isNotNull())
+        lookup(counts.withColumn("member", member), bans, "member", "left")
         .groupBy("click_date", "ads_id")
         .agg(
             F.sum("click_count").alias("click_count"),

@@ -12,6 +12,7 @@ from footfall.operators import pairs
 from footfall.operators.joins import lookup
 from footfall.plans import drilldown
 from footfall.plans.attribution import credit_linearly
+from footfall.plans.fraud import billable_ad_clicks
 from footfall.plans.graphs import find_rings
 from footfall.plans.regions import describe_leading_products
 from footfall.plans.steps import link_steps
@@ -64,6 +65,12 @@ def test_counting_jumps_orders_the_sessions_once(spark, small_shop):
     assert len(re.findall(r"Sort \[.*action_time", plan)) == 1
 
 
+def test_billing_reads_the_log_once_and_gathers_no_user_in_a_window(spark, small_shop):
+    plan = final_plan_of(billable_ad_clicks(spark, small_shop))
+    assert len(re.findall("FileScan parquet .*value", plan)) == 1
+    assert "Window" not in plan
+
+
 def test_cities_are_listed_only_after_the_ranking_has_cut_the_products(spark, small_shop):
     tables = read_tables(spark, small_shop, ACTIONS, CITIES, PRODUCTS)
     plan = plan_of(describe_leading_products(*tables))
