@@ -124,6 +124,15 @@ def test_report_is_stored_wholly_or_not_at_all(spark, tmp_path, database, kind):
     assert_rows(store.read("counts", "second"), rows[2:])
 
 
+def test_a_long_history_is_read_whole_by_several_tasks(spark, database):
+    rows = [("run", count) for count in (None, -(2**63), *range(-40, 40))]
+    database.append("history", frame(spark, "task_id string, count long", rows))
+    history = database.read("history", split_by="count")
+    assert_rows(history, rows)
+    assert history.select(F.spark_partition_id()).distinct().count() == database.max_connections
+    assert_rows(database.read("history", "other run", split_by="count"), [])
+
+
 def test_a_row_that_the_database_refuses_takes_its_whole_run_with_it(spark, database):
     database._execute('CREATE TABLE ids ("id" BIGINT CHECK ("id" < 3))')
     with pytest.raises(Py4JJavaError, match="check constraint"):
