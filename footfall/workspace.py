@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,14 +23,25 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    path = Path(tempfile.gettempdir(), f"footfall-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, f"file:{path}")
+    path.mkdir(mode=0o700)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets one that lasts until the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="footfall-")
+        folder = _temporary_folder(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

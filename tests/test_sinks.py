@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import uuid
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -167,6 +170,22 @@ def test_a_folder_that_exists_cannot_be_claimed(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+def test_the_stand_in_for_a_shared_folder_goes_with_its_application(tmp_path, monkeypatch):
+    # The installation's own defaults may name a shared folder.
+    monkeypatch.setenv("SPARK_CONF_DIR", str(tmp_path))
+    program = """
+from footfall.session import build_session
+from footfall.workspace import new_folder
+spark = build_session("local[1]")
+spark.range(3).write.parquet(folder := new_folder(spark, "rows"))
+print(folder)
+"""
+    root = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=root, text=True)
+    folder = Path(printed.splitlines()[-1].removeprefix("file:")).parent
+    assert folder.parent.exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
