@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.actions import clicks_product
+from footfall.functions.numbers import ceil_div
 from footfall.models import DEFAULT_CUT
-from footfall.operators.frames import union_all
-from footfall.operators.joins import lookup
+from footfall.operators.frames import bounded_width, union_all
+from footfall.operators.joins import lookup, spread_lookup
 from footfall.operators.ranking import numbered, top_k
 from footfall.plans.steps import product_moves
 from footfall.sources.actions import timed
@@ -16,8 +17,12 @@ from footfall.sources.schemas import ACTIONS
 from footfall.sources.tables import read_table
 from footfall.workspace import Scratch, materialize
 
-# How many neighbours of each product are read at first. This changes the cost, not the result.
-FIRST_DEPTH = 32
+# At first only the moves with a chance of one in so many are read, which is at most so many
+# neighbours of each product. This changes the cost, not the result.
+FIRST_DEPTH = 256
+
+# How many products beyond a user's list may be scored in full. This too changes only the cost.
+RUNNERS_UP = 30
 
 # What general popularity weighs against one of the user's own products.
 POPULARITY_WEIGHT = 4.0
@@ -26,6 +31,12 @@ POPULARITY_WEIGHT = 4.0
 SHRINKAGE = 20
 
 _STRETCH = 1000
+_VOTES_PER_PART = 200_000
+_USERS_PER_PART = 50_000
+
+# A vote takes a fraction of an action's memory, and less again while it is packed in an array.
+_VOTES_PER_WIDE_ROW = 4
+_PACKING = 8
 
 
 def _points(share: Column) -> Column:
@@ -33,16 +44,22 @@ def _points(share: Column) -> Column:
     return (share * 1e12).cast("long")
 
 
-def _neighbours(clicks: DataFrame) -> DataFrame:
-    """For each ``source`` product, the chance of a move to or from each other product."""
-    moves = product_moves(clicks).select(
-        F.explode(F.array(F.array("source", "target"), F.array("target", "source"))).alias("ends")
-    )
-    ends = F.col("ends")
-    counts = moves.groupBy(ends[0].alias("source"), ends[1].alias("product_id")).count()
+def _by_number(rows: DataFrame, chart: DataFrame, column: str) -> DataFrame:
+    """Replace the product ids in ``column`` by their numbers in the chart, which are shorter."""
+    numbers = chart.select("product_id", "number").toDF(column, "_number")
+    return rows.join(numbers, column).withColumn(column, F.col("_number")).drop("_number")
+
+
+def _neighbours(clicks: DataFrame, chart: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``source`` product, the chance of a move to or from each other ``number``."""
+    ends = F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
+    pairs = product_moves(clicks).groupBy(*ends).count()
+    both_ways = "inline(array(struct(a AS source, b AS number), struct(b AS source, a AS number)))"
+    pairs = scratch.table(_by_number(_by_number(pairs, chart, "a"), chart, "b"))
+    counts = pairs.selectExpr(both_ways, "count")
     totals = counts.groupBy("source").agg((F.sum("count") + SHRINKAGE).alias("total"))
     evidence = _points(F.col("count") / F.col("total")).alias("evidence")
-    return lookup(counts, totals, "source").select("source", "product_id", evidence)
+    return lookup(counts, totals, "source").select("source", "number", "total", evidence)
 
 
 def _chart(seen: DataFrame) -> DataFrame:
@@ -51,79 +68,180 @@ def _chart(seen: DataFrame) -> DataFrame:
     block = F.struct(-F.col("users"), F.shiftright("product_id", 20))
     share = F.col("users") / products.agg(F.sum("users")).scalar()
     return numbered(products, [], block, ["product_id"]).select(
-        "number", "product_id", _points(POPULARITY_WEIGHT * share).alias("popularity")
+        F.col("number").cast("int"),
+        "product_id",
+        _points(POPULARITY_WEIGHT * share).alias("popularity"),
     )
 
 
-def _popular_products(seen: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most clicked products that ``k`` are new, if so many exist."""
+def _band() -> Column:
+    return F.floor(F.log("number") * 1024)
+
+
+def _levels(chart: DataFrame) -> DataFrame:
+    """The stretches of the chart with one ``popularity``, by narrow ``band`` of their numbers.
+
+    These grow only with the square root of the clicks, so that every task can have them all.
+    """
+    levels = chart.groupBy(_band().alias("band"), "popularity")
+    return levels.agg(F.min("number").alias("first"), F.max("number").alias("last"))
+
+
+def _votes(seen: DataFrame, read: DataFrame, users: DataFrame, depth: int, width: int) -> DataFrame:
+    """What speaks for products, per user, in short parallel arrays ``number`` and ``evidence``.
+
+    The evidence is 0 for a product that is only popular, and null for one that the user knows.
+    """
+    stretch = F.pmod(F.hash("number"), ceil_div(F.least("total", F.lit(depth)), _STRETCH))
+    moves = F.sort_array(F.collect_list(F.struct("evidence", "number"))).alias("moves")
+    packed = read.groupBy("source", stretch).agg(moves)
+    packed = packed.select("source", "moves.number", "moves.evidence")
+    vouched = spread_lookup(seen, packed, "source", min_width=width // _PACKING).drop("source")
+    known = seen.selectExpr("user_id", "array(source) AS number", "array(bigint(NULL)) AS evidence")
     # Counted out in stretches, so that not even a crawler needs an array as long as the catalogue.
-    stretch_end = F.least(F.col("start") + (_STRETCH - 1), F.col("depth"))
-    places = (
-        seen.groupBy("user_id")
-        .agg((F.count("*") + k).alias("depth"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_STRETCH))))
-        .select("user_id", F.explode(F.sequence("start", stretch_end)).alias("number"))
+    stretch_end = F.least(F.col("start") + (_STRETCH - 1), F.col("popular"))
+    popular = (
+        users.withColumn("start", F.explode(F.sequence(F.lit(1), "popular", F.lit(_STRETCH))))
+        .select("user_id", F.sequence("start", stretch_end).alias("number"))
+        .withColumn("evidence", F.expr("array_repeat(0L, size(number))"))
+    )
+    return union_all([vouched, known, popular])
+
+
+def _users(seen: DataFrame, sources: DataFrame, places: int) -> DataFrame:
+    """Per user, how many ``popular`` products hold ``places`` new ones, the number of ``votes``,
+    and the ``tail``: the most that unread moves can add to a score.
+    """
+    popular = (F.count("*") + places).cast("int")
+    own = lookup(seen, sources, "source", "left").fillna(0, ["read", "next_best"])
+    return own.groupBy("user_id").agg(
+        popular.alias("popular"),
+        (F.sum("read") + F.count("*") + popular).alias("votes"),
+        F.sum("next_best").alias("tail"),
     )
-    return lookup(places, chart, "number").drop("number")
 
 
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_k(scores, ["user_id"], [F.desc("score"), "product_id"], k)
+def _crawlers(users: DataFrame) -> DataFrame:
+    """The few users with too many votes for one task, and the ``parts`` that they need."""
+    parts = users.select("user_id", ceil_div("votes", _VOTES_PER_PART).alias("parts"))
+    return F.broadcast(parts.where("parts > 1"))
 
 
-def _contenders(
-    seen: DataFrame, read: DataFrame, unread: DataFrame, chart: DataFrame, k: int, scratch: Scratch
+def _leaders(
+    votes: DataFrame, users: DataFrame, levels: DataFrame, places: int, width: int
 ) -> DataFrame:
-    """The products that could make a user's list if the ``tail`` of unread moves went to them.
+    """The new products in each user's first ``places`` by the votes' ``score``, ties included.
 
-    No product that was never met can score above ``unmet``.
+    Votes travel in their arrays. The task that unpacks them also sums and ranks them, so the many
+    pairs of user and product are never shuffled. A crawler's votes are split up by product.
     """
-    popular, evidence = _popular_products(seen, chart, k), F.coalesce(F.sum("evidence"), F.lit(0))
-    vouched = seen.toDF("user_id", "source").join(read, "source")
-    scores = scratch.table(
-        union_all([vouched, popular, seen.withColumn("seen", F.lit(True))])
-        .groupBy("user_id", "product_id")
-        .agg(evidence.alias("evidence"), F.max("seen").alias("seen"))
-        .where(F.col("seen").isNull())
-        .join(chart, "product_id")
-        .select("user_id", "product_id", F.expr("evidence + popularity AS score"))
+    pieces = """inline(IF(parts IS NULL, array(struct(0L AS part, number, evidence)),
+        zip_with(number, evidence, (n, e) ->
+            struct(n % parts AS part, array(n) AS number, array(e) AS evidence))))"""
+    by, order = ["user_id", "part"], [F.desc("score")]
+    scores = (
+        votes.join(_crawlers(users), "user_id", "left")
+        .selectExpr("user_id", pieces)
+        .repartition(width, *by)
+        .select(*by, F.posexplode("number").alias("at", "number"), "evidence")
+        .withColumn("evidence", F.get("evidence", "at"))
+        .groupBy(*by, "number")
+        .agg(F.sum("evidence").alias("sum"), F.bool_or(F.isnull("evidence")).alias("known"))
+        .where("NOT known")
+        .withColumn("band", _band())
+        .join(F.broadcast(levels), "band")
+        .where("number BETWEEN first AND last")
+        .selectExpr(*by, "number", "sum + popularity AS score")
     )
-    bounds = (
-        union_all([_best(scores, k), unread, popular])
-        .groupBy("user_id")
-        .agg(F.min("score"), evidence, evidence + F.min("popularity"))
-        .toDF("user_id", "bar", "tail", "unmet")
+    in_parts = top_k(scores, by, order, places, keep_ties=True).drop("part", "place")
+    return top_k(in_parts, ["user_id"], order, places, keep_ties=True).drop("place")
+
+
+def _contenders(leaders: DataFrame, users: DataFrame, k: int, places: int) -> DataFrame:
+    """The leaders that could make a user's list if the ``tail`` of unread moves went to them.
+
+    No product behind the leaders can score above ``unmet``, which is null if none matters.
+    """
+    ranking = Window.partitionBy("user_id").orderBy(F.desc("score"))
+    ranking = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bar, last = (F.nth_value("score", place).over(ranking) for place in (k, places))
+    return (
+        leaders.withColumns({"bar": bar, "last": last})
+        .join(users, "user_id")
+        .where("bar IS NULL OR score + tail >= bar")
+        .selectExpr("user_id", "number", "score", "IF(tail > 0, last + tail, NULL) AS unmet")
+    )
+
+
+def _remainders(contenders: DataFrame, own: DataFrame, unread: DataFrame, width: int) -> DataFrame:
+    """The ``score`` that ``unread`` moves from a user's ``own`` products add to each contender.
+
+    The own products travel as an array of ``sources`` to the task that holds the contender's moves.
+    A product that contends for very many users has its moves copied to several tasks, but never
+    more copies of moves than it has users.
+    """
+    moves = unread.groupBy("number").agg(F.count("*").alias("moves"))
+    parts = F.ceil(F.col("count") / F.greatest("moves", F.lit(_USERS_PER_PART))).alias("parts")
+    wanted = contenders.groupBy("number").count().where(F.col("count") > _USERS_PER_PART)
+    hot = F.broadcast(wanted.join(moves, "number").select("number", parts))
+    asks = spread_lookup(contenders.select("user_id", "number"), own, "user_id")
+    answers = unread.select("number", F.array("source").alias("sources"), "evidence")
+    homes = """explode(CASE WHEN parts IS NULL THEN array(0L)
+        WHEN evidence IS NULL THEN array(pmod(xxhash64(user_id), parts))
+        ELSE sequence(0L, parts - 1) END) AS part"""
+    move = ["number", "part", "source"]
+    return (
+        union_all([asks, answers])
+        .join(hot, "number", "left")
+        .selectExpr("number", homes, "user_id", "sources", "evidence")
+        .repartition(width, "number", "part")
+        .withColumn("source", F.explode("sources"))
+        .withColumn("score", F.max("evidence").over(Window.partitionBy(F.xxhash64(*move), *move)))
+        .where("evidence IS NULL AND score IS NOT NULL")
+        .groupBy("number", "part", "user_id")
+        .agg(F.sum("score").alias("score"))
+        .drop("part")
     )
-    return scratch.table(lookup(scores, bounds, "user_id").where("score + tail >= bar"))
 
 
 def _read_to_depth(
     seen: DataFrame, neighbours: DataFrame, chart: DataFrame, k: int, depth: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The lists that the ``depth`` closest neighbours settle, and the rest of ``seen``."""
+    """The lists that moves of a chance from 1 in ``depth`` settle, and the rest of ``seen``."""
     with Scratch() as scratch:
-        order, move = [F.desc("evidence"), "product_id"], ["source", "product_id"]
-        closest = scratch.table(top_k(neighbours, ["source"], order, depth + 1))
-        read = closest.where(F.col("place") <= depth)
-        next_best = closest.where(F.col("place") > depth).select("source", "evidence")
-        unread = seen.toDF("user_id", "source").join(next_best, "source")
-        contenders = _contenders(seen, read, unread, chart, k, scratch)
-        # With very many contenders, reading deeper is cheaper than scoring each of them in full.
-        counts = contenders.groupBy("user_id", "tail").count()
-        few = counts.where((F.col("count") <= 4 * depth) | (F.col("tail") == 0))
-        scored = lookup(contenders, few, "user_id", "left_semi")
-        remainders = (
-            scored.join(unread.drop("evidence"), "user_id")
-            .join(neighbours.join(read, move, "left_anti"), move)
-            .withColumn("score", F.col("evidence"))
+        is_read, places = F.col("evidence") >= _points(F.lit(1 / depth)), k + RUNNERS_UP
+        sources = scratch.table(
+            neighbours.groupBy("source").agg(
+                F.count_if(is_read).alias("read"),
+                F.max(F.when(~is_read, F.col("evidence"))).alias("next_best"),
+            )
+        )
+        users, size = scratch.measured_table(_users(seen, sources, places), votes=F.sum("votes"))
+        width = bounded_width(seen.sparkSession, (size["votes"] or 0) // _VOTES_PER_WIDE_ROW)
+        votes = _votes(seen, neighbours.where(is_read), users, depth, width)
+        leaders = _leaders(votes, users, _levels(chart), places, width)
+        contenders = scratch.table(_contenders(leaders, users, k, places))
+        own = (
+            seen.join(sources.where("next_best IS NOT NULL"), "source", "left_semi")
+            .join(_crawlers(users), "user_id", "left")
+            .groupBy("user_id", F.col("source") % F.col("parts"))
+            .agg(F.sort_array(F.collect_list("source")).alias("sources"))
+            .select("user_id", "sources")
         )
-        in_full = union_all([scored, remainders]).groupBy("user_id", "product_id", "tail", "unmet")
-        lists = scratch.table(_best(in_full.agg(F.sum("score").alias("score")), k))
-        doubtful = lists.where("tail > 0 AND score <= unmet")
-        settled = materialize(lists.join(doubtful, "user_id", "left_anti"))
-        pending = counts.join(settled, "user_id", "left_anti")
-        return settled, materialize(lookup(seen, pending, "user_id", "left_semi"))
+        remainders = _remainders(contenders, own, neighbours.where(~is_read), width)
+        in_full = (
+            union_all([contenders, remainders])
+            .repartition(bounded_width(seen.sparkSession, contenders.count()), "user_id")
+            .groupBy("user_id", "number")
+            .agg(F.sum("score").alias("score"), F.max("unmet").alias("unmet"))
+        )
+        best = top_k(in_full, ["user_id"], [F.desc("score")], k, keep_ties=True)
+        best = best.selectExpr("user_id", "number", "place AS rank", "score <= unmet AS doubtful")
+        lists = top_k(best.join(chart, "number"), ["user_id"], ["rank", "product_id"], k)
+        lists = scratch.table(lists.select("user_id", "place", "product_id", "doubtful"))
+        pending = scratch.table(lists.where("doubtful").select("user_id").distinct())
+        settled = materialize(lists.join(pending, "user_id", "left_anti").drop("doubtful"))
+        return settled, materialize(seen.join(pending, "user_id", "left_semi"))
 
 
 def recommend_products(
@@ -136,14 +254,16 @@ def recommend_products(
     list the unread ones could still change, so a hot product doesn't multiply every user's rows.
     """
     clicks = timed(actions.where(clicks_product())).where(F.col("second") < cut)
-    seen = materialize(
-        clicks.select("user_id", F.col("click_product_id").alias("product_id")).distinct()
-    )
-    neighbours, chart, lists = materialize(_neighbours(clicks)), materialize(_chart(seen)), []
-    while not lists or not seen.isEmpty():
-        settled, seen = _read_to_depth(seen, neighbours, chart, k, depth)
-        lists.append(settled.select("user_id", "place", "product_id"))
-        depth *= 16
+    with Scratch() as scratch:
+        clicked = clicks.select("user_id", F.col("click_product_id").alias("product_id"))
+        clicked = scratch.table(clicked.distinct())
+        chart, lists = scratch.table(_chart(clicked)), []
+        neighbours = scratch.table(_neighbours(clicks, chart, scratch))
+        seen = scratch.table(_by_number(clicked.toDF("user_id", "source"), chart, "source"))
+        while not lists or not seen.isEmpty():
+            settled, seen = _read_to_depth(seen, neighbours, chart, k, depth)
+            lists.append(settled)
+            depth *= 16
     return union_all(lists)
 
 
