@@ -9,7 +9,7 @@ from footfall.functions.actions import clicks_product, is_set
 from footfall.functions.numbers import floor_div, sum_if
 from footfall.functions.times import MINUTE, MS_PER_SECOND, date_of, parse_date, parse_second
 from footfall.operators.frames import union_all
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup, spread_lookup
 from footfall.operators.ordered import with_neighbours
 from footfall.sources.ad_log import is_click, parse_records
 from footfall.sources.schemas import ACTIONS, AD_LOG, CITIES, PRODUCTS, USERS
@@ -45,12 +45,14 @@ def action_rules() -> dict[str, Column]:
     }
 
 
+def _known(dimension: DataFrame, key: str) -> DataFrame:
+    return dimension.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+
+
 def check_actions(actions: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
     """Add ``broken_rules`` to every action: the names of the :func:`action_rules` it breaks."""
-    checked = actions
-    for dimension, key in ((users, "user_id"), (cities, "city_id")):
-        known = dimension.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
-        checked = lookup(checked, known, key, "left")
+    checked = spread_lookup(actions, _known(users, "user_id"), "user_id", "left")
+    checked = lookup(checked, _known(cities, "city_id"), "city_id", "left")
     names = (F.when(breaks, name).otherwise("") for name, breaks in action_rules().items())
     broken = F.array_remove(F.array(*names), "")
     return checked.select(*actions.columns, broken.alias("broken_rules"))

@@ -9,12 +9,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from footfall.jobs import cleaning
 from footfall.models import recommendations
 from footfall.operators import frames
 from footfall.operators.joins import spread_lookup
 from footfall.sources.schemas import ACTIONS
 from tests.comparing import assert_rows, plan_of
-from tests.rows import action, frame, table_frame
+from tests.rows import action, frame, table_frame, write_source
 
 TASK_ROWS = 500
 
@@ -37,6 +38,25 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def guest_shop(tmp_path) -> str:
+    """One day with ten tasks' worth of actions, nearly all of the guest account and all twice."""
+    actions = [
+        action(n, user_id=1 if n % 10 else 2, session_id=f"s{n // 5}", page_id=n % 3)
+        for n in range(5 * TASK_ROWS)
+    ]
+    return write_source(
+        tmp_path / "shop",
+        user_visit_action=actions * 2,
+        user_info=[{"user_id": 1, "age": 30}, {"user_id": 1}, {"user_id": 2, "age": 50}],
+        city_info=[{"city_id": 1}],
+        task_conditions=[
+            {"condition_id": 1, "params": '{targetPageFlow: "0,1,2"}'},
+            {"condition_id": 2, "params": '{endAge: "40", targetPageFlow: "1,2,2"}'},
+        ],
+    )
+
+
 def sizes_by(rows, expression: str) -> list[int]:
     return list(Counter(row[0] for row in rows.selectExpr(expression).collect()).values())
 
@@ -83,3 +103,10 @@ def test_recommendations_are_exact_without_shuffling_candidates(spark, monkeypat
     assert_rows(listed, best_of_all_products(visits, 3))
     shuffled_sums = r"Exchange .*\n.*keys=\[user_id[^]]*(product_id|number).*partial_sum\(evidence"
     assert not re.search(shuffled_sums, "".join(written_plans))
+
+
+def test_validation_writes_a_hot_user_from_many_tasks(spark, small_tasks, guest_shop, tmp_path):
+    counts = cleaning.action_validation(spark, guest_shop, f"{tmp_path}/judged")
+    assert_rows(counts.where("action_count > 0"), [("accepted", 10 * TASK_ROWS)])
+    files = sizes_by(spark.read.parquet(f"{tmp_path}/judged"), "input_file_name()")
+    assert max(files) < 3 * TASK_ROWS
