@@ -6,7 +6,7 @@ import math
 from itertools import pairwise, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import ceil_div
@@ -21,9 +21,21 @@ LEAPS_PER_CYCLE = 5
 # A hub's links are split into parts of about this size, which go to different tasks.
 LINKS_PER_PART = 500_000
 
+# A task streams its links, and holds at most one sum for each of them.
+LINKS_PER_TASK = 4_000_000
+
 _ITERATES = [f"x{leap}" for leap in range(LEAPS_PER_CYCLE + 1)]
 
 
+def _width(spark: SparkSession, links: int) -> int:
+    """As few tasks as keep the cores busy and fit in memory.
+
+    In every step each task sends one sum to each node that it links to, so more tasks send more.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark, links))
+    return max(cores, math.ceil(links / LINKS_PER_TASK))
+
+
 class _Network:
     """Links that are partitioned once and stay put, so that a step shuffles only values.
 
@@ -39,7 +51,7 @@ class _Network:
             rows=F.count("*"),
             split=F.count_if(F.col("parts") > 1),
         )
-        width = shuffle_partitions(nodes.sparkSession, size["rows"])
+        width = _width(nodes.sparkSession, size["rows"])
         # Every step has the same shape and size, so replanning it at run time would only cost time.
         steady = nodes.sparkSession.newSession()
         steady.conf.set("spark.sql.adaptive.enabled", False)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from footfall.jobs import cleaning
 from footfall.models import recommendations
-from footfall.operators import frames
+from footfall.operators import frames, propagation
 from footfall.operators.joins import spread_lookup
 from footfall.sources.schemas import ACTIONS
 from tests.comparing import assert_rows, plan_of
@@ -110,3 +110,17 @@ def test_validation_writes_a_hot_user_from_many_tasks(spark, small_tasks, guest_
     assert_rows(counts.where("action_count > 0"), [("accepted", 10 * TASK_ROWS)])
     files = sizes_by(spark.read.parquet(f"{tmp_path}/judged"), "input_file_name()")
     assert max(files) < 3 * TASK_ROWS
+
+
+def test_propagation_uses_no_more_tasks_than_cores_or_memory_ask_for(
+    spark, monkeypatch, written_plans
+):
+    monkeypatch.setattr(frames, "_ROWS_WORTH_A_TASK", 1)
+    wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    wide.conf.set("spark.sql.shuffle.partitions", 4 * cores)
+    nodes = wide.range(4 * cores + 1).selectExpr("id AS node", "1D AS base")
+    links = wide.range(4 * cores).selectExpr("id + 1 AS source", "0L AS target", "0.5D AS weight")
+    assert_rows(propagation.fixed_point(nodes, links).where("node = 0"), [(0, 1.0 + 2 * cores)])
+    widths = re.findall(r"hashpartitioning\(target#\w+, (\d+)\)", "".join(written_plans))
+    assert set(widths) == {str(cores)}
+    assert propagation._width(wide, 9 * cores * propagation.LINKS_PER_TASK) == 9 * cores
