@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.actions import NO_ID, kind
 from footfall.functions.text import id_list
 from footfall.functions.times import date_of, parse_date, parse_second
-from footfall.operators.frames import union_all
+from footfall.operators.frames import bounded_width, union_all
 from footfall.plans.quality import ORDER_LISTS, PAY_LISTS, action_rules, check_actions
 from footfall.sources.actions import timed
 from footfall.sources.schemas import ACTIONS, CITIES, USERS
@@ -77,13 +77,23 @@ def type_actions(actions: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_by_time(actions: DataFrame) -> DataFrame:
+    """The distinct actions, in tasks of bounded size that each hold one stretch of time.
+
+    The shuffle comes first, since a plain ``distinct`` holds a whole file split in memory.
+    """
+    width = bounded_width(actions.sparkSession, actions.count())
+    hashed = actions.withColumn("_hash", F.xxhash64(*actions.columns))
+    return hashed.repartitionByRange(width, "action_time", "_hash").distinct().drop("_hash")
+
+
 def store_typed_actions(actions: DataFrame, folder: str) -> DataFrame:
     """Write the distinct actions to ``actions`` by day, and return that table.
 
     Rows without a valid time go to ``quarantine``, by the day they were logged. In both tables a
-    rerun replaces the days it writes. The rebalancing spreads a heavy day over several tasks.
+    rerun replaces the days it writes. A heavy day is spread over several tasks.
     """
-    typed = type_actions(actions.distinct()).hint("rebalance", "action_date")
+    typed = type_actions(_distinct_by_time(actions))
     untimed = actions.where(parse_second("action_time").isNull()).distinct()
     untimed = untimed.withColumn("logged_on", parse_date("date"))
     stored, _ = side_by_side(

@@ -124,3 +124,9 @@ def test_propagation_uses_no_more_tasks_than_cores_or_memory_ask_for(
     widths = re.findall(r"hashpartitioning\(target#\w+, (\d+)\)", "".join(written_plans))
     assert set(widths) == {str(cores)}
     assert propagation._width(wide, 9 * cores * propagation.LINKS_PER_TASK) == 9 * cores
+
+
+def test_a_heavy_day_is_made_distinct_in_small_tasks(spark, small_tasks, guest_shop):
+    files = sizes_by(cleaning.typed_action_table(spark, guest_shop), "input_file_name()")
+    assert sum(files) == 5 * TASK_ROWS
+    assert max(files) < TASK_ROWS
