@@ -9,12 +9,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from footfall.jobs import cleaning
+from footfall.definitions import sql_definition
+from footfall.jobs import cleaning, submitted
 from footfall.models import recommendations
 from footfall.operators import frames, propagation
 from footfall.operators.joins import spread_lookup
 from footfall.sources.schemas import ACTIONS
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
 from tests.rows import action, frame, table_frame, write_source
 
 TASK_ROWS = 500
@@ -130,3 +131,14 @@ def test_a_heavy_day_is_made_distinct_in_small_tasks(spark, small_tasks, guest_s
     files = sizes_by(cleaning.typed_action_table(spark, guest_shop), "input_file_name()")
     assert sum(files) == 5 * TASK_ROWS
     assert max(files) < TASK_ROWS
+
+
+def assert_report_runs_in_ten_tasks(name: str, spark, source: str, plans: list[str]) -> None:
+    assert_matches_sql(getattr(submitted, name)(spark, source), source, sql_definition(name))
+    assert re.search(r"hashpartitioning\(user_id#\w+, _part#\w+, 10\)", plans[-1])
+    assert set(re.findall(r"hashpartitioning\(.*session_id.*, (\d+)\)", plans[-1])) == {"10"}
+
+
+def test_conversion_per_condition_spreads_a_hot_user(spark, small_tasks, guest_shop, written_plans):
+    name = "page_conversion_per_condition"
+    assert_report_runs_in_ten_tasks(name, spark, guest_shop, written_plans)
