@@ -142,3 +142,7 @@ def assert_report_runs_in_ten_tasks(name: str, spark, source: str, plans: list[s
 def test_conversion_per_condition_spreads_a_hot_user(spark, small_tasks, guest_shop, written_plans):
     name = "page_conversion_per_condition"
     assert_report_runs_in_ten_tasks(name, spark, guest_shop, written_plans)
+
+
+def test_audience_per_condition_spreads_a_hot_user(spark, small_tasks, guest_shop, written_plans):
+    assert_report_runs_in_ten_tasks("audience_per_condition", spark, guest_shop, written_plans)
