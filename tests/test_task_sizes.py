@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from footfall.definitions import sql_definition
 from footfall.jobs import cleaning, submitted
 from footfall.models import recommendations
-from footfall.operators import frames, propagation
+from footfall.operators import frames, joins, propagation
 from footfall.operators.joins import spread_lookup
 from footfall.sources.schemas import ACTIONS
 from tests.comparing import assert_matches_sql, assert_rows, plan_of
@@ -146,3 +146,34 @@ def test_conversion_per_condition_spreads_a_hot_user(spark, small_tasks, guest_s
 
 def test_audience_per_condition_spreads_a_hot_user(spark, small_tasks, guest_shop, written_plans):
     assert_report_runs_in_ten_tasks("audience_per_condition", spark, guest_shop, written_plans)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session that broadcasts nothing of its own accord."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def shuffled_join_keys(plan: str) -> set[str]:
+    keys = re.findall(r"(?:SortMerge|ShuffledHash)Join \[(.*?)\], .*Inner", plan)
+    return {re.sub(r"#\w+", "", key) for key in keys}
+
+
+@pytest.mark.parametrize("report", ["audience", "top_categories", "page_conversion"])
+def test_no_task_gathers_a_day_or_a_condition(no_broadcasts, guest_shop, written_plans, report):
+    name = f"{report}_per_condition"
+    result = getattr(submitted, name)(no_broadcasts, guest_shop)
+    assert_matches_sql(result, guest_shop, sql_definition(name))
+    assert shuffled_join_keys(written_plans[-1]) == {"user_id, _part"}
+
+
+def test_conditions_too_large_to_broadcast_are_spread(
+    no_broadcasts, messy_shop, written_plans, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    result = submitted.audience_per_condition(no_broadcasts, messy_shop)
+    assert_matches_sql(result, messy_shop, sql_definition("audience_per_condition"))
+    spread = {"user_id, _part", "cell, _part", "condition_id, _part"}
+    assert shuffled_join_keys(written_plans[-1]) == spread
