top_page_paths: shuffle a short session only once

Symptom: top_page_paths shuffled about fifteen times the size of its input.
Evidence: On 3.4 million actions, six shuffles by session wrote 721 of the 750 MB: every session was cut into hours and stitched together twice, and its paths were shuffled again to count distinct sessions.
Fix: A pass over the session ids finds the long sessions, which keep the hourly blocks. Every other session is shuffled once, into tasks of bounded size that collapse, order and count it.
Effect: at 1 GB of input CPU 914 -> 532 s, shuffle 9.26 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 4037 -> 2143 s, shuffle 56.18 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 4.02 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 901 -> 478 s, shuffle 9.26 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.67 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 738 -> 336 MB.

@@ -23,7 +23,7 @@ def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     offsets: Mapping[str, int],
 ) -> DataFrame:
     """Add, under each name of ``offsets``, the ``order`` columns of the row at that distance.
@@ -31,6 +31,7 @@ def with_neighbours(
     ``{"previous": -1, "next": 1}`` gives ``lag`` and ``lead`` as structs, null where there is no
     such row. ``block`` must never fall as ``order`` rises. Rows inside a block find their
     neighbours there; only the few at its ends meet those of other blocks in a second window.
+    Keys that are known to have few rows need no ``block``, and then no second window.
     """
     position = F.struct(*order)
     reach = max(abs(offset) for offset in offsets.values())
@@ -42,6 +43,9 @@ def with_neighbours(
         return F.lead(position, offset) if offset > 0 else F.lag(position, -offset)
 
     found = {name: shifted(offset) for name, offset in offsets.items()}
+    if block is None:
+        in_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumns({name: value.over(in_key) for name, value in found.items()})
     bearings = {"_number": F.row_number(), "_continues": F.lead(F.lit(True), reach, False)}
     local = rows.withColumn("_block", block).withColumns(
         {name: value.over(in_block) for name, value in (found | bearings).items()}

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import sum_if
 from footfall.functions.text import composite_key
 from footfall.functions.times import MINUTE
+from footfall.operators.frames import bounded_width
 from footfall.operators.ranking import histogram_quantiles, top_k
-from footfall.plans.steps import jumps_of, link_steps, page_steps
+from footfall.plans.steps import find_short_sessions, jumps_of, link_steps, page_steps
 from footfall.sources.schemas import ACTIONS
 from footfall.sources.tables import read_table
 
@@ -87,10 +88,12 @@ def approx_dwell_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return dwell_quantiles(read_table(spark, source, ACTIONS))
 
 
-def rank_paths(actions: DataFrame, lengths: Sequence[int] = (3, 4, 5), k: int = 20) -> DataFrame:
-    """Per length, the ``k`` page paths that most sessions travel. A page's reloads are one step."""
+def _travelled_paths(
+    actions: DataFrame, lengths: Sequence[int], width: int | None = None
+) -> DataFrame:
+    """One row for each time that a session travels a path. See :func:`page_steps` for ``width``."""
     changes = (
-        page_steps(actions, previous=-1)
+        page_steps(actions, width, previous=-1)
         .where(~F.col("page_id").eqNullSafe(F.col("previous.page_id")))
         .select("session_id", "second", "page_id")
     )
@@ -105,15 +108,36 @@ def rank_paths(actions: DataFrame, lengths: Sequence[int] = (3, 4, 5), k: int =
         )
         for length in lengths
     )
-    counts = (
-        link_steps(changes, **ahead)
+    return (
+        link_steps(changes, short=width is not None, **ahead)
         .select("session_id", F.inline(F.array(*paths)))
         .where(F.col("page_path").isNotNull())
-        .groupBy("path_length", "page_path")
-        .agg(
-            F.count_distinct("session_id").alias("session_count"),
-            F.count("*").alias("occurrences"),
-        )
+    )
+
+
+def rank_paths(actions: DataFrame, lengths: Sequence[int] = (3, 4, 5), k: int = 20) -> DataFrame:
+    """Per length, the ``k`` page paths that most sessions travel. A page's reloads are one step.
+
+    A short session is shuffled once, and the task that orders it also counts its paths. Only long
+    ones, such as a crawler's, pay for the further shuffles that spread a session over all tasks.
+    """
+    path = "path_length", "page_path"
+    is_short, short_rows = find_short_sessions(actions)
+    # A task sorts each action once as a step, and once more for each path that starts there.
+    width = bounded_width(actions.sparkSession, short_rows * (1 + len(lengths)))
+    is_first = F.row_number().over(Window.partitionBy("session_id", *path).orderBy(*path)) == 1
+    in_short = _travelled_paths(actions.where(is_short), lengths, width).withColumns(
+        {"is_first": is_first, "times": F.lit(1)}
+    )
+    in_long = (
+        _travelled_paths(actions.where(~is_short), lengths)
+        .groupBy("session_id", *path)
+        .agg(F.lit(True).alias("is_first"), F.count("*").alias("times"))
+    )
+    counts = (
+        in_short.unionByName(in_long)
+        .groupBy(*path)
+        .agg(F.count_if("is_first").alias("session_count"), F.sum("times").alias("occurrences"))
     )
     order = [F.desc("session_count"), F.desc("occurrences"), "page_path"]
     best = top_k(counts, ["path_length"], order, k)

@@ -8,35 +8,78 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.actions import clicks_product
 from footfall.functions.numbers import floor_div
 from footfall.functions.times import HOUR
-from footfall.operators.frames import bounded_width
+from footfall.operators.frames import ROWS_PER_TASK, bounded_width
 from footfall.operators.ordered import with_neighbours
 from footfall.sources.actions import in_sessions
 
 # The page that a session's first jump comes from.
 START_PAGE = 0
 
+# A session of up to so many actions is a small part of one task, which can order it whole.
+SHORT_SESSION_ROWS = ROWS_PER_TASK // 16
+MAX_LISTED_SESSIONS = 10_000
 
-def collapse_steps(session_actions: DataFrame, ties: Sequence[str] = ("page_id",)) -> DataFrame:
-    """One row per session, ``second`` and value of the tie-breaking columns."""
-    steps = session_actions.groupBy("session_id", "second", *ties)
-    return steps.agg(F.count("*").alias("copies"))
 
+def find_short_sessions(actions: DataFrame) -> tuple[Column, int]:
+    """A condition for the actions of sessions that are known to be short, and their number.
 
-def link_steps(steps: DataFrame, ties: Sequence[str] = ("page_id",), **offsets: int) -> DataFrame:
-    """Add the session's steps at the given distances, such as ``previous=-1``."""
-    hour = floor_div("second", HOUR)
+    One pass over the session ids lists the long sessions. If they are too many to list, no
+    session is known to be short.
+    """
+    session = F.col("session_id")
+    sizes = actions.where(session.isNotNull()).groupBy(session).count()
+    long_session = F.when(F.col("count") > SHORT_SESSION_ROWS, session)
+    rows_of = dict(sizes.groupBy(long_session).sum("count").take(MAX_LISTED_SESSIONS + 1))
+    if len(rows_of) > MAX_LISTED_SESSIONS:
+        return F.lit(False), 0
+    short_rows = rows_of.pop(None, 0)
+    return ~session.isin(list(rows_of)), short_rows
+
+
+def collapse_steps(
+    session_actions: DataFrame, ties: Sequence[str] = ("page_id",), short: bool = False
+) -> DataFrame:
+    """One row per session, ``second`` and value of the tie-breaking columns.
+
+    If all sessions are ``short``, this shares the sort of :func:`link_steps`.
+    """
+    step = "session_id", "second", *ties
+    if not short:
+        return session_actions.groupBy(*step).agg(F.count("*").alias("copies"))
+    in_session = Window.partitionBy("session_id").orderBy("second", *ties)
+    copies = F.count("*").over(in_session.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = F.row_number().over(in_session) == F.rank().over(in_session)
+    counted = session_actions.select(*step, copies.alias("copies"), is_first.alias("_is_first"))
+    return counted.where("_is_first").drop("_is_first")
+
+
+def link_steps(
+    steps: DataFrame, ties: Sequence[str] = ("page_id",), short: bool = False, **offsets: int
+) -> DataFrame:
+    """Add the session's steps at the given distances, such as ``previous=-1``.
+
+    Sessions are ordered hour by hour, unless all are ``short``.
+    """
+    hour = None if short else floor_div("second", HOUR)
     return with_neighbours(steps, ["session_id"], ["second", *ties], hour, offsets)
 
 
-def page_steps(actions: DataFrame, **offsets: int) -> DataFrame:
-    """The sessions' steps, ordered by time and page, with their neighbours."""
-    return link_steps(collapse_steps(in_sessions(actions)), **offsets)
+def page_steps(actions: DataFrame, width: int | None = None, **offsets: int) -> DataFrame:
+    """The sessions' steps, ordered by time and page, with their neighbours.
+
+    If all sessions are short, a ``width`` deals them whole to so many tasks. That one shuffle then
+    also serves whatever the caller does per session.
+    """
+    rows, short = in_sessions(actions), width is not None
+    if short:
+        rows = rows.repartition(width, "session_id")
+    return link_steps(collapse_steps(rows, short=short), short=short, **offsets)
 
 
 def jumps_of(steps: DataFrame) -> DataFrame:
