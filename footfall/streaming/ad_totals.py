@@ -14,7 +14,7 @@ from footfall.sources.schemas import AD_LOG, USERS
 from footfall.sources.tables import read_table, stream_table
 from footfall.streaming.ingest import click_table
 from footfall.streaming.job import StreamJob
-from footfall.workspace import side_by_side
+from footfall.workspace import Scratch, side_by_side
 
 
 class PlaceTotals:
@@ -28,15 +28,24 @@ class PlaceTotals:
         self.top_ads = KeyedTable(spark, f"{folder}/top_ads", columns, ["click_date", "area"], day)
 
     def add(self, batch_id: int, clicks: DataFrame) -> None:
-        """Add a batch's clicks to the stored totals, for jobs that hold no running totals."""
-        counts = count_clicks(clicks, *PLACE_AD_DAY)
-        stored = self.totals.matching(counts.select(*PLACE_AD_DAY), before=batch_id)
-        self.totals.upsert(batch_id, sum_clicks(counts.unionByName(stored), *PLACE_AD_DAY))
-
-    def rank(self, batch_id: int) -> None:
-        """Rank the days and areas that a batch touched afresh, from all their totals."""
-        touched = self.totals.changes(batch_id).select(*self.top_ads.keys)
-        self.top_ads.upsert(batch_id, leading_ads_json(self.totals.matching(touched)))
+        """Add a batch's clicks to the totals and :meth:`rank`, for jobs without running totals."""
+        with Scratch() as scratch:
+            counts = scratch.cached(count_clicks(clicks, *PLACE_AD_DAY))
+            stored = self.totals.matching(counts.select(*PLACE_AD_DAY), before=batch_id)
+            self.totals.upsert(batch_id, sum_clicks(counts.unionByName(stored), *PLACE_AD_DAY))
+            self.rank(batch_id, added=counts)
+
+    def rank(self, batch_id: int, added: DataFrame | None = None) -> None:
+        """Rank the days and areas that a batch touched afresh, from all their totals.
+
+        Given the counts that the batch ``added``, this doesn't read back what the batch wrote.
+        """
+        if added is None:
+            counts = self.totals.matching(self.totals.changes(batch_id).select(*self.top_ads.keys))
+        else:
+            earlier = self.totals.matching(added.select(*self.top_ads.keys), before=batch_id)
+            counts = added.unionByName(earlier)
+        self.top_ads.upsert(batch_id, leading_ads_json(counts))
 
 
 class DailyTotalsJob(StreamJob):

@@ -34,17 +34,29 @@ class LastHour:
         columns = "ads_id long, minute_counts string, click_count long"
         self.view = SnapshotTable(spark, f"{folder}/last_hour", columns)
 
-    def slide(self, batch_id: int, clicks: DataFrame) -> None:
-        """Move the window to the latest click or tick. Only clicks that ``passed`` count."""
-        arrivals = clicks.select(
-            floor_div(F.unix_seconds("arrived_at"), PANE_SECONDS).alias("pane"),
+    def slide(self, batch_id: int, clicks: DataFrame, moments: DataFrame) -> None:
+        """Move the window to the latest of the ``moments``, which are all clicks and ticks.
+
+        Only ``clicks`` that ``passed`` count. They are read once, and only inside the window.
+        """
+        pane = floor_div(F.unix_seconds("arrived_at"), PANE_SECONDS).alias("pane")
+        stored = self.panes.read(before=batch_id)
+        latest = union_all([moments.select(pane), stored]).agg(F.max("pane")).first()[0]
+        last_pane = F.lit(latest).cast("long")
+        first_pane = last_pane - (PANES_PER_WINDOW - 1)
+        # A bound on the plain column lets Spark skip the earlier parts of a cached batch.
+        is_recent = F.col("arrived_at") >= F.timestamp_seconds(first_pane * PANE_SECONDS)
+        arrivals = clicks.where(is_recent).select(
+            pane,
             "ads_id",
             minute_label("local_second").alias("minute"),
             F.col("passed").cast("long").alias("click_count"),
         )
-        panes = arrivals.unionByName(self.panes.read(before=batch_id))
-        latest = panes.agg(F.max("pane")).first()[0]
-        in_window = panes.where(F.col("pane") > F.lit(latest) - PANES_PER_WINDOW)
+        # The last pane is stored even without clicks, so that the window never moves back.
+        end = clicks.sparkSession.range(1, numPartitions=1).select(
+            last_pane.alias("pane"), F.lit(0).alias("click_count")
+        )
+        in_window = union_all([arrivals, stored, end]).where(F.col("pane") >= first_pane)
         self.panes.replace(batch_id, sum_clicks(in_window, "pane", "ads_id", "minute"))
         counted = self.panes.read().where(F.col("click_count") > 0)
         self.view.replace(batch_id, minute_counts_json(counted))
@@ -62,7 +74,7 @@ class LastHourJob(StreamJob):
         return moments.select("arrived_at", "local_second", "ads_id", is_click().alias("passed"))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.last_hour.slide(batch_id, batch)
+        self.last_hour.slide(batch_id, clicks=batch, moments=batch)
 
     def result(self) -> DataFrame:
         return self.last_hour.view.read()

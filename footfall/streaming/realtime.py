@@ -93,16 +93,16 @@ class RealtimeJob(StreamJob):
         self.last_hour = LastHour(spark, self.folder)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return records_with_totals(records, self.zone)
+        return records_with_totals(records, self.zone).drop("event_time")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         clicks, totals = clicks_in(batch), totals_in(batch)
-        ticks = batch.where(is_tick()).select("arrived_at", F.lit(False).alias("passed"))
+        moments = batch.where(is_click() | is_tick())
         unreadable = batch.where(~is_click() & ~is_tick())
 
         def update_behind_gate() -> None:
             with self.blacklist.gate(batch_id, totals, clicks) as judged:
-                self._update_ad_views(batch_id, judged, ticks)
+                self._update_ad_views(batch_id, judged, moments)
 
         updates = [lambda: self.quarantine.append_if_any(batch_id, unreadable)]
         if self.gate:
@@ -110,7 +110,7 @@ class RealtimeJob(StreamJob):
         else:
             all_passed = clicks.withColumn("passed", F.lit(True))
             updates.append(lambda: self.blacklist.update(batch_id, totals))
-            updates.append(lambda: self._update_ad_views(batch_id, all_passed, ticks))
+            updates.append(lambda: self._update_ad_views(batch_id, all_passed, moments))
         side_by_side(self.spark, *updates)
         if self.mirror:
             self._send_changes(self.mirror, batch_id)
@@ -126,13 +126,12 @@ class RealtimeJob(StreamJob):
         )
         return union_all(views)
 
-    def _update_ad_views(self, batch_id: int, judged: DataFrame, ticks: DataFrame) -> None:
-        def update_places() -> None:
-            self.places.add(batch_id, judged.where("passed"))
-            self.places.rank(batch_id)
-
-        moments = union_all([judged, ticks])
-        side_by_side(self.spark, update_places, lambda: self.last_hour.slide(batch_id, moments))
+    def _update_ad_views(self, batch_id: int, judged: DataFrame, moments: DataFrame) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self.places.add(batch_id, judged.where("passed")),
+            lambda: self.last_hour.slide(batch_id, judged, moments),
+        )
 
     def _writer(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
         # No batch brings the prior bans, so the server gets the whole set at every start.
