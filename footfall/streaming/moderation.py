@@ -19,6 +19,7 @@ from footfall.functions.numbers import sum_if
 from footfall.functions.times import epoch_second
 from footfall.operators.frames import empty_frame, union_all
 from footfall.operators.ranking import top_k
+from footfall.plans.ads import USER_AD_DAY
 from footfall.plans.fraud import BAN_THRESHOLD
 from footfall.sinks.folders import publish
 from footfall.sinks.keyed import KeyedTable
@@ -26,7 +27,7 @@ from footfall.sources.schemas import AD_LOG, FRAUD_REVIEWS, PRIOR_BANS
 from footfall.sources.tables import read_table, stream_table
 from footfall.streaming import bans
 from footfall.streaming.job import StreamJob
-from footfall.workspace import side_by_side
+from footfall.workspace import Scratch, side_by_side
 
 _ALWAYS = -(2**62)
 _EDIT = "member string, slot long, edited_at long, banned boolean"
@@ -96,17 +97,40 @@ class ModeratedGateJob(StreamJob):
         return latest.where("banned")
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return bans.records_with_totals(records)
+        needed = "arrived_at", "status", *USER_AD_DAY, "click_count"
+        return bans.records_with_totals(records).select(*needed)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = bans.clicks_in(batch)
-        users = clicks.select(_member()).distinct()
-        earned = bans.slots_above(self.threshold, bans.totals_in(batch), clicks)
-        earned = earned.select(_member(), F.array(F.col("slot") + 1).alias("slots"))
-        joinings = _joinings(earned.union(self.joined.matching(users, before=batch_id))).distinct()
+        clicks, totals = bans.clicks_in(batch), bans.totals_in(batch)
+        with Scratch() as scratch:
+            users = scratch.cached(clicks.select(_member()).distinct())
+            exceeded = scratch.cached(totals.where(F.col("click_count") > self.threshold))
+            # Once the planner knows how few they are, it need not shuffle the clicks to them.
+            exceeded.count()
+            earned = bans.slots_above(self.threshold, exceeded, clicks)
+            earned = earned.select(_member(), F.array(F.col("slot") + 1).alias("slots"))
+            stored = self.joined.matching(users, before=batch_id)
+            joinings = scratch.cached(_joinings(earned.union(stored)).distinct())
+            # Both tables are written from these at once, so the cache is filled first.
+            joinings.count()
+            tallies = self._tally(clicks, users, joinings)
+            last_two = top_k(joinings, ["member"], [F.desc("slot")], 2)
+            joined = last_two.groupBy("member").agg(F.collect_list("slot").alias("slots"))
+            side_by_side(
+                self.spark,
+                lambda: self.tallies.upsert(batch_id, tallies),
+                lambda: self.joined.upsert(batch_id, joined),
+            )
+
+    def result(self) -> DataFrame:
+        users = self.tallies.read().join(self.members(), "member", "left").fillna(False)
+        uid = F.col("member").cast("long").alias("uid")
+        return users.select(uid, "passed_count", "dropped_count", "banned")
+
+    def _tally(self, clicks: DataFrame, users: DataFrame, joinings: DataFrame) -> DataFrame:
         per_slot = clicks.groupBy(_member(), bans.arrival_slot().alias("slot")).count()
         state = _latest_event().over(Window.partitionBy("member").orderBy("slot"))
-        tallies = (
+        return (
             union_all([per_slot, joinings, self._edits().join(users, "member", "left_semi")])
             .withColumn("dropped", F.coalesce(state["banned"], F.lit(False)))
             .where(F.col("count").isNotNull())
@@ -117,18 +141,6 @@ class ModeratedGateJob(StreamJob):
                 F.max("slot").alias("last_slot"),
             )
         )
-        last_two = top_k(joinings, ["member"], [F.desc("slot")], 2)
-        joined = last_two.groupBy("member").agg(F.collect_list("slot").alias("slots"))
-        side_by_side(
-            self.spark,
-            lambda: self.tallies.upsert(batch_id, tallies),
-            lambda: self.joined.upsert(batch_id, joined),
-        )
-
-    def result(self) -> DataFrame:
-        users = self.tallies.read().join(self.members(), "member", "left").fillna(False)
-        uid = F.col("member").cast("long").alias("uid")
-        return users.select(uid, "passed_count", "dropped_count", "banned")
 
     def _edits(self) -> DataFrame:
         if not files.exists(self.spark, self._edits_folder):

@@ -7,6 +7,7 @@ import pytest
 from footfall.sinks import folders
 from footfall.sources.schemas import AD_LOG
 from footfall.sources.tables import stream_table
+from footfall.streaming.moderation import ModeratedGateJob
 from footfall.streaming.realtime import RealtimeJob
 from tests.comparing import assert_rows
 from tests.rows import at, deliver, frame, line, log
@@ -66,3 +67,14 @@ def test_the_last_hour_stays_where_a_tick_moved_it(spark, tmp_path):
     tick = {"arrived_at": at(7200)}
     run_batches(job, tmp_path, [tick], log((3609, line()), (3610, line(ad=2))))
     assert_rows(job.last_hour.view.read(), [(2, '{"00:00":1}', 1)])
+
+
+def test_the_moderated_gate_finds_the_bans_of_an_odd_batch_once(spark, tmp_path, writes):
+    prior_bans = frame(spark, "uid string", [("2",), ("2",), (None,)])
+    job = ModeratedGateJob(spark, str(tmp_path / "job"), prior_bans, threshold=1)
+    untimed = {"log_partition": 0, "log_offset": 9, "value": line(uid=3)}
+    # The unreadable lines are made up for the test.
+    records = log((0, line()), (0, line()), (5, line()), (5, line(uid=2)), (6, None), (7, "oops"))
+    tallies = run_batches(job, tmp_path, [*records, untimed])
+    assert_rows(tallies, [(1, 2, 1, True), (2, 0, 1, True), (3, 1, 0, False)])
+    assert [writes[f"{table}/changes/batch=0"][0] for table in ("tallies", "joined")] == [1, 0]
